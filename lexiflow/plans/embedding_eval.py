@@ -336,3 +336,13 @@ def embedding_label_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = E.knn_label_agreement(top, emb.select("vec_id", "label"), "vec_id")
     return E.label_purity(labelled, "vec_id").select(
         "label", F.col("n_vectors").cast("long"), F.col("n_pairs").cast("long"), "purity")
+
+
+def vector_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the vector file as text lines, load it back into the indexed vocabulary."""
+    from lexiflow.sources import vector_text
+    path = new_run_dir(spark, "vector_text") + "/vectors"
+    vector_text.write_vector_text(_lines(spark, data_dir), path)
+    lines = vector_text.read_vector_text(spark, path).persist(StorageLevel.MEMORY_AND_DISK)
+    E.vector_width(lines)
+    return E.index_vocabulary(lines, bucket_bits=20).select("word", "word_idx", "vector")

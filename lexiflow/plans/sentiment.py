@@ -85,6 +85,15 @@ def corpus_stem(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("token", T.stem_word(F.col("token")).alias("stem"), "n")
 
 
+def stem_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stems produced by two or more distinct tokens, with the tokens merged."""
+    stems = corpus_stem(spark, data_dir)
+    return (stems.groupBy("stem")
+            .agg(F.count(F.lit(1)).alias("n_tokens"), F.sum("n").alias("n"),
+                 F.array_sort(F.collect_list("token")).alias("tokens"))
+            .where(F.col("n_tokens") >= 2))
+
+
 def cleaned_tweets(spark: SparkSession, data_dir: str, sep: str = " ",
                    match: str = "exact") -> DataFrame:
     """Distinct tweets with ``clean_text`` added."""
@@ -261,7 +270,7 @@ def author_volume_top(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded exact-size stratified split of labelled posts: 30% test, seed 42."""
     d = _tweets(spark, data_dir).where(F.col(LABEL).isNotNull()).select(ID, LABEL)
-    return S.stratified_split(d, ID, LABEL, 0.3, 42)
+    return S.stratified_split(d, ID, LABEL, 0.3, 42).select(ID, LABEL, "split")
 
 
 def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -574,3 +583,21 @@ def daily_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_tweets"),
         F.avg(F.col(LABEL).cast("double")).alias("labelled_positive_share"),
         F.avg(F.col("prediction").cast("double")).alias("predicted_positive_share"))
+
+
+# ------------------------------------------------------------------ CSV exports
+
+def prepared_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the prepared corpus as UTF-8 CSV (one folder per split) and read it back."""
+    from lexiflow.sources import csv_files
+    run = new_run_dir(spark, "prepared_csv")
+    corpus = read_prepared_sets(spark, write_prepared_corpus(spark, data_dir, f"{run}/corpus"))
+    csv_files.write_prepared_csv(corpus, f"{run}/csv")
+    return csv_files.read_prepared_csv(spark, f"{run}/csv")
+
+
+def export_posts_csv(spark: SparkSession, data_dir: str, path: str) -> str:
+    """Write every distinct post as the Latin-1 ``id,Sentiment,SentimentText`` export."""
+    from lexiflow.sources import csv_files
+    csv_files.write_posts_csv(_tweets(spark, data_dir), path)
+    return path

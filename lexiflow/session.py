@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,17 +12,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint
-    directory).  Jobs never fall back to a machine-local folder: on a cluster
-    such a folder is invisible to the other executors and lost with them.
+    directory).  On a cluster an unset value is an error: a machine-local
+    folder is invisible to the other executors and lost with them.  A local
+    session (``local[...]`` master, one machine) gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "the driver and all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "the driver and all executors")
+        root = tempfile.mkdtemp(prefix="lexiflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
