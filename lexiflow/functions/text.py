@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,9 +116,21 @@ def remove_stopwords(tokens: Column, words: list[str], match: str = "exact") ->
 
 @F.pandas_udf(ArrayType(StringType()))
 def stem_tokens(tokens: pd.Series) -> pd.Series:
-    """Porter-stem every token of every array (memoised per worker)."""
-    stem = porter.stem
-    return tokens.map(lambda arr: None if arr is None else [stem(t) for t in arr])
+    """Porter-stem every token of every array.
+
+    The batch's tokens are flattened and factorised, so each distinct token
+    of the batch is stemmed once (and memoised across batches of a worker).
+    """
+    is_null = tokens.isna().to_numpy()
+    arrays = [np.asarray([], dtype=object) if n else a for a, n in zip(tokens.to_numpy(), is_null)]
+    lengths = np.fromiter((len(a) for a in arrays), dtype=np.int64, count=len(arrays))
+    if lengths.sum() == 0:
+        out = [[] for _ in arrays]
+    else:
+        codes, uniques = pd.factorize(np.concatenate(arrays).astype(object))
+        stems = np.asarray([porter.stem(u) for u in uniques], dtype=object)
+        out = np.split(stems[codes], np.cumsum(lengths)[:-1])
+    return pd.Series([None if n else list(o) for o, n in zip(out, is_null)], index=tokens.index)
 
 
 @F.pandas_udf(StringType())
