@@ -455,17 +455,11 @@ def smoothing_sweep(spark: SparkSession, data_dir: str,
 
 
 def cross_validated_accuracy(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
-    """Stratified k-fold accuracy, refitting vocabulary, IDF and model per fold."""
+    """Stratified k-fold accuracy, vocabulary, IDF and model refitted for every fold (one pass)."""
+    from lexiflow.operators import cross_validation
     base = cleaned_tweets(spark, data_dir).where(F.col(LABEL).isNotNull()).select(ID, LABEL, "clean_text")
-    folded = S.stratified_folds(base, ID, LABEL, n_folds, 42).persist(StorageLevel.MEMORY_AND_DISK)
-    out = None
-    for k in range(n_folds):
-        corpus = folded.withColumn("split", F.when(F.col("fold") == k, "test").otherwise("train"))
-        f = TC.fit_text_classifier(corpus.drop("fold"), ID, LABEL, "clean_text")
-        acc = metrics.accuracy(f.predict(), LABEL)
-        row = acc.select(F.lit(k).alias("fold"), F.col("total").alias("n_test"), "correct", "accuracy")
-        out = row if out is None else out.unionByName(row)
-    return out
+    folded = S.stratified_folds(base, ID, LABEL, n_folds, 42)
+    return cross_validation.cross_validated_accuracy(folded, ID, LABEL, "clean_text", n_folds)
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, weighting: str = "tfidf") -> DataFrame:
@@ -520,8 +514,13 @@ def score_with_saved_model(spark: SparkSession, docs: DataFrame, model_dir: str)
     model = bayes.NaiveBayesModel(classes, [1] * n, [0.0] * n, v, 1.0, table, priors=log_priors)
     counts = features.term_counts(docs, ID, "clean_text")
     scored = bayes.score(model, counts, docs.select(ID), ID, "tfidf")
-    return scored.select(ID, F.col("prediction").cast("int"),
-                         TC.positive_probability(scored, model, 1).alias("p_positive"))
+    p = TC.positive_probability(scored, model, 1)
+    if sorted(classes) == [0, 1]:
+        # two classes: predict 1 exactly when its probability is above one half
+        prediction = (p > 0.5).cast("int")
+    else:
+        prediction = F.col("prediction").cast("int")
+    return scored.select(ID, prediction.alias("prediction"), p.alias("p_positive"))
 
 
 def score_tweets(spark: SparkSession, data_dir: str, model_dir: str | None = None,

@@ -78,3 +78,18 @@ def test_folds_follow_positions(spark):
     sizes = {(r["label"], r["fold"]): r["count"] for r in folds}
     assert sizes[(0, 0)] == 3 and sizes[(0, 3)] == 2 and sizes[(1, 1)] == 5 and sizes[(1, 2)] == 4
     assert sum(sizes.values()) == 35
+
+
+def test_one_pass_cross_validation_equals_fold_by_fold(spark, sf0001):
+    from lexiflow.operators import cross_validation
+    from lexiflow.operators import metrics, text_classifier as TC
+    base = sentiment.cleaned_tweets(spark, sf0001).where(F.col("sentiment").isNotNull()).select(
+        "tweet_id", "sentiment", "clean_text")
+    folded = S.stratified_folds(base, "tweet_id", "sentiment", 5).persist()
+    got = {r["fold"]: (r["n_test"], r["correct"])
+           for r in cross_validation.cross_validated_accuracy(folded, "tweet_id", "sentiment", "clean_text", 5).collect()}
+    for k in range(5):
+        corpus = folded.withColumn("split", F.when(F.col("fold") == k, "test").otherwise("train")).drop("fold")
+        acc = metrics.accuracy(TC.fit_text_classifier(corpus, "tweet_id", "sentiment", "clean_text").predict(),
+                               "sentiment").first()
+        assert got[k] == (acc["total"], acc["correct"])
