@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,18 +101,22 @@ def class_counts(train_docs: DataFrame, label: str) -> list[tuple]:
 
 
 def fit(weights: DataFrame, train_docs: DataFrame, label: str, vocab_size: int,
-        alpha: float = 1.0, idf: DataFrame | None = None) -> NaiveBayesModel:
+        alpha: float = 1.0, idf: DataFrame | None = None,
+        counts: list[tuple] | None = None) -> NaiveBayesModel:
     """Fit on ``weights`` (``id, label, term, weight``) of the training documents.
 
     ``train_docs`` has one row per training document (empty ones included),
     ``vocab_size`` is V.  When ``idf`` (``term, idf``) is given it is stored
-    with the model so that raw counts can be scored later.
+    with the model so that raw counts can be scored later.  ``counts`` may
+    pass in the ``(class, n)`` list when it is already known.
     """
-    counts = class_counts(train_docs, label)
+    counts = counts or class_counts(train_docs, label)
     classes = [c for c, _ in counts]
     pivoted = weights.groupBy("term").pivot(label, classes).agg(F.sum("weight"))
     sums = F.array(*[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).cast("double") for c in classes])
-    table = pivoted.select("term", sums.alias("feature_sums"))
+    # one row per vocabulary term; persisted because totals, scoring and
+    # saving all read it
+    table = pivoted.select("term", sums.alias("feature_sums")).persist(StorageLevel.MEMORY_AND_DISK)
     total_row = table.agg(*[F.sum(F.col("feature_sums")[i]).alias(f"t{i}")
                             for i in range(len(classes))]).collect()[0]
     totals = [float(total_row[i] or 0.0) for i in range(len(classes))]

@@ -60,12 +60,14 @@ def fit_text_classifier(corpus: DataFrame, id_col: str, label_col: str, text_col
     counts = features.term_counts(corpus, id_col, text_col, keep=(label_col, "split"))
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     train_counts = counts.where(F.col("split") == "train")
-    vocab_size = train_counts.select("term").distinct().count()
-    features.require_terms(vocab_size)
-    vocab = features.vocabulary(train_counts)
     train_docs = corpus.where(F.col("split") == "train")
-    n_train = train_docs.count()
-    idf = features.idf_fit(train_counts, n_train)
+    per_class = bayes.class_counts(train_docs, label_col)
+    n_train = sum(n for _, n in per_class)
+    # the IDF table has one row per vocabulary term; its size is the vocabulary size
+    idf = features.idf_fit(train_counts, n_train).persist(StorageLevel.MEMORY_AND_DISK)
+    vocab_size = idf.count()
+    features.require_terms(vocab_size)
+    vocab = features.vocabulary(idf)
     if weighting == "tfidf":
         weights = features.tfidf(train_counts, idf, id_col, vocab_size)
     elif weighting == "counts":
@@ -73,7 +75,7 @@ def fit_text_classifier(corpus: DataFrame, id_col: str, label_col: str, text_col
     else:
         raise ValueError(f"weighting must be 'tfidf' or 'counts', not {weighting!r}")
     model = bayes.fit(weights, train_docs, label_col, vocab_size, alpha,
-                      idf=idf if weighting == "tfidf" else None)
+                      idf=idf if weighting == "tfidf" else None, counts=per_class)
     return FittedClassifier(corpus, counts, vocab, vocab_size, n_train, idf, weights, model,
                             id_col, label_col, weighting)
 

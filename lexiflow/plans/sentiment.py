@@ -279,19 +279,22 @@ def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stratified_split(c, ID, LABEL, 0.3, 42)
 
 
-def write_prepared_corpus(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+def write_prepared_corpus(spark: SparkSession, data_dir: str, out_dir: str,
+                          cleaned: DataFrame | None = None) -> str:
     """Read, de-duplicate, quarantine unlabelled posts, clean, split and write.
 
     Writes ``quarantine`` (NULL sentiment), ``cleaned`` (tweet_id, sentiment,
     clean_text) and ``sets`` partitioned by split (one folder per side).
+    ``cleaned`` may pass in the already cleaned distinct posts.
     """
-    d = cleaned_tweets(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    d = (cleaned if cleaned is not None else cleaned_tweets(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     d.where(F.col(LABEL).isNull()).withColumn("reason", F.lit("null_sentiment")).write.parquet(f"{out_dir}/quarantine")
     labelled_rows = d.where(F.col(LABEL).isNotNull())
     labelled_rows.select(ID, LABEL, "clean_text").write.parquet(f"{out_dir}/cleaned")
-    cleaned = spark.read.parquet(f"{out_dir}/cleaned")
-    S.stratified_split(cleaned, ID, LABEL, 0.3, 42).write.partitionBy("split").parquet(f"{out_dir}/sets")
-    d.unpersist()
+    S.stratified_split(spark.read.parquet(f"{out_dir}/cleaned"), ID, LABEL, 0.3, 42) \
+        .write.partitionBy("split").parquet(f"{out_dir}/sets")
+    if cleaned is None:
+        d.unpersist()
     return out_dir
 
 
@@ -527,12 +530,14 @@ def score_tweets(spark: SparkSession, data_dir: str, model_dir: str | None = Non
                  out_dir: str | None = None) -> DataFrame:
     """Score every distinct post with the saved model and write the scored table."""
     run = new_run_dir(spark, "score_tweets")
+    cleaned = cleaned_tweets(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     if model_dir is None:
-        corpus = read_prepared_sets(spark, write_prepared_corpus(spark, data_dir, f"{run}/corpus"))
+        corpus = read_prepared_sets(spark, write_prepared_corpus(spark, data_dir, f"{run}/corpus", cleaned))
         model_dir = save_model(TC.fit_text_classifier(corpus, ID, LABEL, "clean_text"), f"{run}/model")
-    docs = cleaned_tweets(spark, data_dir).select(ID, "clean_text")
+    docs = cleaned.select(ID, "clean_text")
     target = out_dir or f"{run}/scored"
     score_with_saved_model(spark, docs, model_dir).write.parquet(target)
+    cleaned.unpersist()
     return spark.read.parquet(target)
 
 
