@@ -7,12 +7,13 @@ position and its last vector, numbered from 0 in first-seen order.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.functions import vectors as V
 from lexiflow.operators.features import lookup_join
-from lexiflow.operators.ranking import add_quantile_bucket, row_positions, running_sums, shift_bucket
+from lexiflow.operators.ranking import atan_bucket, row_positions, running_sums, shift_bucket
 
 
 def vector_width(lines: DataFrame, vector: str = "vector") -> int:
@@ -81,8 +82,7 @@ def pair_similarity(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> Data
 def average_ranks(df: DataFrame, value: str, out: str) -> DataFrame:
     """1-based ranks of ``value``; tied values get the mean of the ranks they span."""
     groups = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    b = add_quantile_bucket(groups, value, "_vb", n=1024)
-    cum = running_sums(b, [F.col(value)], F.col("_vb"), {"_upto": F.col("_cnt")}).drop("_vb")
+    cum = running_sums(groups, [F.col(value)], atan_bucket(F.col(value)), {"_upto": F.col("_cnt")})
     ranks = cum.select(value, (F.col("_upto") - F.col("_cnt") + (F.col("_cnt") + 1) / 2.0).alias(out))
     return df.join(ranks, value)
 
@@ -92,7 +92,8 @@ def spearman(scored: DataFrame, key: str = "row_no", x: str = "cosine", y: str =
 
     ``key`` identifies a row; both rank columns are joined back on it.
     """
-    rows = scored.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    rows = (scored.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(key, x, y)
+            .persist(StorageLevel.MEMORY_AND_DISK))
     rx = average_ranks(rows.select(key, x), x, "_rx").select(key, "_rx")
     ry = average_ranks(rows.select(key, y), y, "_ry").select(key, "_ry")
     both = rx.join(ry, key)

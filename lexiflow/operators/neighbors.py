@@ -27,6 +27,9 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 # Rows per block: a group holds at most QUERY_BLOCK x CANDIDATE_BLOCK pairs.
 QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 65536
+# Upper bound on extra query blocks taken for parallelism alone: the
+# candidates are shuffled once per query block.
+MAX_QUERY_REPLICAS = 64
 # Score-matrix entries computed at once inside a task (x 8 bytes).
 CHUNK_ENTRIES = 1 << 22
 
@@ -143,7 +146,10 @@ def cosine_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, key_cols:
     nc = candidates.count()
     b_c = max(1, math.ceil(nc / candidate_block))
     tasks = target_tasks or 2 * spark.sparkContext.defaultParallelism
-    b_q = max(1, math.ceil(nq / query_block), min(math.ceil(nq / 64), math.ceil(tasks / b_c)))
+    # Enough query blocks for the memory bound, more for parallelism, but
+    # never more than MAX_QUERY_REPLICAS copies of the candidates.
+    b_q = max(1, math.ceil(nq / query_block),
+              min(math.ceil(nq / 64), math.ceil(tasks / b_c), MAX_QUERY_REPLICAS))
 
     qsel = [*key_cols, *carry_cols, F.col(query_vec).alias("_qvec")]
     if exclude_col:

@@ -37,6 +37,17 @@ def shift_bucket(value: Column, bits: int = 12) -> Column:
     return F.shiftright(value.cast("long"), bits)
 
 
+def atan_bucket(value: Column, buckets: int = 1 << 16) -> Column:
+    """Order-preserving bucket of any finite double, with no sampling pass.
+
+    ``atan`` squeezes the real line into (-pi/2, pi/2) monotonically, so
+    typical score ranges spread over thousands of buckets; values bunched
+    within a tiny interval share a bucket (use ``add_quantile_bucket`` then).
+    """
+    scaled = (F.atan(value.cast("double")) / F.lit(3.141592653589793) + F.lit(0.5)) * F.lit(buckets - 1)
+    return F.floor(scaled).cast("long")
+
+
 def add_quantile_bucket(df: DataFrame, col: str, out: str, n: int = 1024,
                         descending: bool = False) -> DataFrame:
     """Add an order-preserving bucket of a numeric column from approximate quantiles.

@@ -134,8 +134,9 @@ def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.pair_cosines(_pairs(spark, data_dir), vocab, n)
 
 
-def _targets(spark, data_dir):
-    vocab, n = vocabulary_table(spark, data_dir)
+def _targets(spark, data_dir, vocab: DataFrame | None = None, n: int | None = None):
+    if vocab is None:
+        vocab, n = vocabulary_table(spark, data_dir)
     pairs = _pairs(spark, data_dir)
     t = A.targets(pairs, vocab, n).persist(StorageLevel.MEMORY_AND_DISK)
     return vocab, n, pairs, t
@@ -170,8 +171,9 @@ def analogy_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(F.col("total") > 0, F.col("correct") / F.col("total")).otherwise(0.0).alias("accuracy"))
 
 
-def _accuracy_at_k(spark, data_dir, exclude_inputs: bool) -> DataFrame:
-    vocab, _, _, t = _targets(spark, data_dir)
+def _accuracy_at_k(spark, data_dir, exclude_inputs: bool, vocab: DataFrame | None = None,
+                   n: int | None = None) -> DataFrame:
+    vocab, _, _, t = _targets(spark, data_dir, vocab, n)
     total = t.count()
     top = A.search(t, vocab, 5, exclude_inputs=exclude_inputs)
     return A.accuracy_at_k(top, total)
@@ -274,9 +276,10 @@ def evaluate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary size, dimension, Spearman and accuracy at 1, 3, 5 as metric rows."""
     lines = _lines(spark, data_dir)
     width = E.vector_width(lines)
-    vocab, n = vocabulary_table(spark, data_dir)
+    vocab = E.index_vocabulary(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    n = vocab.count()
     rho = E.spearman(E.pair_similarity(word_pairs(spark, data_dir), vocab, n)).collect()[0]["spearman"]
-    acc = {r["k"]: r["accuracy"] for r in _accuracy_at_k(spark, data_dir, False).collect()}
+    acc = {r["k"]: r["accuracy"] for r in _accuracy_at_k(spark, data_dir, False, vocab, n).collect()}
     rows = [("vocabulary_size", float(n)), ("dimension", float(width)), ("spearman", rho),
             ("top1_accuracy", acc.get(1, 0.0)), ("top3_accuracy", acc.get(3, 0.0)),
             ("top5_accuracy", acc.get(5, 0.0))]
