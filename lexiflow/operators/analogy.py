@@ -178,3 +178,23 @@ def pair_cosines(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFra
     lv = _line_vectors(pairs, vocab, vocab_size).where(F.col("s_idx").isNotNull() & F.col("t_idx").isNotNull())
     return lv.select("relation", F.col("pair_idx").cast("long"), "source", "target",
                      V.cosine(F.col("s_vec"), F.col("t_vec")).alias("cosine"))
+
+
+def relation_coverage(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
+    """Per relation: lines, lines fully in the vocabulary, questions and answerable questions.
+
+    With n lines, F lines whose two words have vectors and S lines whose
+    source has one (F within S): n(n-1) questions, F(S-1) with a, b and c in
+    the vocabulary, F(F-1) with d as well.  Counted per line, without
+    building the questions.
+    """
+    lv = _line_vectors(pairs, vocab, vocab_size)
+    per = lv.groupBy("relation").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("s_idx").isNotNull() & F.col("t_idx").isNotNull()).alias("n_full"),
+        F.count_if(F.col("s_idx").isNotNull()).alias("n_source"))
+    n, full, src = F.col("n_lines"), F.col("n_full"), F.col("n_source")
+    return per.select("relation", n.cast("long").alias("n_lines"), full.cast("long").alias("n_lines_in_vocabulary"),
+                      (n * (n - 1)).cast("long").alias("n_questions"),
+                      F.when(full > 0, full * (src - 1)).otherwise(0).cast("long").alias("n_answerable"),
+                      (full * (full - 1)).cast("long").alias("n_answer_in_vocabulary"))

@@ -172,6 +172,3 @@ def score(model: NaiveBayesModel, counts: DataFrame, docs: DataFrame, id_col: st
     drop = [f"_dot{i}" for i in range(n)] + ["_e"] + (["_norm"] if weighting == "tfidf" else [])
     return out.drop(*drop)
 
-
-def class_index(model: NaiveBayesModel, value) -> int:
-    return model.classes.index(value)

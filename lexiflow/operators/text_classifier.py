@@ -80,11 +80,6 @@ def fit_text_classifier(corpus: DataFrame, id_col: str, label_col: str, text_col
                             id_col, label_col, weighting)
 
 
-def prediction_rows(scored: DataFrame, id_col: str, label_col: str) -> DataFrame:
-    """``id, label, prediction`` from scored rows."""
-    return scored.select(id_col, label_col, "prediction")
-
-
 def probability_rows(scored: DataFrame, model: bayes.NaiveBayesModel, id_col: str) -> DataFrame:
     """``id, label, probability``: one row per document and class."""
     labels = F.array(*[F.lit(c) for c in model.classes])

@@ -205,6 +205,12 @@ def analogy_accuracy_by_relation(spark: SparkSession, data_dir: str) -> DataFram
                       F.when(F.col("total") > 0, F.col("correct") / F.col("total")).otherwise(0.0).alias("accuracy"))
 
 
+def relation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per relation file: lines, in-vocabulary lines, questions and answerable questions."""
+    vocab, n = vocabulary_table(spark, data_dir)
+    return A.relation_coverage(_pairs(spark, data_dir), vocab, n)
+
+
 def analogy_oov_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relation words without a vector, with the lines and questions they cost."""
     vocab, n = vocabulary_table(spark, data_dir)

@@ -445,6 +445,30 @@ def misclassified_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return wrong.join(authors, ID, "left")
 
 
+def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test class: term occurrences outside the training vocabulary.
+
+    A rising share of unseen terms means a saved model is going stale.
+    Columns: sentiment, n_posts, n_occurrences, n_unseen, unseen_share,
+    n_posts_without_known_term.
+    """
+    f = _fitted(spark, data_dir)
+    test = f.counts.where(F.col("split") == "test")
+    known = features.lookup_join(test, f.idf.select("term", F.lit(True).alias("_known")), "term", "left",
+                                 f.vocab_size)
+    per_post = known.groupBy(ID, LABEL).agg(
+        F.sum("count").alias("occ"), F.sum(F.when(F.col("_known").isNull(), F.col("count")).otherwise(0)).alias("unseen"),
+        F.count_if(F.col("_known").isNotNull()).alias("known_terms"))
+    docs = f.test_docs().select(ID, LABEL).join(per_post.drop(LABEL), ID, "left").fillna(0, ["occ", "unseen", "known_terms"])
+    return docs.groupBy(LABEL).agg(
+        F.count(F.lit(1)).alias("n_posts"), F.sum("occ").cast("long").alias("n_occurrences"),
+        F.sum("unseen").cast("long").alias("n_unseen"),
+        F.count_if(F.col("known_terms") == 0).alias("n_posts_without_known_term")).select(
+        LABEL, "n_posts", "n_occurrences", "n_unseen",
+        F.when(F.col("n_occurrences") > 0, F.col("n_unseen") / F.col("n_occurrences")).otherwise(0.0).alias("unseen_share"),
+        "n_posts_without_known_term")
+
+
 def smoothing_sweep(spark: SparkSession, data_dir: str,
                     alphas=(0.01, 0.1, 0.5, 1.0, 2.0, 5.0)) -> DataFrame:
     """Test accuracy for several additive smoothing values (same sums, new likelihoods)."""

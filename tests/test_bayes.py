@@ -87,3 +87,20 @@ def test_empty_vocabulary_fails(spark):
                                    "id long, label int, text string, split string")
     with pytest.raises(ValueError, match="empty vocabulary"):
         TC.fit_text_classifier(corpus, "id", "label", "text")
+
+
+def test_vocabulary_drift_counts(spark, sf0001):
+    import re
+    from lexiflow.plans import sentiment
+    got = {r["sentiment"]: r for r in sentiment.vocabulary_drift(spark, sf0001).collect()}
+    corpus = sentiment.split_corpus(spark, sf0001).collect()
+    term = re.compile(r"\w{2,}")  # Python's Unicode word characters
+    vocab = {t for r in corpus if r["split"] == "train" for t in term.findall(r["clean_text"])}
+    for label in {r["sentiment"] for r in corpus if r["split"] == "test"}:
+        rows = [r for r in corpus if r["split"] == "test" and r["sentiment"] == label]
+        terms = [t for r in rows for t in term.findall(r["clean_text"])]
+        assert got[label]["n_posts"] == len(rows)
+        assert got[label]["n_occurrences"] == len(terms)
+        assert got[label]["n_unseen"] == sum(1 for t in terms if t not in vocab)
+        assert got[label]["n_posts_without_known_term"] == sum(
+            1 for r in rows if not any(t in vocab for t in term.findall(r["clean_text"])))

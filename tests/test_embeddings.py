@@ -115,3 +115,19 @@ def test_quality_issues(spark):
     lines = spark.createDataFrame(rows, "line_no long, word string, vector array<float>")
     got = sorted((r["word"], r["issue"], r["n_lines"]) for r in E.quality_issues(lines).collect())
     assert got == [("Word", "case_twin", 1), ("word", "repeated", 2), ("zero", "zero_vector", 1)]
+
+
+def test_relation_coverage_matches_targets(spark, sf001):
+    from lexiflow.plans import embedding_eval
+    cov = {r["relation"]: r for r in embedding_eval.relation_coverage(spark, sf001).collect()}
+    vocab, n = embedding_eval.vocabulary_table(spark, sf001)
+    words = {r["word"] for r in vocab.select("word").collect()}
+    t = embedding_eval.analogy_targets(spark, sf001).groupBy("relation").count().collect()
+    q = embedding_eval.analogy_questions(spark, sf001).collect()
+    for r in t:
+        assert cov[r["relation"]]["n_answerable"] == r["count"]
+    for rel, row in cov.items():
+        rq = [x for x in q if x["relation"] == rel]
+        assert row["n_questions"] == len(rq)
+        assert row["n_answer_in_vocabulary"] == sum(
+            1 for x in rq if {x["a"], x["b"], x["c"], x["d"]} <= words)
