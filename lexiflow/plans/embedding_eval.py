@@ -17,6 +17,7 @@ from lexiflow.operators import analogy as A
 from lexiflow.operators import embeddings as E
 from lexiflow.operators import neighbors as N
 from lexiflow.session import new_run_dir, stable_run_dir
+from lexiflow.sources import committed
 from lexiflow.sources.tables import read_table
 
 
@@ -241,17 +242,10 @@ def analogy_evaluation_resumable(spark: SparkSession, data_dir: str, chunk_quest
     n_chunks = max(1, -(-expected // chunk_questions))
     key = f"{_input_fingerprint(spark, data_dir)}-{n_chunks}"
     state = state_dir or stable_run_dir(spark, "analogy_evaluation", key)
-    jvm_fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def done(c: int) -> bool:
-        p = jvm_fs.Path(f"{state}/chunk={c}/_SUCCESS")
-        return p.getFileSystem(conf).exists(p)
-
     chunked = t.withColumn("_chunk", F.pmod(F.xxhash64(*A.QUESTION_KEY), F.lit(n_chunks)).cast("int"))
     new = 0
     for c in range(n_chunks):
-        if done(c):
+        if f"chunk={c}" in committed.committed_units(spark, state):
             continue
         if max_chunks is not None and new >= max_chunks:
             break
@@ -259,15 +253,17 @@ def analogy_evaluation_resumable(spark: SparkSession, data_dir: str, chunk_quest
         top = A.search(part, vocab, 5, exclude_inputs=False)
         hits = A.hits_at_k(top, 0)
         n_part = part.agg(F.count(F.lit(1)).alias("total"))
-        (n_part.select(F.explode(F.array(F.lit(1), F.lit(3), F.lit(5))).alias("k"), "total")
-         .join(hits, "k", "left").fillna(0, ["correct"])
-         .select(F.col("k").cast("int"), F.col("correct").cast("long"), F.col("total").cast("long"))
-         .coalesce(1).write.mode("overwrite").parquet(f"{state}/chunk={c}"))
+        rows = (n_part.select(F.explode(F.array(F.lit(1), F.lit(3), F.lit(5))).alias("k"), "total")
+                .join(hits, "k", "left").fillna(0, ["correct"])
+                .select(F.lit(c).alias("chunk"), F.col("k").cast("int"), F.col("correct").cast("long"),
+                        F.col("total").cast("long")))
+        committed.write_unit(rows.coalesce(1), state, f"chunk={c}")
         new += 1
-    missing = [c for c in range(n_chunks) if not done(c)]
+    done = committed.committed_units(spark, state)
+    missing = [c for c in range(n_chunks) if f"chunk={c}" not in done]
     if missing:
         raise RuntimeError(f"analogy evaluation incomplete: chunks {missing} not finished; rerun to resume")
-    parts = spark.read.parquet(state)
+    parts = committed.read_units(spark, state)
     chunks_seen = parts.select("chunk").distinct().count()
     result = parts.groupBy("k").agg(F.sum("correct").alias("correct"), F.sum("total").alias("total"))
     got = result.agg(F.max("total")).collect()[0][0] or 0

@@ -1,0 +1,63 @@
+"""Write-once units of output under a shared folder.
+
+A unit (a chunk of a long job, a micro-batch of a stream) is written to a
+fresh folder ``<root>/<unit>@<attempt>``; Spark's committer marks it with
+``_SUCCESS`` only when every task finished.  A unit counts as done when one
+of its folders carries the marker; readers take exactly one committed folder
+per unit and ignore folders of failed attempts.  Nothing is overwritten or
+deleted, so a retried or restarted job can never lose or double a unit.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
+
+
+def committed_units(spark: SparkSession, root: str) -> dict[str, str]:
+    """Unit name -> the path of one committed folder (the smallest attempt name)."""
+    fs, Path = _fs(spark, root)
+    base = Path(root)
+    if not fs.exists(base):
+        return {}
+    out: dict[str, str] = {}
+    for status in fs.listStatus(base):
+        if not status.isDirectory():
+            continue
+        name = status.getPath().getName()
+        if "@" not in name:
+            continue
+        unit = name.split("@", 1)[0]
+        if fs.exists(Path(status.getPath(), "_SUCCESS")):
+            path = status.getPath().toString()
+            if unit not in out or path < out[unit]:
+                out[unit] = path
+    return out
+
+
+def write_unit(df: DataFrame, root: str, unit: str) -> str:
+    """Write ``df`` as unit ``unit`` unless a committed folder for it exists."""
+    spark = df.sparkSession
+    done = committed_units(spark, root)
+    if unit in done:
+        return done[unit]
+    path = f"{root.rstrip('/')}/{unit}@{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_units(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """All committed units as one DataFrame (empty with ``schema`` when there are none)."""
+    paths = sorted(committed_units(spark, root).values())
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError(f"no committed output under {root}")
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*paths)

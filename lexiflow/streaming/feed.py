@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexiflow.functions import text as T
+from lexiflow.sources import committed
 from lexiflow.sources.tables import TWEETS_SCHEMA
 
 
@@ -61,8 +62,9 @@ def score_incremental(spark: SparkSession, source_dir: str, stop_words: DataFram
                       out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Score each new distinct post with a saved model; one output folder per micro-batch.
 
-    A micro-batch overwrites only its own folder, so a batch replayed after a
-    failure replaces its earlier partial output instead of adding to it.
+    Each micro-batch is written once as its own committed unit, so a batch
+    replayed after a failure finds its output already committed (or writes
+    it afresh if the earlier attempt never committed).
     """
     from lexiflow.plans.sentiment import score_with_saved_model
     words = T.load_stopword_list(stop_words)
@@ -73,14 +75,15 @@ def score_incremental(spark: SparkSession, source_dir: str, stop_words: DataFram
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         scored = score_with_saved_model(batch.sparkSession, batch, model_dir)
-        scored.write.mode("overwrite").parquet(f"{out_dir}/batch={epoch}")
+        committed.write_unit(scored, out_dir, f"batch={epoch}")
 
     writer = cleaned.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
 
 
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).drop("batch")
+    """The committed micro-batch outputs of a stream as one table."""
+    return committed.read_units(spark, out_dir)
 
 
 def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -88,8 +91,8 @@ def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
     """Running distinct-post counts per posting hour and sentiment, late posts included.
 
     In update mode each micro-batch emits the new totals of the windows it
-    touched; they are appended with the batch number, and the latest row per
-    window is the current count (see ``latest_hourly_counts``).  The window
+    touched; they are written once per batch with the batch number, and the
+    latest row per window is the current count (see ``latest_hourly_counts``).  The window
     state holds one row per hour and sentiment.
     """
     posts = deduplicate(post_stream(spark, source_dir)).where(F.col("posted_at").isNotNull())
@@ -97,8 +100,9 @@ def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
               .agg(F.count(F.lit(1)).alias("n_tweets")))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        (batch.select(F.col("window.start").alias("window_start"), "sentiment", "n_tweets")
-         .write.mode("overwrite").parquet(f"{out_dir}/batch={epoch}"))
+        rows = batch.select(F.col("window.start").alias("window_start"), "sentiment", "n_tweets",
+                            F.lit(epoch).cast("long").alias("batch"))
+        committed.write_unit(rows, out_dir, f"batch={epoch}")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -107,7 +111,7 @@ def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
 
 def latest_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current count per window: the row of the latest batch for each key."""
-    rows = spark.read.parquet(out_dir)
+    rows = committed.read_units(spark, out_dir)
     latest = rows.groupBy("window_start", "sentiment").agg(
         F.max_by("n_tweets", "batch").alias("n_tweets"))
     return latest.select("window_start", "sentiment", F.col("n_tweets").cast("long"))
