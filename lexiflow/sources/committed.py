@@ -50,7 +50,7 @@ def write_unit(df: DataFrame, root: str, unit: str) -> str:
         return done[unit]
     path = f"{root.rstrip('/')}/{unit}@{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    return path
+    return committed_units(spark, root)[unit]
 
 
 def read_units(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
