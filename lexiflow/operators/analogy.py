@@ -114,7 +114,8 @@ def targets(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
                     F.zip_with("_delta", "_cvec", lambda x, y: x + y.cast("double")).alias("target"))
 
 
-def search(tgts: DataFrame, vocab: DataFrame, k: int, exclude_inputs: bool) -> DataFrame:
+def search(tgts: DataFrame, vocab: DataFrame, k: int, exclude_inputs: bool,
+           n_questions: int | None = None, vocab_size: int | None = None) -> DataFrame:
     """Top-k vocabulary words per question (``relation, i, j, d, rank, neighbor, similarity``)."""
     t = tgts
     excl = None
@@ -122,7 +123,8 @@ def search(tgts: DataFrame, vocab: DataFrame, k: int, exclude_inputs: bool) -> D
         t = t.withColumn("_excl", F.array(F.col("a_idx"), F.col("b_idx"), F.col("c_idx")).cast("array<long>"))
         excl = "_excl"
     return cosine_top_k(t, vocab, k, key_cols=QUESTION_KEY, query_vec="target", cand_id="word_idx",
-                        cand_vec="vector", cand_name="word", carry_cols=("d",), exclude_col=excl)
+                        cand_vec="vector", cand_name="word", carry_cols=("d",), exclude_col=excl,
+                        n_queries=n_questions, n_candidates=vocab_size)
 
 
 def hits_at_k(top: DataFrame, total: DataFrame | int, ks: Sequence[int] = (1, 3, 5),

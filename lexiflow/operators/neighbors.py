@@ -126,7 +126,8 @@ def cosine_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, key_cols:
                  carry_cols: tuple[str, ...] = (), exclude_col: str | None = None,
                  exclude_self_col: str | None = None, precision: str = "float64",
                  query_block: int = QUERY_BLOCK, candidate_block: int = CANDIDATE_BLOCK,
-                 target_tasks: int | None = None) -> DataFrame:
+                 target_tasks: int | None = None, n_queries: int | None = None,
+                 n_candidates: int | None = None) -> DataFrame:
     """For each query row, the ``k`` candidates with the highest cosine similarity.
 
     * ``key_cols`` identify a query; ``carry_cols`` are copied to its output.
@@ -139,11 +140,13 @@ def cosine_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, key_cols:
       exact, the neighbour set may rarely differ near ties).
 
     Output: key columns, carry columns, ``rank`` (1..k), ``neighbor_id``,
-    ``neighbor`` (``cand_name`` or NULL), ``similarity``.
+    ``neighbor`` (``cand_name`` or NULL), ``similarity``.  ``n_queries`` and
+    ``n_candidates`` (row counts, used to size the blocks) are counted when
+    not given.
     """
     spark = queries.sparkSession
-    nq = queries.count()
-    nc = candidates.count()
+    nq = queries.count() if n_queries is None else n_queries
+    nc = candidates.count() if n_candidates is None else n_candidates
     b_c = max(1, math.ceil(nc / candidate_block))
     tasks = target_tasks or 2 * spark.sparkContext.defaultParallelism
     # Enough query blocks for the memory bound, more for parallelism, but

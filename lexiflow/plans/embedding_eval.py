@@ -151,15 +151,15 @@ def analogy_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cosine_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five closest vocabulary words per in-vocabulary question, inputs kept."""
-    vocab, _, _, t = _targets(spark, data_dir)
-    return A.search(t, vocab, k, exclude_inputs=False).select(
+    vocab, n, _, t = _targets(spark, data_dir)
+    return A.search(t, vocab, k, exclude_inputs=False, vocab_size=n).select(
         "relation", "i", "j", "rank", F.col("neighbor").alias("word"), "similarity")
 
 
 def analogy_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best answer other than a, b, c for every question (NULL when none)."""
-    vocab, _, pairs, t = _targets(spark, data_dir)
-    top1 = A.search(t, vocab, 1, exclude_inputs=True)
+    vocab, n, pairs, t = _targets(spark, data_dir)
+    top1 = A.search(t, vocab, 1, exclude_inputs=True, vocab_size=n)
     return A.predictions(A.questions(pairs), top1).select(
         "relation", "i", "j", "d", "prediction", "similarity", "correct")
 
@@ -174,9 +174,9 @@ def analogy_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _accuracy_at_k(spark, data_dir, exclude_inputs: bool, vocab: DataFrame | None = None,
                    n: int | None = None) -> DataFrame:
-    vocab, _, _, t = _targets(spark, data_dir, vocab, n)
+    vocab, n, _, t = _targets(spark, data_dir, vocab, n)
     total = t.count()
-    top = A.search(t, vocab, 5, exclude_inputs=exclude_inputs)
+    top = A.search(t, vocab, 5, exclude_inputs=exclude_inputs, n_questions=total, vocab_size=n)
     return A.accuracy_at_k(top, total)
 
 

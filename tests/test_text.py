@@ -105,3 +105,19 @@ def test_stem_collisions_law(spark, sf001):
         assert r["n_tokens"] == len(r["tokens"]) >= 2
         assert r["tokens"] == sorted(r["tokens"])
         assert all(porter.stem(t) == r["stem"] for t in r["tokens"])
+
+
+def test_lowercase_and_hashtags_match_python(spark, sf001):
+    rows = sentiment._tweets(spark, sf001).select("tweet_id", "sentiment_text").collect()
+    lowered = {r["tweet_id"]: r["text"] for r in sentiment.text_lowercase(spark, sf001).collect()}
+    assert all(lowered[r["tweet_id"]] == (None if r["sentiment_text"] is None else r["sentiment_text"].lower())
+               for r in rows)
+    expect = {}
+    for r in rows:
+        t = r["sentiment_text"]
+        if t is None:
+            continue
+        for tag in set(re.findall(r"#\w+", re.sub(r"(?:http|www)\S+", "", t.lower()))):
+            expect[tag] = expect.get(tag, 0) + 1
+    got = {r["hashtag"]: r["n_tweets"] for r in sentiment.hashtag_sentiment(spark, sf001).collect()}
+    assert got == expect
