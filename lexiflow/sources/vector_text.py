@@ -1,20 +1,16 @@
 """Plain-text word-vector files: ``word v1 v2 ... vd`` per line.
 
 Writing orders lines by their position and renders each component as the
-shortest decimal that reads back as the same 32-bit float.  Reading keeps
-file order without a single-task pass: each line's position is the rank of
-its file split (path, then start offset) combined with its index inside the
-split, taken from ``monotonically_increasing_id`` right at the scan.
+shortest decimal that reads back as the same 32-bit float (Java's float to
+string conversion).  Reading keeps file order (see ``text_files``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.functions import text as T
-
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+from lexiflow.sources.text_files import read_vector_lines
 
 
 def write_vector_text(lines: DataFrame, path: str, order: str = "line_no") -> None:
@@ -25,20 +21,5 @@ def write_vector_text(lines: DataFrame, path: str, order: str = "line_no") -> No
 
 
 def read_vector_text(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, word, vector`` from text files; blank lines are skipped.
-
-    ``line_no`` is an order-preserving position (not dense): it increases
-    with file order across all files of ``path``.
-    """
-    raw = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_block_start").alias("_s"),
-        F.monotonically_increasing_id().alias("_m"))
-    splits = raw.select("_f", "_s").distinct()
-    # one row per file split: a bounded table
-    ranked = splits.withColumn("_r", F.row_number().over(Window.orderBy("_f", "_s")) - 1)
-    with_rank = raw.join(F.broadcast(ranked), ["_f", "_s"])
-    pos = F.shiftleft(F.col("_r").cast("long"), _LOCAL_BITS) + F.col("_m").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    tokens = T.tokenize(F.col("value"))
-    parsed = with_rank.select(pos.alias("line_no"), tokens.alias("_t")).where(F.size("_t") > 0)
-    return parsed.select("line_no", F.col("_t")[0].alias("word"),
-                         F.transform(F.slice("_t", 2, F.size("_t") - 1), lambda x: x.cast("float")).alias("vector"))
+    """``line_no, word, vector`` from text files; ``line_no`` increases with file order."""
+    return read_vector_lines(spark, path)
