@@ -18,7 +18,7 @@ from lexiflow.functions import text as T
 from lexiflow.operators import features, metrics
 from lexiflow.operators import split as S
 from lexiflow.operators import text_classifier as TC
-from lexiflow.session import new_run_dir
+from lexiflow.session import materialize, new_run_dir
 from lexiflow.sources.tables import read_distinct_tweets, read_table
 
 ID, LABEL = "tweet_id", "sentiment"
@@ -274,9 +274,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled distinct posts with clean_text and split (not written)."""
-    c = cleaned_tweets(spark, data_dir).where(F.col(LABEL).isNotNull())
-    return S.stratified_split(c, ID, LABEL, 0.3, 42)
+    """Labelled distinct posts with clean_text and split, as written by the corpus job.
+
+    Model jobs start from the written sets: their plans begin at a small
+    table instead of the whole cleaning and splitting lineage.
+    """
+    return read_prepared_sets(spark, write_prepared_corpus(spark, data_dir, new_run_dir(spark, "prepared")))
 
 
 def write_prepared_corpus(spark: SparkSession, data_dir: str, out_dir: str,
@@ -356,8 +359,9 @@ def nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored_test(spark, data_dir, weighting="tfidf"):
+    """The fitted model and its scored test rows, written once (a lineage cut)."""
     f = _fitted(spark, data_dir, weighting)
-    return f, f.predict()
+    return f, materialize(f.predict(), "scored_test")
 
 
 def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:

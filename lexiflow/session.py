@@ -65,3 +65,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def materialize(df, job: str):
+    """Write ``df`` under the shared root and read it back: a lineage cut.
+
+    Later plans start from the written table instead of re-analysing (and,
+    after a lost executor, re-running) everything that produced it.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
