@@ -5,9 +5,9 @@ helpers here split the order into *buckets*: an order-preserving, coarse key
 (rows with a smaller sort key never land in a larger bucket, and equal keys
 share a bucket).  Bucket totals form a small table whose running sums give
 each bucket's offset; a window partitioned by bucket finishes the job in
-parallel.  The bucket table is broadcast; its size is bounded by the number
-of buckets the caller's bucket function can produce (at most 65,536 for the
-helpers below, per partition group).
+parallel.  The offsets are joined on the same keys the window partitions by,
+so the rows are shuffled once, for both; nothing is broadcast (adaptive
+execution may still broadcast the offsets when they turn out small).
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def row_positions(df: DataFrame, order: Sequence[Column], bucket: Column,
     b = df.withColumn(_BUCKET, bucket)
     offsets = _offsets(b, parts, None)
     rn = F.row_number().over(Window.partitionBy(*parts, _BUCKET).orderBy(*order))
-    return (b.join(F.broadcast(offsets), [*parts, _BUCKET])
+    return (b.join(offsets, [*parts, _BUCKET])
             .withColumn(name, F.col("_rk_off") + rn - 1)
             .drop(_BUCKET, "_rk_off"))
 
@@ -115,7 +115,7 @@ def running_sums(df: DataFrame, order: Sequence[Column], bucket: Column,
         F.coalesce(F.sum(f"_rk_t_{n}").over(before), F.lit(0)).alias(f"_rk_o_{n}") for n in sums])
     within = (Window.partitionBy(*parts, _BUCKET).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = b.join(F.broadcast(offsets), [*parts, _BUCKET])
+    out = b.join(offsets, [*parts, _BUCKET])
     for n in sums:
         out = out.withColumn(n, F.col(f"_rk_o_{n}") + F.sum(f"_rk_v_{n}").over(within))
     return out.drop(_BUCKET, *[f"_rk_v_{n}" for n in sums], *[f"_rk_o_{n}" for n in sums])
