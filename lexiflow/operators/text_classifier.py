@@ -56,7 +56,12 @@ class FittedClassifier:
 def fit_text_classifier(corpus: DataFrame, id_col: str, label_col: str, text_col: str,
                         weighting: str = "tfidf", alpha: float = 1.0) -> FittedClassifier:
     """Fit vocabulary, IDF and Naive Bayes on the training rows of ``corpus``."""
-    corpus = corpus.select(id_col, label_col, text_col, "split").persist(StorageLevel.MEMORY_AND_DISK)
+    # Hash-partition the documents by id once: counting terms per document,
+    # the per-document L2 norm and the per-document score sums then need no
+    # further shuffle of term rows (lookups of the fitted tables are
+    # broadcast under a checked size, which keeps this partitioning).
+    corpus = (corpus.select(id_col, label_col, text_col, "split").repartition(id_col)
+              .persist(StorageLevel.MEMORY_AND_DISK))
     counts = features.term_counts(corpus, id_col, text_col, keep=(label_col, "split"))
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     train_counts = counts.where(F.col("split") == "train")
