@@ -29,7 +29,8 @@ from lexiflow.operators import bayes, features
 def cross_validated_accuracy(docs: DataFrame, id_col: str, label: str, text: str,
                              n_folds: int, alpha: float = 1.0) -> DataFrame:
     """``fold, n_test, correct, accuracy`` for docs with a ``fold`` column (0..n_folds-1)."""
-    docs = docs.select(id_col, label, text, "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    # partitioned by id once: per-document counts, norms and scores reuse it
+    docs = docs.select(id_col, label, text, "fold").repartition(id_col).persist(StorageLevel.MEMORY_AND_DISK)
     counts = features.term_counts(docs, id_col, text, keep=(label, "fold")).persist(StorageLevel.MEMORY_AND_DISK)
     classes = [c for c, _ in bayes.class_counts(docs, label)]
     folds = F.sequence(F.lit(0), F.lit(n_folds - 1))

@@ -543,6 +543,8 @@ def score_with_saved_model(spark: SparkSession, docs: DataFrame, model_dir: str)
     classes, log_priors, table, v = load_model(spark, model_dir)
     n = len(classes)
     model = bayes.NaiveBayesModel(classes, [1] * n, [0.0] * n, v, 1.0, table, priors=log_priors)
+    # partitioned by id once: counting and per-post sums then need no shuffle
+    docs = docs.select(ID, "clean_text").repartition(ID)
     counts = features.term_counts(docs, ID, "clean_text")
     scored = bayes.score(model, counts, docs.select(ID), ID, "tfidf")
     p = TC.positive_probability(scored, model, 1)
