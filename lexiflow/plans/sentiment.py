@@ -393,7 +393,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test posts by true and predicted class, zero cells included."""
-    return metrics.confusion_matrix(nb_predict(spark, data_dir), LABEL)
+    return metrics.confusion_matrix(nb_predict(spark, data_dir), LABEL).withColumnRenamed(LABEL, "label")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
