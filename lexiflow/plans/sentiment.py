@@ -213,6 +213,11 @@ def head_rows(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
             .select(ID, LABEL, "sentiment_text", "ingested_at"))
 
 
+def _utc_date(col: str):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
 def _late(col_ing="ingested_at", col_post="posted_at"):
     return F.col(col_ing) > F.col(col_post) + F.expr("INTERVAL 1 HOUR")
 
@@ -249,7 +254,7 @@ def _unpivot(one_row: DataFrame) -> DataFrame:
 def tweet_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per UTC day of posting and sentiment, with the late arrivals."""
     d = _tweets(spark, data_dir).where(F.col("posted_at").isNotNull())
-    return (d.groupBy(F.to_date("posted_at").alias("day"), LABEL)
+    return (d.groupBy(_utc_date("posted_at").alias("day"), LABEL)
             .agg(F.count(F.lit(1)).alias("n_tweets"), F.count_if(_late()).alias("n_late")))
 
 
@@ -613,7 +618,7 @@ def daily_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_tweets(spark, data_dir)
     d = (_tweets(spark, data_dir).where(F.col("posted_at").isNotNull())
          .select(ID, "posted_at", LABEL).join(scored, ID, "left"))
-    return d.groupBy(F.to_date("posted_at").alias("day")).agg(
+    return d.groupBy(_utc_date("posted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_tweets"),
         F.avg(F.col(LABEL).cast("double")).alias("labelled_positive_share"),
         F.avg(F.col("prediction").cast("double")).alias("predicted_positive_share"))
