@@ -63,16 +63,20 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = False, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, in order, and the index of each text's first word.
 
-    ``lower`` folds A-Z to a-z first.  A null or empty text has no words.
+    ``lower`` folds A-Z to a-z first; ``plain`` takes ASCII punctuation for
+    space.  A null or empty text has no words.
     """
     data, bounds = utf8_bytes(texts)
-    if lower:
-        fold = np.arange(256, dtype=np.uint8)
-        fold[65:91] += 32
-        data = fold[data]
+    if lower or plain:
+        table = np.arange(256, dtype=np.uint8)
+        if lower:
+            table[65:91] += 32
+        if plain:
+            table[[b for b in range(128) if not chr(b).isalnum()]] = 32
+        data = table[data]
     starts, ends, first = word_spans(data, bounds)
     return hash_spans(data, starts, ends), first
 
