@@ -122,9 +122,8 @@ def _search(items: list[tuple[int, str]]):
                 ids = part.column("doc_id").to_pylist()
                 best: dict[tuple[int, int], tuple[int, int, int]] = {}
                 for p, a, b in regions(data):
-                    # Neighbouring texts lie side by side: keep to the one that holds most of the region.
-                    text = int(np.searchsorted(starts, (a + b) // 2, side="right")) - 1
-                    for t in {text, max(0, text - 1), min(len(ids) - 1, text + 1)}:
+                    # Neighbouring texts lie side by side, so a region may touch several.
+                    for t in range(int(np.searchsorted(starts, a, side="right")) - 1, int(np.searchsorted(starts, b))):
                         lo, hi = max(a, int(starts[t])), min(b, int(starts[t + 1]))
                         if hi - lo < length[p] - budget[p]:
                             continue
