@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from lexiflow.llm.samples import about, fold
 from lexiflow.llm.words import slices, utf8_bytes
-from lexiflow.session import materialize
 from lexiflow.sources.tables import read_table
 
 BUCKETS = 1 << 14
@@ -106,36 +105,36 @@ def choose_languages(chances: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np
     return best[ranked], share[ranked]
 
 
+def language_of(model: pd.DataFrame):
+    """A column function: text to lang_pred, score and mixture."""
+    names, chances = [str(c) for c in model.columns], model.to_numpy()
+    mixtures = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
+
+    def identify(texts: pa.Array) -> pa.Array:
+        found = []
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+            for buckets, n in trigram_counts(part.column("text")):
+                chosen, share = choose_languages(chances[buckets], n) if len(n) and names else ((), ())
+                found.append([{"lang": names[k], "share": min(1.0, float(s))} for k, s in zip(chosen, share)])
+        return pa.StructArray.from_arrays(
+            [pa.array([f[0]["lang"] if f else UNKNOWN for f in found], pa.string()),
+             pa.array([f[0]["share"] if f else 0.0 for f in found], pa.float64()), pa.array(found, mixtures)],
+            ["lang_pred", "score", "mixture"])
+
+    return F.arrow_udf(identify, "lang_pred string, score double, mixture array<struct<lang:string,share:double>>")
+
+
 def identify_languages(documents: DataFrame, model: pd.DataFrame) -> DataFrame:
     """Add lang_pred, score and mixture (the accepted languages with their proportions) to every row.
 
-    Reads ``text`` only.  ``score`` is the first language's proportion.  A null
-    text or one without a letter is ``und`` with score 0 and an empty mixture,
-    as is every text if the model knows no language.
+    Reads ``text`` only; columns that already have one of these names are
+    replaced.  ``score`` is the first language's proportion.  A null text or one
+    without a letter is ``und`` with score 0 and an empty mixture, as is every
+    text if the model knows no language.
     """
-    names, chances = [str(c) for c in model.columns], model.to_numpy()
-    columns = [c for c in documents.columns if c not in ("lang_pred", "score", "mixture")]
-
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixtures = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = []
-                for buckets, n in trigram_counts(part.column("text")):
-                    if len(n) == 0 or not names:
-                        found.append([])
-                        continue
-                    chosen, share = choose_languages(chances[buckets], n)
-                    found.append([{"lang": names[k], "share": float(s)} for k, s in zip(chosen, share)])
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array([f[0]["lang"] if f else UNKNOWN for f in found]),
-                     pa.array([min(1.0, f[0]["share"]) if f else 0.0 for f in found]), pa.array(found, mixtures)],
-                    [*part.schema.names, "lang_pred", "score", "mixture"])
-
-    kept = documents.select(*columns)
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(
-        identify, f"{fields}, lang_pred string, score double, mixture array<struct<lang:string,share:double>>")
+    kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("lang_pred", "score", "mixture")]
+    found = documents.select(*kept, language_of(model)("text").alias("_found"))
+    return found.select(*kept, "_found.lang_pred", "_found.score", "_found.mixture")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +146,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with their own columns; the languages are learned from ``lang``."""
-    numbered = materialize(identify_languages(documents, learn_languages(documents)), "languages")
-    return numbered.where(F.col("lang_pred") != UNKNOWN).select(*documents.columns)
+    """The documents whose language can be told, unchanged; the languages are learned from ``lang``."""
+    language = language_of(learn_languages(documents))
+    return documents.where(language("text")["lang_pred"] != UNKNOWN)

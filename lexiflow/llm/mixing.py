@@ -92,6 +92,20 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0))
 
 
+def repeat_documents(documents: DataFrame) -> DataFrame:
+    """The mix itself: every document as many times as it is drawn, with its own columns.
+
+    Rows without a doc_id cannot be drawn and come once.
+    """
+    drawn = mix_sources(documents.where("doc_id is not null").select(
+        "doc_id", "source", word_count().alias("words")), F.col("words")).select(
+        F.col("doc_id").alias("_drawn"), "copies").dropDuplicates(["_drawn"])
+    times = F.coalesce(F.col("copies"), F.lit(1)).cast("int")
+    return (documents.join(drawn, F.col("doc_id") == F.col("_drawn"), "left")
+            .select(*[documents[c] for c in documents.columns], F.explode(F.array_repeat(F.lit(0), times)).alias("_copy"))
+            .drop("_copy"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, with its source's size and target."""
     documents = read_table(spark, data_dir, "documents")

@@ -242,3 +242,15 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents, at a similarity of 0.85 or more."""
     return near_duplicates(read_table(spark, data_dir, "documents"), 0.85)
+
+
+def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """One document of each component, the one with the smallest doc_id, unchanged.
+
+    Of rows with equal doc_id one stays.  Rows without a doc_id cannot be told
+    apart and all stay.
+    """
+    named = documents.where("doc_id is not null")
+    kept = near_duplicates(named, threshold).where("kept").select("doc_id").distinct()
+    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns).union(
+        documents.where("doc_id is null"))
