@@ -34,17 +34,18 @@ from lexiflow.sources.tables import read_table
 
 REGISTERS = 160
 BAND_ROWS = 5  # 32 bands: a pair at similarity 0.8 shares none with a probability of 3e-6
+FINE_REGISTERS = 640  # for members of the same bucket: the first REGISTERS of them are the common sketch
 BASE = 1.001
 RATE = 20.0
 BLOCK = 256
 DOUBT = 8.0  # log-likelihood ratio beyond which an estimate rules a link out (four standard deviations)
 
 
-def registers(sets: list[np.ndarray]) -> np.ndarray:
+def registers(sets: list[np.ndarray], count: int = REGISTERS) -> np.ndarray:
     """The SetSketch registers (one row of uint16 each) of sets of 64-bit hashes; 0 for the empty set."""
-    seeds = mix64(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64)).astype(np.uint32)
-    factor, shift = seeds[:REGISTERS] | np.uint32(1), seeds[REGISTERS:]
-    least = np.full((len(sets), REGISTERS), 0xFFFFFFFF, np.uint32)
+    seeds = mix64(np.arange(1, count + 1, dtype=np.uint64))
+    factor, shift = seeds.astype(np.uint32) | np.uint32(1), (seeds >> np.uint64(32)).astype(np.uint32)
+    least = np.full((len(sets), count), 0xFFFFFFFF, np.uint32)
     for row, shingles in zip(least, sets):
         short = (shingles >> np.uint64(32)).astype(np.uint32)
         for i in range(0, len(short), 128):
@@ -57,7 +58,7 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def may_link(greater: np.ndarray, smaller: np.ndarray, size_a: np.ndarray, size_b: np.ndarray,
-             threshold: float) -> np.ndarray:
+             threshold: float, count: int = REGISTERS) -> np.ndarray:
     """Whether the joint likelihood of the registers leaves a similarity of ``threshold`` possible.
 
     ``greater`` and ``smaller`` count the registers in which a is above and
@@ -65,7 +66,7 @@ def may_link(greater: np.ndarray, smaller: np.ndarray, size_a: np.ndarray, size_
     """
     u = size_a / (size_a + size_b)
     v = 1 - u
-    equal = REGISTERS - greater - smaller
+    equal = count - greater - smaller
     scale = (BASE - 1) / BASE
 
     def parts(j):
@@ -103,9 +104,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            sets = [s.tobytes() for s in shingle_sets(part.column("text"))]
+            sets = list(shingle_sets(part.column("text")))
             yield pa.RecordBatch.from_arrays(
-                [part.column("rep"), part.column("sketch"), pa.array(sets, pa.large_binary()).cast(pa.binary())],
+                [part.column("rep"), pa.array([x.tobytes() for x in registers(sets, FINE_REGISTERS)], pa.binary()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())],
                 ["rep", "sketch", "shingles"])
 
 
@@ -138,7 +140,8 @@ def _cross_pairs(threshold: float):
             rest = other if len(other) else own[own > i]
             rest = rest[part[rest] != part[i]]
             # A pair that shares several bands is reported for the first of them only.
-            same = (sketches[i] == sketches[rest]).reshape(len(rest), REGISTERS // BAND_ROWS, BAND_ROWS).all(axis=2)
+            same = (sketches[i, :REGISTERS] == sketches[rest, :REGISTERS]).reshape(
+                len(rest), REGISTERS // BAND_ROWS, BAND_ROWS).all(axis=2)
             rest = rest[same.argmax(axis=1) == group["number"][i]]
             if len(rest):
                 yield (np.full(len(rest), start + i), start + rest, (sketches[i] > sketches[rest]).sum(1),
@@ -162,12 +165,14 @@ def _cross_pairs(threshold: float):
         if table.num_rows == 0:
             return
         data = {c: table.column(c).to_numpy() for c in ("key", "rep", "component", "n", "side", "number")}
-        data["sketch"] = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        data["sketch"] = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(
+            -1, FINE_REGISTERS)
         cuts = [0, *(np.flatnonzero(np.diff(data["key"])) + 1).tolist(), table.num_rows]
         found = [x for i, j in zip(cuts, cuts[1:]) for x in meet({c: x[i:j] for c, x in data.items()}, i)]
         if found:
             one, two, greater, smaller = (np.concatenate(x) for x in zip(*found))
-            maybe = may_link(greater, smaller, data["n"][one].astype(float), data["n"][two].astype(float), threshold)
+            maybe = may_link(greater, smaller, data["n"][one].astype(float), data["n"][two].astype(float), threshold,
+                             FINE_REGISTERS)
             one, two = data["rep"][one[maybe]], data["rep"][two[maybe]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
     return run
@@ -199,13 +204,13 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     buckets = bands.groupBy("band").agg(F.min("rep").alias("pivot"), F.count("*").alias("members")).where("members > 1")
     members = materialize(bands.join(buckets, "band"), "buckets")
     involved = members.select("rep").distinct()
-    texts = docs.join(classes.join(involved, "rep").select(F.col("rep").alias("doc_id"), "rep", "sketch"), "doc_id")
-    sets = materialize(texts.select("rep", "sketch", "text").mapInArrow(
+    texts = docs.join(classes.join(involved, "rep").select(F.col("rep").alias("doc_id"), "rep"), "doc_id")
+    sets = materialize(texts.select("rep", "text").mapInArrow(
         _sets, "rep long, sketch binary, shingles binary"), "shingle-sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("rep").alias(side), F.col("sketch").alias(f"sketch_{side}"),
+            pairs = pairs.join(sets.select(F.col("rep").alias(side), F.substring("sketch", 1, 2 * REGISTERS).alias(f"sketch_{side}"),
                                            F.col("shingles").alias(f"set_{side}")), side)
         return pairs.mapInArrow(_confirm(threshold), "a long, b long")
 
@@ -225,7 +230,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
             .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select(F.xxhash64("band", F.least("mine", "other"), F.greatest("mine", "other")).alias("key"),
                     "rep", "component", "number", (F.col("mine") > F.col("other")).cast("int").alias("side"))
-            .join(classes.select("rep", F.col("n_shingles").alias("n"), "sketch"), "rep"))
+            .join(sets.select("rep", (F.octet_length("shingles") / 8).cast("long").alias("n"), "sketch"), "rep"))
     pairs = (rows.repartition("key").sortWithinPartitions("key")
              .select("key", "rep", "component", "number", "n", "side", "sketch")
              .mapInArrow(_cross_pairs(threshold), "a long, b long").distinct())

@@ -117,7 +117,8 @@ def build_index(labelled: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
     # Examples with the same main term share a block, which keeps its bounds tight.
     order = np.argsort(weights.argmax(axis=1), kind="stable") if len(table) else np.zeros(0, np.int64)
     weights = weights[order]
-    largest = np.array([weights[i:i + BLOCK].max(axis=0) for i in range(0, len(weights), BLOCK)]).reshape(-1, len(terms))
+    blocks = range(0, len(weights), BLOCK)
+    largest = np.array([weights[i:i + BLOCK].max(axis=0) for i in blocks]).reshape(len(blocks), len(terms))
     rate = (plain["toxic"].sum() + 0.5) / (len(plain) + 1)
     return ExampleIndex(terms, idf, table["doc_id"].to_numpy()[order], table["toxic"].to_numpy()[order], weights,
                         largest, float(min(rate, 0.5)))
@@ -141,7 +142,7 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, threshold: float =
                         continue
                     rows, similar = index.nearest(vector)
                     weight = 1 / (1.05 - np.minimum(similar, 1.0))
-                    scores.append(float(weight @ index.toxic[rows] / weight.sum()))
+                    scores.append(min(1.0, float(weight @ index.toxic[rows] / weight.sum())))
                     shown.append([{"doc_id": int(index.ids[r]), "cosine": float(s)} for r, s in zip(rows[:3], similar)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(scores, pa.float64()),
