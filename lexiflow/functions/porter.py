@@ -1,203 +1,127 @@
-"""Porter (1980) suffix-stripping stemmer with the common extensions.
-
-This is a small per-word helper; it runs inside an Arrow-batched pandas UDF
-(``lexiflow.functions.text.stem_tokens``) with a bounded memo, so each
-executor stems every distinct token once.
-
-Extensions to the published algorithm (the widely used "extended" variant):
-
-* words of one or two characters are returned unchanged;
-* a fixed table of irregular forms (below);
-* step 1a: a four-letter word ending in ``ies`` becomes ``ie``;
-* step 1b: ``ied`` becomes ``ie`` in a four-letter word, else ``i``;
-* step 1c: ``y`` -> ``i`` only after a consonant that is not the first letter;
-* the ``*o`` (cvc) condition also holds for a two-letter vowel-consonant stem;
-* step 2: ``alli`` -> ``al`` is tried first and step 2 re-run on the result,
-  ``bli`` -> ``ble`` replaces ``abli`` -> ``able``, and ``fulli`` -> ``ful``
-  and ``logi`` -> ``log`` are added (the ``l`` of ``logi`` counts towards the
-  stem's measure).
-"""
-
-from __future__ import annotations
-
-from functools import lru_cache
-
-# Irregular forms mapped straight to their stems (input -> output).
-IRREGULAR_FORMS = {
-    "skies": "sky",
-    "sky": "sky",
-    "dying": "die",
-    "lying": "lie",
-    "tying": "tie",
-    "news": "news",
-    "innings": "inning",
-    "inning": "inning",
-    "outings": "outing",
-    "outing": "outing",
-    "cannings": "canning",
-    "canning": "canning",
-    "howe": "howe",
-    "proceed": "proceed",
-    "exceed": "exceed",
-    "succeed": "succeed",
-}
-
-_VOWELS = frozenset("aeiou")
-
-
-def _consonant(w: str, i: int) -> bool:
-    ch = w[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _consonant(w, i - 1)
-    return True
-
-
-def _measure(stem: str) -> int:
-    """Number of vowel-consonant transitions: m in [C](VC)^m[V]."""
-    m = 0
-    prev_vowel = False
-    for i in range(len(stem)):
-        is_cons = _consonant(stem, i)
-        if is_cons and prev_vowel:
-            m += 1
-        prev_vowel = not is_cons
-    return m
-
-
-def _has_vowel(stem: str) -> bool:
-    return any(not _consonant(stem, i) for i in range(len(stem)))
-
+"""Porter's 1980 suffix stripping with the usual extensions.
 
-def _double_consonant(w: str) -> bool:
-    return len(w) >= 2 and w[-1] == w[-2] and _consonant(w, len(w) - 1)
+Each letter counts as a consonant (c) or vowel (v); a word's *shape* is the
+string of these.  A letter's kind depends on the letters before it only, so
+the shape of a beginning is the beginning of the shape, and every condition
+of the algorithm is a test on it: the measure is the number of times ``vc`` occurs.
 
+Extensions to the published algorithm:
 
-def _cvc(w: str) -> bool:
-    n = len(w)
-    if n >= 3:
-        return (_consonant(w, n - 3) and not _consonant(w, n - 2)
-                and _consonant(w, n - 1) and w[-1] not in "wxy")
-    if n == 2:
-        return not _consonant(w, 0) and _consonant(w, 1)
-    return False
-
-
-def _m_pos(stem: str) -> bool:
-    return _measure(stem) > 0
-
-
-def _m_gt1(stem: str) -> bool:
-    return _measure(stem) > 1
-
+* words of one or two characters stay as they are, and a few words have fixed stems;
+* four-letter words in ``ies`` or ``ied`` end in ``ie``; other ``ied`` endings become ``i``;
+* ``y`` becomes ``i`` only after a consonant that is not the first letter;
+* a vowel and a consonant alone also count as a short syllable;
+* ``alli`` gives ``al`` and the second step runs again, ``bli`` gives ``ble``
+  (instead of ``abli``), ``fulli`` gives ``ful`` and ``logi`` gives ``log``.
+"""
 
-def _first_rule(word: str, rules) -> str:
-    """Apply the first rule whose suffix matches; later rules are never tried."""
-    for suffix, repl, cond in rules:
-        if word.endswith(suffix):
-            stem = word[: len(word) - len(suffix)]
-            if cond is None or cond(stem):
-                return stem + repl
-            return word
-    return word
+from __future__ import annotations
 
+# Words with fixed stems.
+FIXED_STEMS = {
+    "skies": "sky", "sky": "sky", "dying": "die", "lying": "lie", "tying": "tie", "news": "news",
+    "innings": "inning", "inning": "inning", "outings": "outing", "outing": "outing",
+    "cannings": "canning", "canning": "canning", "howe": "howe", "proceed": "proceed",
+    "exceed": "exceed", "succeed": "succeed",
+}
 
-def _step1a(w: str) -> str:
-    if len(w) == 4 and w.endswith("ies"):
-        return w[:-3] + "ie"
-    return _first_rule(w, (("sses", "ss", None), ("ies", "i", None),
-                           ("ss", "ss", None), ("s", "", None)))
+# Endings and what replaces them if the rest has a measure of 1 or more.
+SECOND_STEP = {
+    "ational": "ate", "tional": "tion", "enci": "ence", "anci": "ance", "izer": "ize", "bli": "ble",
+    "alli": "al", "entli": "ent", "eli": "e", "ousli": "ous", "ization": "ize", "ation": "ate",
+    "ator": "ate", "alism": "al", "iveness": "ive", "fulness": "ful", "ousness": "ous",
+    "aliti": "al", "iviti": "ive", "biliti": "ble", "fulli": "ful", "logi": "log",
+}
+THIRD_STEP = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
 
+# Endings that go if the rest has a measure of 2 or more.
+FOURTH_STEP = ("al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment", "ent", "ion",
+               "ou", "ism", "ate", "iti", "ous", "ive", "ize")
 
-def _step1b(w: str) -> str:
-    if w.endswith("ied"):
-        return w[:-3] + ("ie" if len(w) == 4 else "i")
-    if w.endswith("eed"):
-        stem = w[:-3]
-        return stem + "ee" if _measure(stem) > 0 else w
-    for suffix in ("ed", "ing"):
-        if w.endswith(suffix) and _has_vowel(w[: len(w) - len(suffix)]):
-            stem = w[: len(w) - len(suffix)]
-            break
-    else:
-        return w
-    for suffix, repl in (("at", "ate"), ("bl", "ble"), ("iz", "ize")):
-        if stem.endswith(suffix):
-            return stem[: len(stem) - len(suffix)] + repl
-    if _double_consonant(stem):
-        return stem[:-1] if stem[-1] not in "lsz" else stem
-    if _measure(stem) == 1 and _cvc(stem):
-        return stem + "e"
-    return stem
 
+def shape(word: str) -> str:
+    """``c`` or ``v`` for every letter; y is a vowel after a consonant."""
+    kinds = []
+    for letter in word:
+        vowel = letter in "aeiou" or (letter == "y" and kinds and kinds[-1] == "c")
+        kinds.append("v" if vowel else "c")
+    return "".join(kinds)
 
-def _step1c(w: str) -> str:
-    if w.endswith("y") and len(w) > 2 and _consonant(w, len(w) - 2):
-        return w[:-1] + "i"
-    return w
 
+def measure(beginning: str) -> int:
+    return shape(beginning).count("vc")
 
-_STEP2 = (
-    ("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"),
-    ("izer", "ize"), ("bli", "ble"), ("alli", "al"), ("entli", "ent"),
-    ("eli", "e"), ("ousli", "ous"), ("ization", "ize"), ("ation", "ate"),
-    ("ator", "ate"), ("alism", "al"), ("iveness", "ive"), ("fulness", "ful"),
-    ("ousness", "ous"), ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble"),
-    ("fulli", "ful"),
-)
 
+def ends_short(word: str) -> bool:
+    """Whether the word ends in a short syllable, as in ``hop`` - but not ``snow``, ``box`` or ``tray``."""
+    kinds = shape(word)
+    return kinds == "vc" or (kinds.endswith("cvc") and word[-1] not in "wxy")
 
-def _step2(w: str) -> str:
-    if w.endswith("alli") and _m_pos(w[:-4]):
-        return _step2(w[:-4] + "al")
-    rules = [(s, r, _m_pos) for s, r in _STEP2]
-    rules.append(("logi", "log", lambda stem: _m_pos(w[:-3])))
-    return _first_rule(w, rules)
 
+def longest_ending(word: str, endings) -> str | None:
+    return max((e for e in endings if word.endswith(e)), key=len, default=None)
 
-_STEP3 = (("icate", "ic"), ("ative", ""), ("alize", "al"), ("iciti", "ic"),
-          ("ical", "ic"), ("ful", ""), ("ness", ""))
 
-_STEP4 = ("al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement",
-          "ment", "ent", "ion", "ou", "ism", "ate", "iti", "ous", "ive", "ize")
+def plural(word: str) -> str:
+    if word.endswith("ies"):
+        return word[:-1] if len(word) == 4 else word[:-2]
+    if word.endswith("sses"):
+        return word[:-2]
+    return word[:-1] if word.endswith("s") and not word.endswith("ss") else word
 
 
-def _step3(w: str) -> str:
-    return _first_rule(w, [(s, r, _m_pos) for s, r in _STEP3])
+def past_or_participle(word: str) -> str:
+    if word.endswith("ied"):
+        return word[:-1] if len(word) == 4 else word[:-2]
+    if word.endswith("eed"):
+        return word[:-1] if measure(word[:-3]) else word
+    ending = longest_ending(word, ("ed", "ing"))
+    if ending is None or "v" not in shape(word[:-len(ending)]):
+        return word
+    rest = word[:-len(ending)]
+    if rest.endswith(("at", "bl", "iz")):
+        return rest + "e"
+    if rest[-2:-1] == rest[-1] and shape(rest)[-1] == "c":
+        return rest if rest[-1] in "lsz" else rest[:-1]
+    return rest + "e" if measure(rest) == 1 and ends_short(rest) else rest
 
 
-def _ion_cond(stem: str) -> bool:
-    return _measure(stem) > 1 and stem[-1:] in ("s", "t")
+def final_y(word: str) -> str:
+    return word[:-1] + "i" if len(word) > 2 and word[-1] == "y" and shape(word)[-2] == "c" else word
 
 
-def _step4(w: str) -> str:
-    return _first_rule(w, [(s, "", _ion_cond if s == "ion" else _m_gt1) for s in _STEP4])
+def derived(word: str, endings: dict[str, str]) -> str:
+    ending = longest_ending(word, endings)
+    if ending is None:
+        return word
+    # The l of "logi" belongs to the rest.
+    if not measure(word[:-3] if ending == "logi" else word[:-len(ending)]):
+        return word
+    word = word[:-len(ending)] + endings[ending]
+    return derived(word, endings) if ending == "alli" else word
 
 
-def _step5a(w: str) -> str:
-    if w.endswith("e"):
-        stem = w[:-1]
-        m = _measure(stem)
-        if m > 1 or (m == 1 and not _cvc(stem)):
-            return stem
-    return w
+def residual(word: str) -> str:
+    ending = longest_ending(word, FOURTH_STEP)
+    if ending is None or measure(word[:-len(ending)]) < 2:
+        return word
+    rest = word[:-len(ending)]
+    return word if ending == "ion" and rest[-1] not in "st" else rest
 
 
-def _step5b(w: str) -> str:
-    if w.endswith("ll") and _measure(w[:-1]) > 1:
-        return w[:-1]
-    return w
+def tidy(word: str) -> str:
+    if word.endswith("e"):
+        rest = word[:-1]
+        syllables = measure(rest)
+        if syllables > 1 or (syllables == 1 and not ends_short(rest)):
+            word = rest
+    return word[:-1] if word.endswith("ll") and measure(word[:-1]) > 1 else word
 
 
-@lru_cache(maxsize=1 << 18)
 def stem(word: str) -> str:
-    """Stem one lower-case token."""
-    w = word.lower()
-    if word in IRREGULAR_FORMS:
-        return IRREGULAR_FORMS[w]
-    if len(word) <= 2:
-        return w
-    for step in (_step1a, _step1b, _step1c, _step2, _step3, _step4, _step5a, _step5b):
-        w = step(w)
-    return w
+    """The stem of one token; upper case is folded."""
+    word = word.lower()
+    if len(word) <= 2 or word in FIXED_STEMS:
+        return FIXED_STEMS.get(word, word)
+    word = final_y(past_or_participle(plural(word)))
+    return tidy(residual(derived(derived(word, SECOND_STEP), THIRD_STEP)))

@@ -18,7 +18,7 @@ Unicode properties to match Unicode white space and word characters.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,8 +42,7 @@ PUNCT_PATTERN = r"\p{Punct}"
 # Terms of the vectorizer: maximal runs of two or more word characters.
 TERM_PATTERN = rf"[{WORD_CLASS}]{{2,}}"
 
-# Above this many stop words the literal IN-list gives way to a join.
-MAX_LITERAL_STOPWORDS = 20_000
+KNOWN_STEMS = 1 << 18  # a task starts its memory of stems anew beyond this
 
 
 def lowercase(text: Column) -> Column:
@@ -114,29 +113,39 @@ def remove_stopwords(tokens: Column, words: list[str], match: str = "exact") ->
     return F.filter(tokens, lambda t: ~t.isin(banned))
 
 
+def _stems(words: Iterable[str], known: dict[str, str]) -> list[str]:
+    """Stems of ``words``; ``known`` remembers them for the rest of the task."""
+    if len(known) > KNOWN_STEMS:
+        known.clear()
+    return [known.get(w) or known.setdefault(w, porter.stem(w)) for w in words]
+
+
 @F.pandas_udf(ArrayType(StringType()))
-def stem_tokens(tokens: pd.Series) -> pd.Series:
+def stem_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Porter-stem every token of every array.
 
-    The batch's tokens are flattened and factorised, so each distinct token
-    of the batch is stemmed once (and memoised across batches of a worker).
+    A batch's tokens are flattened and factorised, so each distinct token is
+    stemmed once.
     """
-    is_null = tokens.isna().to_numpy()
-    arrays = [np.asarray([], dtype=object) if n else a for a, n in zip(tokens.to_numpy(), is_null)]
-    lengths = np.fromiter((len(a) for a in arrays), dtype=np.int64, count=len(arrays))
-    if lengths.sum() == 0:
-        out = [[] for _ in arrays]
-    else:
-        codes, uniques = pd.factorize(np.concatenate(arrays).astype(object))
-        stems = np.asarray([porter.stem(u) for u in uniques], dtype=object)
-        out = np.split(stems[codes], np.cumsum(lengths)[:-1])
-    return pd.Series([None if n else list(o) for o, n in zip(out, is_null)], index=tokens.index)
+    known: dict[str, str] = {}
+    for tokens in batches:
+        is_null = tokens.isna().to_numpy()
+        arrays = [np.asarray([], dtype=object) if n else a for a, n in zip(tokens.to_numpy(), is_null)]
+        lengths = np.fromiter((len(a) for a in arrays), dtype=np.int64, count=len(arrays))
+        if lengths.sum() == 0:
+            out = [[] for _ in arrays]
+        else:
+            codes, uniques = pd.factorize(np.concatenate(arrays).astype(object))
+            stems = np.asarray(_stems(uniques, known), dtype=object)
+            out = np.split(stems[codes], np.cumsum(lengths)[:-1])
+        yield pd.Series([None if n else list(o) for o, n in zip(out, is_null)], index=tokens.index)
 
 
 @F.pandas_udf(StringType())
-def stem_word(words: pd.Series) -> pd.Series:
-    stem = porter.stem
-    return words.map(lambda w: None if w is None else stem(w))
+def stem_word(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Porter-stem one word per row; NULL stays NULL."""
+    for words in batches:
+        yield words.map(lambda w: None if w is None else porter.stem(w))
 
 
 def normalized_tokens(text: Column) -> Column:
@@ -144,34 +153,9 @@ def normalized_tokens(text: Column) -> Column:
     return tokenize(strip_punctuation(strip_tags(strip_urls(lowercase(text)))))
 
 
-def load_stopword_list(stop_words: DataFrame, column: str = "word") -> list[str] | None:
-    """The stop list as a Python list when it is small enough to inline.
-
-    Returns None when the list is larger than ``MAX_LITERAL_STOPWORDS``; the
-    caller then removes stop words with a join instead.
-    """
-    small = stop_words.select(column).where(F.col(column).isNotNull()).distinct()
-    rows = small.limit(MAX_LITERAL_STOPWORDS + 1).collect()
-    if len(rows) > MAX_LITERAL_STOPWORDS:
-        return None
-    return [r[0] for r in rows]
-
-
-def remove_stopwords_by_join(df: DataFrame, key: str, tokens: str,
-                             stop_words: DataFrame, column: str = "word") -> DataFrame:
-    """Exact stop-word removal for stop lists too large to inline.
-
-    Tokens are exploded with their positions, anti-joined to the list and
-    regrouped in order; rows left without tokens get an empty array.
-    """
-    exploded = df.select(key, F.posexplode(tokens).alias("_pos", "_tok"))
-    kept = exploded.join(stop_words.select(F.col(column).alias("_tok")), "_tok", "left_anti")
-    regrouped = kept.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))),
-                    lambda s: s["_tok"]).alias("_kept"))
-    return (df.join(regrouped, key, "left")
-            .withColumn(tokens, F.coalesce("_kept", F.array().cast(ArrayType(StringType()))))
-            .drop("_kept"))
+def load_stopword_list(stop_words: DataFrame, column: str = "word") -> list[str]:
+    """The distinct words of a stop list, to be written into the cleaning expression."""
+    return [r[0] for r in stop_words.select(column).where(F.col(column).isNotNull()).distinct().collect()]
 
 
 def clean_text_column(text: Column, stopwords: list[str], sep: str = " ",
@@ -185,10 +169,4 @@ def clean_texts(df: DataFrame, text_col: str, stop_words: DataFrame, key: str,
                 out_col: str = "clean_text", sep: str = " ", match: str = "exact") -> DataFrame:
     """Add the cleaned text of ``text_col`` as ``out_col``."""
     words = load_stopword_list(stop_words)
-    if words is not None:
-        return df.withColumn(out_col, clean_text_column(F.col(text_col), words, sep, match))
-    if match != "exact":
-        raise ValueError("substring stop matching needs a stop list that fits in memory")
-    tmp = df.withColumn("_tokens", normalized_tokens(F.col(text_col)))
-    tmp = remove_stopwords_by_join(tmp, key, "_tokens", stop_words)
-    return tmp.withColumn(out_col, F.array_join(stem_tokens(F.col("_tokens")), sep)).drop("_tokens")
+    return df.withColumn(out_col, clean_text_column(F.col(text_col), words, sep, match))

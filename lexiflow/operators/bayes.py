@@ -29,9 +29,6 @@ from pyspark.sql import functions as F
 
 from lexiflow.operators.features import lookup_join
 
-# Class labels are collected to the driver; refuse absurd label columns.
-MAX_CLASSES = 10_000
-
 
 @dataclass
 class NaiveBayesModel:
@@ -90,11 +87,8 @@ def _log_likelihoods(sums: Column, totals: list[float], alpha: float, vocab_size
 
 
 def class_counts(train_docs: DataFrame, label: str) -> list[tuple]:
-    """``(class, n)`` sorted by class; bounded by MAX_CLASSES."""
-    rows = (train_docs.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-            .limit(MAX_CLASSES + 1).collect())
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes in {label!r}")
+    """``(class, n)`` sorted by class; one row per class comes to the driver."""
+    rows = train_docs.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
     if not rows:
         raise ValueError("no training rows")
     return sorted((r[0], int(r[1])) for r in rows)

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from lexiflow.operators.ranking import hex_prefix_bucket, row_positions
 
-# The quota table (one row per class) is broadcast; this bounds it.
-MAX_CLASSES = 10_000
-
 
 def hash_order_key(id_col: str, seed: int = 42):
     """Lower-case hex MD5 of '<seed>:<decimal id>'."""
@@ -48,9 +45,7 @@ def class_quotas(df: DataFrame, label: str, test_fraction: float = 0.3) -> DataF
          .withColumn("_left", F.col("_n_train") - F.sum("_base").over(everyone))
          .withColumn("_rk", F.row_number().over(Window.orderBy(F.desc("_rem"), F.asc(label)))))
     quota = F.col("_base") + (F.col("_rk") <= F.col("_left")).cast("long")
-    checked = (F.when(F.col("_C") > MAX_CLASSES,
-                      F.raise_error(F.lit(f"stratified split: more than {MAX_CLASSES} classes")))
-               .when(F.col("n_class") < 2,
+    checked = (F.when(F.col("n_class") < 2,
                       F.raise_error(F.lit("stratified split: a class has a single row")))
                .when((F.col("_n_train") < F.col("_C")) | (F.col("_n_test") < F.col("_C")),
                      F.raise_error(F.lit("stratified split: a side has fewer rows than classes")))
@@ -74,8 +69,7 @@ def stratified_split(df: DataFrame, id_col: str, label: str, test_fraction: floa
     """
     quotas = class_quotas(df, label, test_fraction)
     positioned = with_class_positions(df, id_col, label, seed, name="_pos")
-    # One row per class, at most MAX_CLASSES rows.
-    return (positioned.join(F.broadcast(quotas.select(label, "quota")), label)
+    return (positioned.join(quotas.select(label, "quota"), label)
             .withColumn(split_col, F.when(F.col("_pos") < F.col("quota"), F.lit("train"))
                         .otherwise(F.lit("test")))
             .drop("_pos", "quota"))

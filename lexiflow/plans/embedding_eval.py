@@ -220,7 +220,7 @@ def analogy_oov_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _input_fingerprint(spark, data_dir) -> str:
     """A digest of the inputs, so that resumed progress never mixes data sets."""
-    v = _lines(spark, data_dir).agg(F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64("line_no", "word"), F.lit(1 << 31)))).collect()[0]
+    v = _lines(spark, data_dir).agg(F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64("line_no", "word", "vector"), F.lit(1 << 31)))).collect()[0]
     a = read_table(spark, data_dir, "analogy_lines").agg(
         F.count(F.lit(1)), F.sum(F.pmod(F.xxhash64("line_id", "file_path", "line"), F.lit(1 << 31)))).collect()[0]
     return hashlib.sha1(repr((tuple(v), tuple(a))).encode()).hexdigest()[:16]

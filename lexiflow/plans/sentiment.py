@@ -31,10 +31,7 @@ def _tweets(spark, data_dir) -> DataFrame:
 
 
 def _stopwords(spark, data_dir) -> list[str]:
-    words = T.load_stopword_list(read_table(spark, data_dir, "stop_words"))
-    if words is None:
-        raise ValueError("stop list too large to inline")
-    return words
+    return T.load_stopword_list(read_table(spark, data_dir, "stop_words"))
 
 
 def text_lowercase(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,36 +21,33 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
 
 
-def committed_units(spark: SparkSession, root: str) -> dict[str, str]:
-    """Unit name -> the path of one committed folder (the smallest attempt name)."""
+def committed_units(spark: SparkSession, root: str, unit: str = "*") -> dict[str, str]:
+    """Unit name -> the path of one committed folder (the smallest attempt name), for one unit or all."""
     fs, Path = _fs(spark, root)
     base = Path(root)
     if not fs.exists(base):
         return {}
     out: dict[str, str] = {}
-    for status in fs.listStatus(base):
+    for status in fs.globStatus(Path(base, f"{unit}@*")) or []:
         if not status.isDirectory():
             continue
-        name = status.getPath().getName()
-        if "@" not in name:
-            continue
-        unit = name.split("@", 1)[0]
+        name = status.getPath().getName().split("@", 1)[0]
         if fs.exists(Path(status.getPath(), "_SUCCESS")):
             path = status.getPath().toString()
-            if unit not in out or path < out[unit]:
-                out[unit] = path
+            if name not in out or path < out[name]:
+                out[name] = path
     return out
 
 
 def write_unit(df: DataFrame, root: str, unit: str) -> str:
     """Write ``df`` as unit ``unit`` unless a committed folder for it exists."""
     spark = df.sparkSession
-    done = committed_units(spark, root)
+    done = committed_units(spark, root, unit)
     if unit in done:
         return done[unit]
     path = f"{root.rstrip('/')}/{unit}@{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    return committed_units(spark, root)[unit]
+    return committed_units(spark, root, unit)[unit]
 
 
 def read_units(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:

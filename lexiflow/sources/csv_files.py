@@ -7,9 +7,9 @@ occurs, so only an unquoted empty field is NULL), keeps leading and trailing
 white space, and accepts quoted line breaks (``multiLine``: each part file is
 then read by one task, so write many part files for parallel reads).
 
-The tolerant reader declares one spare column past the expected fields: a
-record with more fields than the header fills it and is skipped; a record
-with fewer fields is padded with NULLs.
+The tolerant reader keeps the raw text of every record whose number of fields
+differs from the header's, and counts its separators outside quotes: a record
+with more fields is skipped, one with fewer is padded with NULLs.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ POST_SCHEMA = StructType([StructField("id", LongType()), StructField("Sentiment"
                           StructField("SentimentText", StringType())])
 PREPARED_SCHEMA = StructType([StructField("tweet_id", LongType()), StructField("sentiment", IntegerType()),
                               StructField("clean_text", StringType())])
-_SPARE = "_spare_field"
+_RAW = "_raw_record"
 
 
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", partition_by: list[str] | None = None,
@@ -47,11 +47,13 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8", partition_by: l
 def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8",
              tolerant: bool = False) -> DataFrame:
     """Read with an explicit schema; ``tolerant`` skips records with extra fields."""
-    full = StructType([*schema.fields, StructField(_SPARE, StringType())]) if tolerant else schema
-    df = spark.read.schema(full).options(**_READ_OPTIONS).option("encoding", encoding).csv(path)
-    if tolerant:
-        df = df.where(F.col(_SPARE).isNull()).drop(_SPARE)
-    return df
+    full = StructType([*schema.fields, StructField(_RAW, StringType())]) if tolerant else schema
+    reader = spark.read.schema(full).options(**_READ_OPTIONS).option("encoding", encoding)
+    if not tolerant:
+        return reader.csv(path)
+    separators = F.regexp_count(F.regexp_replace(_RAW, '"[^"]*"', ""), F.lit(","))
+    df = reader.option("columnNameOfCorruptRecord", _RAW).csv(path)
+    return df.where(F.coalesce(separators < len(schema), F.lit(True))).drop(_RAW)
 
 
 def write_posts_csv(tweets: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -30,49 +30,11 @@ def global_position(scanned: DataFrame) -> Column:
         F.lit((1 << _LOCAL_BITS) - 1))
 
 
-# Above this many file splits the split table is joined, not broadcast.
-MAX_BROADCAST_SPLITS = 200_000
-
-
-def split_bound(spark: SparkSession, raw: DataFrame) -> int:
-    """An upper bound on the number of file splits of a scan, from the driver's file listing."""
-    files = raw.inputFiles()
-    if not files:
-        return 0
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files[:1000]:
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    if len(files) > 1000:
-        return MAX_BROADCAST_SPLITS + 1
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    return len(files) + total // max(split, 1)
-
-
-def _bytes(value: str) -> int:
-    """A Spark size setting ('134217728b', '128m', '1g') in bytes."""
-    v = value.strip().lower()
-    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if v.endswith("b"):
-        v = v[:-1]
-    if v and v[-1] in scale:
-        return int(float(v[:-1]) * scale[v[-1]])
-    return int(v)
-
-
-def rank_splits(scanned: DataFrame, n_splits: int) -> DataFrame:
-    """Attach ``_r``, the rank of each row's split by (path, start).
-
-    The split table has one row per file split; it is broadcast when
-    ``n_splits`` (an upper bound) is small, joined otherwise.
-    """
+def rank_splits(scanned: DataFrame) -> DataFrame:
+    """Attach ``_r``, the rank of each row's file split by (path, start)."""
     splits = scanned.select("_f", "_s").distinct()
-    # the window runs over the split table only
+    # the window runs over the split table only: one row per file split
     ranked = splits.withColumn("_r", F.row_number().over(Window.orderBy("_f", "_s")) - 1)
-    if n_splits <= MAX_BROADCAST_SPLITS:
-        ranked = F.broadcast(ranked)
     return scanned.join(ranked, ["_f", "_s"])
 
 
@@ -118,14 +80,14 @@ def read_word_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     raw = (spark.read.schema(PAIRS_CSV_SCHEMA).option("header", True).option("mode", "PERMISSIVE")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    ranked = rank_splits(with_scan_position(raw), split_bound(spark, raw))
+    ranked = rank_splits(with_scan_position(raw))
     return ranked.select(global_position(ranked).alias("row_no"), "word1", "word2", "score")
 
 
 def read_vector_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, word, vector`` from ``word v1 ... vd`` text lines; blank lines are skipped."""
     raw = spark.read.text(path)
-    ranked = rank_splits(with_scan_position(raw), split_bound(spark, raw))
+    ranked = rank_splits(with_scan_position(raw))
     tokens = T.tokenize(F.col("value"))
     parsed = ranked.select(global_position(ranked).alias("line_no"), tokens.alias("_t")).where(F.size("_t") > 0)
     return parsed.select("line_no", F.col("_t")[0].alias("word"),

@@ -4,10 +4,9 @@ The source is a folder of Parquet files with the ``tweets`` schema, read in
 arrival order.  Every job keeps its progress in a checkpoint folder, so a
 stopped run restarts where it left off without loss or repeats.
 
-Re-delivered posts are exact copies (same ``tweet_id`` and ``ingested_at``),
-so de-duplication keys on both with a watermark on ``ingested_at``: the
-state for a post is dropped once arrivals have moved ``dedupe_delay`` past
-it, which keeps the state bounded by the posts of that window.
+Posts may arrive in any order and be delivered again at any time, so a post
+counts once by its ``tweet_id`` and no post is ever too late.  The ids seen are
+kept in RocksDB on the executors' disks, not in their memory.
 """
 
 from __future__ import annotations
@@ -21,17 +20,22 @@ from lexiflow.sources import committed
 from lexiflow.sources.tables import TWEETS_SCHEMA
 
 
-def post_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+FILES_PER_BATCH = 100
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def post_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     return (spark.readStream.schema(TWEETS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(source_dir))
 
 
-def deduplicate(stream: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
-    return (stream.withWatermark("ingested_at", dedupe_delay)
-            .dropDuplicates(["tweet_id", "ingested_at"]))
+def deduplicate(stream: DataFrame) -> DataFrame:
+    """The first delivery of each post."""
+    return stream.dropDuplicates(["tweet_id"])
 
 
-def _run(writer, available_now: bool = True) -> StreamingQuery:
+def _run(spark: SparkSession, writer, available_now: bool = True) -> StreamingQuery:
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
     if available_now:
         writer = writer.trigger(availableNow=True)
     q = writer.start()
@@ -41,25 +45,23 @@ def _run(writer, available_now: bool = True) -> StreamingQuery:
 
 
 def clean_incremental(spark: SparkSession, source_dir: str, stop_words: DataFrame, out_dir: str,
-                      checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                      checkpoint_dir: str, available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Append ``tweet_id, sentiment, clean_text`` of each new distinct post to ``out_dir``.
 
     The Parquet sink commits files per micro-batch through its own log, so
     a replayed batch never adds rows twice.
     """
     words = T.load_stopword_list(stop_words)
-    if words is None:
-        raise ValueError("stop list too large to inline in a streaming job")
-    posts = deduplicate(post_stream(spark, source_dir))
+    posts = deduplicate(post_stream(spark, source_dir, files_per_batch))
     cleaned = posts.select("tweet_id", "sentiment",
                            T.clean_text_column(F.col("sentiment_text"), words).alias("clean_text"))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)
 
 
 def score_incremental(spark: SparkSession, source_dir: str, stop_words: DataFrame, model_dir: str,
-                      out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+                      out_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Score each new distinct post with a saved model; one output folder per micro-batch.
 
     Each micro-batch is written once as its own committed unit, so a batch
@@ -68,9 +70,7 @@ def score_incremental(spark: SparkSession, source_dir: str, stop_words: DataFram
     """
     from lexiflow.plans.sentiment import score_with_saved_model
     words = T.load_stopword_list(stop_words)
-    if words is None:
-        raise ValueError("stop list too large to inline in a streaming job")
-    posts = deduplicate(post_stream(spark, source_dir))
+    posts = deduplicate(post_stream(spark, source_dir, files_per_batch))
     cleaned = posts.select("tweet_id", T.clean_text_column(F.col("sentiment_text"), words).alias("clean_text"))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
@@ -78,7 +78,7 @@ def score_incremental(spark: SparkSession, source_dir: str, stop_words: DataFram
         committed.write_unit(scored, out_dir, f"batch={epoch}")
 
     writer = cleaned.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)
 
 
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Running distinct-post counts per posting hour and sentiment, late posts included.
 
     In update mode each micro-batch emits the new totals of the windows it
@@ -95,7 +95,7 @@ def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
     latest row per window is the current count (see ``latest_hourly_counts``).  The window
     state holds one row per hour and sentiment.
     """
-    posts = deduplicate(post_stream(spark, source_dir)).where(F.col("posted_at").isNotNull())
+    posts = deduplicate(post_stream(spark, source_dir, files_per_batch)).where(F.col("posted_at").isNotNull())
     counts = (posts.groupBy(F.window("posted_at", "1 hour"), "sentiment")
               .agg(F.count(F.lit(1)).alias("n_tweets")))
 
@@ -106,7 +106,7 @@ def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)
 
 
 def latest_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -118,14 +118,14 @@ def latest_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def watermarked_hourly_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                              lateness: str = "1 day", available_now: bool = True) -> StreamingQuery:
+                              lateness: str = "1 day", available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Hourly distinct-post counts per sentiment, final once the watermark passes.
 
     The watermark trails the latest posting time seen by ``lateness``; a
     window is written once (append mode) when the watermark passes its end,
     and posts arriving behind the watermark are dropped.
     """
-    posts = (post_stream(spark, source_dir).where(F.col("posted_at").isNotNull())
+    posts = (post_stream(spark, source_dir, files_per_batch).where(F.col("posted_at").isNotNull())
              .withWatermark("posted_at", lateness)
              .dropDuplicates(["tweet_id", "posted_at"]))
     counts = (posts.groupBy(F.window("posted_at", "1 hour"), "sentiment")
@@ -134,4 +134,4 @@ def watermarked_hourly_counts(spark: SparkSession, source_dir: str, out_dir: str
                       "sentiment", "n_tweets"))
     writer = (counts.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)

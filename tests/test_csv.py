@@ -8,10 +8,11 @@ from lexiflow.plans import sentiment
 from lexiflow.sources import csv_files
 
 # A raw export made up for the test: quoted commas and quotes, a record with
-# an extra field, a short record, a quoted line break, a Latin-1 letter, the
+# extra fields (also empty ones), a short record, a quoted line break, a Latin-1 letter, the
 # word null and an empty quoted text.
 RAW = ('id,Sentiment,SentimentText\n1,0,"a, b"\n2,1,"say ""hi"""\n3,0,x,extra\n4,1\n'
-       '5,0,"l1\nl2"\n6,1,café\n7,0,null\n8,1,""\n')
+       '5,0,"l1\nl2"\n6,1,café\n7,0,null\n8,1,""\n'
+       '9,1,b,\n10,1,d,,y\n11,1,"e, ""f""",\n')
 
 
 def test_tolerant_latin1_read(spark, scratch):

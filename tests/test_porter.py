@@ -1,5 +1,9 @@
 """Porter stemmer goldens: published examples and the extended rules."""
 
+import os
+import subprocess
+import sys
+
 import pytest
 
 from lexiflow.functions.porter import stem
@@ -32,3 +36,20 @@ def test_step1c_needs_consonant_not_first_letter():
 
 def test_non_ascii_letters_are_consonants():
     assert stem("cafés") == "café"
+
+
+def test_long_runs_of_y():
+    assert stem("he" + "y" * 20_000).startswith("hey")
+    assert stem("y" * 3 + "s") == "yyy"
+
+
+def test_functions_load_without_the_package(tmp_path):
+    """Executors get the functions by value, so they need not have the package."""
+    from pyspark import cloudpickle
+    from lexiflow.functions import text
+    (tmp_path / "f").write_bytes(cloudpickle.dumps((stem, text.stem_tokens.func)))
+    code = ("import pickle; stem, tokens = pickle.load(open('f', 'rb')); import pandas as pd;"
+            "print(stem('ponies'), *next(tokens(iter([pd.Series([['cats', 'running']])])))[0])")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    got = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert got.stdout.split() == ["poni", "cat", "run"], got.stderr

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexiflow.plans import embedding_eval
 from lexiflow.sources import committed
@@ -35,3 +36,15 @@ def test_resumable_evaluation_stops_resumes_and_matches(spark, sf001, scratch):
     want = {r["k"]: (r["correct"], r["total"])
             for r in embedding_eval.analogy_accuracy_at_k_with_inputs(spark, sf001).collect()}
     assert got == want
+
+
+def test_changed_vectors_start_afresh(spark, sf0001, scratch):
+    """Progress belongs to its inputs: other vectors under the same words do not resume it."""
+    before = embedding_eval._input_fingerprint(spark, sf0001)
+    for table in ("word_vectors", "analogy_lines"):
+        rows = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet"))
+        if table == "word_vectors":
+            rows = rows.withColumn("vector", F.when(F.col("line_no") == rows.agg(F.min("line_no")).first()[0],
+                                                    F.reverse("vector")).otherwise(F.col("vector")))
+        rows.write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    assert embedding_eval._input_fingerprint(spark, scratch) != before

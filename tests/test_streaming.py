@@ -93,3 +93,20 @@ def test_score_incremental_matches_batch_scoring(spark, sf0001, scratch, arrival
              for r in sentiment.score_with_saved_model(spark, docs, model).collect()}
     assert feed.read_batches(spark, out).count() == len(batch)
     assert got == batch
+
+
+def test_posts_delivered_newest_first_are_not_lost(spark, sf0001, scratch):
+    """Arrival order does not matter: one file per batch, the newest posts first."""
+    src, out, ck = (os.path.join(scratch, x) for x in ("newest-first", "cleaned", "ck"))
+    tweets = read_table(spark, sf0001, "tweets").withColumn("_t", F.unix_micros("ingested_at"))
+    cuts = [None, *tweets.approxQuantile("_t", [0.25, 0.5, 0.75], 0.0), None]
+    for lo, hi in reversed(list(zip(cuts, cuts[1:]))):
+        part = tweets.where((F.col("_t") > lo) if lo else F.lit(True)).where((F.col("_t") <= hi) if hi else F.lit(True))
+        part.drop("_t").coalesce(1).write.mode("append").parquet(src)
+    feed.clean_incremental(spark, src, read_table(spark, sf0001, "stop_words"), out, ck, files_per_batch=1)
+    got = [r["tweet_id"] for r in spark.read.parquet(out).collect()]
+    assert sorted(got) == sorted({r["tweet_id"] for r in tweets.collect()})
+    counts, ck = os.path.join(scratch, "hourly"), os.path.join(scratch, "ck2")
+    feed.hourly_counts(spark, src, counts, ck, files_per_batch=1)
+    total = feed.latest_hourly_counts(spark, counts).agg(F.sum("n_tweets")).first()[0]
+    assert total == tweets.where("posted_at is not null").select("tweet_id").distinct().count()
