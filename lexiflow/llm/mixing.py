@@ -99,8 +99,8 @@ def repeat_documents(documents: DataFrame) -> DataFrame:
     """
     drawn = mix_sources(documents.where("doc_id is not null").select(
         "doc_id", "source", word_count().alias("words")), F.col("words")).select(
-        F.col("doc_id").alias("_drawn"), "copies").dropDuplicates(["_drawn"])
-    times = F.coalesce(F.col("copies"), F.lit(1)).cast("int")
+        F.col("doc_id").alias("_drawn"), F.col("copies").alias("_times")).dropDuplicates(["_drawn"])
+    times = F.coalesce(F.col("_times"), F.lit(1)).cast("int")
     return (documents.join(drawn, F.col("doc_id") == F.col("_drawn"), "left")
             .select(*[documents[c] for c in documents.columns], F.explode(F.array_repeat(F.lit(0), times)).alias("_copy"))
             .drop("_copy"))
