@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.llm.samples import about, fold
 from lexiflow.llm.words import hash_spans, slices, utf8_bytes, word_spans
+from lexiflow.session import materialize
 from lexiflow.sources.tables import read_table
 
 EXAMPLES = 20_000  # good documents, and as many unlabelled ones
@@ -172,6 +173,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where((fold("doc_id", 5) != 0) & (F.col("quality") == 1))
     texts = documents.select("doc_id", "text")
-    model = learn_quality(texts.join(good.select("doc_id"), "doc_id"), texts)
+    examples = materialize(about(good.select("doc_id"), EXAMPLES), "examples")
+    model = learn_quality(texts.join(examples, "doc_id"), texts)
     return score_quality(documents, model).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")

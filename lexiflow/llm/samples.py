@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiflow.session import materialize
+
 
 def fold(doc_id: str, folds: int) -> Column:
     """The fold of a document, 0 to folds - 1, from its id alone."""
@@ -20,5 +22,7 @@ def about(rows: DataFrame, most: int, key: str = "doc_id", by: str | None = None
     place = F.pmod(F.xxhash64(key, F.lit(5)), F.lit(1 << 30)) / float(1 << 30)
     if by is None:
         return rows.where(place < most / max(1, rows.count()))
-    counts = rows.groupBy(by).count().select(F.col(by).alias("_by"), (F.lit(most) / F.col("count")).alias("_share"))
+    # Written first, so that Spark knows how small it is and leaves the rows where they are.
+    counts = materialize(rows.groupBy(by).count().select(
+        F.col(by).alias("_by"), (F.lit(most) / F.col("count")).alias("_share")), "sample-shares")
     return rows.join(counts, F.col(by) == F.col("_by")).where(place < F.col("_share")).drop("_by", "_share")

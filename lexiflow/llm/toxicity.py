@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.llm.samples import about, fold
 from lexiflow.llm.words import slices, word_hashes
+from lexiflow.session import materialize
 from lexiflow.sources.tables import read_table
 
 EXAMPLES = 20_000  # labelled documents to learn from
@@ -157,6 +158,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by examples that leave out the held-out third."""
     documents = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(fold("doc_id", 3) != 1)
-    index = build_index(documents.select("doc_id", "text").join(labels, "doc_id"))
+    examples = materialize(about(labels.where("toxic is not null").select("doc_id", "toxic"), EXAMPLES), "examples")
+    index = build_index(documents.select("doc_id", "text").join(examples, "doc_id"))
     scored = score_toxicity(documents, index)
     return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted", "evidence")
