@@ -19,7 +19,7 @@ from lexiflow.operators import features, metrics
 from lexiflow.operators import split as S
 from lexiflow.operators import text_classifier as TC
 from lexiflow.session import materialize, new_run_dir
-from lexiflow.sources.tables import read_distinct_tweets, read_table
+from lexiflow.sources.tables import distinct_tweets, read_distinct_tweets, read_table
 
 ID, LABEL = "tweet_id", "sentiment"
 
@@ -123,6 +123,23 @@ def clean_text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("n_tweets") >= 2))
 
 
+def author_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that post the same cleaned text again and again, in the feed or on their timeline."""
+    columns = [ID, "author", "sentiment_text"]
+    posts = _tweets(spark, data_dir).select(*columns).union(
+        distinct_tweets(read_table(spark, data_dir, "timeline_posts")).select(ID, "author", F.col("text")))
+    cleaned = T.clean_texts(posts, "sentiment_text", read_table(spark, data_dir, "stop_words"), ID)
+    texts = cleaned.where(F.col("clean_text") != "").groupBy("author", "clean_text").agg(
+        F.count(F.lit(1)).alias("copies"))
+    repeated = F.col("copies") >= 2
+    most = F.min(F.when(repeated, F.struct((-F.col("copies")).alias("order"), F.col("clean_text"))))
+    return (texts.groupBy("author")
+            .agg(F.sum("copies").alias("n_tweets"), F.count(F.when(repeated, 1)).alias("n_texts"),
+                 F.sum(F.when(repeated, F.col("copies"))).alias("n_repeated"), F.max("copies").alias("max_copies"),
+                 most["clean_text"].alias("top_text"))
+            .where(F.col("n_texts") > 0))
+
+
 def stop_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each stop word occurs among the tokens, and in how many posts."""
     stop = read_table(spark, data_dir, "stop_words").select("word").distinct()

@@ -21,6 +21,13 @@ TWEETS_SCHEMA = StructType([
     StructField("ingested_at", TimestampType()),
 ])
 
+TIMELINE_POSTS_SCHEMA = StructType([
+    StructField("tweet_id", LongType()),
+    StructField("author", StringType()),
+    StructField("text", StringType()),
+    StructField("posted_at", TimestampType()),
+])
+
 WORD_VECTORS_SCHEMA = StructType([
     StructField("line_no", LongType()),
     StructField("word", StringType()),
@@ -65,6 +72,7 @@ EMBEDDINGS_SCHEMA = StructType([
 
 SCHEMAS = {
     "tweets": TWEETS_SCHEMA,
+    "timeline_posts": TIMELINE_POSTS_SCHEMA,
     "word_vectors": WORD_VECTORS_SCHEMA,
     "analogy_lines": ANALOGY_LINES_SCHEMA,
     "word_pairs": WORD_PAIRS_SCHEMA,

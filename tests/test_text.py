@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import re
 import string
 
@@ -121,3 +123,25 @@ def test_lowercase_and_hashtags_match_python(spark, sf001):
             expect[tag] = expect.get(tag, 0) + 1
     got = {r["hashtag"]: r["n_tweets"] for r in sentiment.hashtag_sentiment(spark, sf001).collect()}
     assert got == expect
+
+
+def test_author_duplicate_texts(spark, sf0001):
+    from lexiflow.functions import text
+    from lexiflow.plans import sentiment
+    from lexiflow.sources.tables import read_table
+    cleaned = {r["tweet_id"]: (r["author"], r["clean_text"]) for r in sentiment.cleaned_tweets(spark, sf0001).collect()}
+    stop, timeline = read_table(spark, sf0001, "stop_words"), read_table(spark, sf0001, "timeline_posts")
+    cleaned |= {r["tweet_id"]: (r["author"], r["clean_text"])
+                for r in text.clean_texts(timeline, "text", stop, "tweet_id").collect()}
+    copies = defaultdict(Counter)
+    for author, clean in cleaned.values():
+        if clean:
+            copies[author][clean] += 1
+    want = {}
+    for author, texts in copies.items():
+        again = {t: n for t, n in texts.items() if n >= 2}
+        if again:
+            most = max(again.values())
+            want[author] = (sum(texts.values()), len(again), sum(again.values()), most,
+                            min(t for t, n in again.items() if n == most))
+    assert want and {r[0]: tuple(r)[1:] for r in sentiment.author_duplicate_texts(spark, sf0001).collect()} == want
