@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.functions import text as T
 from lexiflow.functions import vectors as V
+from lexiflow.operators.answer_rank import mean_answer_ranks
 from lexiflow.operators.embeddings import lookup_vectors
 from lexiflow.operators.features import lookup_join
 from lexiflow.operators.neighbors import cosine_top_k
@@ -156,6 +157,36 @@ def predictions(all_questions: DataFrame, top1_excluded: DataFrame) -> DataFrame
             .withColumn("correct", F.coalesce(F.col("prediction") == F.col("d"), F.lit(False))))
 
 
+def answer(asked: DataFrame, vocab: DataFrame, vocab_size: int, k: int = 5) -> DataFrame:
+    """The ``k`` best words for each question 'a is to b as c is to what?'.
+
+    ``asked`` holds question_no (unique), a, b and c; their case does not matter.
+    Returns question_no, a, b, c, rank, word, similarity.  A question with a
+    missing or unknown word has one row with rank 1 and no word.
+    """
+    asked = asked.select("question_no", *[F.lower(w).alias(w) for w in ("a", "b", "c")])
+    found = asked
+    for w in ("a", "b", "c"):
+        found = lookup_vectors(found, w, vocab, vocab_size, f"_{w}")
+    step = F.zip_with("_b_vec", "_a_vec", lambda x, y: x.cast("double") - y.cast("double"))
+    t = found.select("question_no", F.zip_with(step, "_c_vec", lambda x, y: x + y.cast("double")).alias("target"),
+                     F.array("_a_idx", "_b_idx", "_c_idx").cast("array<long>").alias("_excl"))
+    top = cosine_top_k(t, vocab, k, key_cols=["question_no"], query_vec="target", cand_id="word_idx",
+                       cand_vec="vector", cand_name="word", exclude_col="_excl", n_candidates=vocab_size)
+    return asked.join(top, "question_no", "left").select(
+        "question_no", "a", "b", "c", F.coalesce("rank", F.lit(1)).cast("int").alias("rank"),
+        F.col("neighbor").alias("word"), "similarity")
+
+
+def relation_difficulty(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
+    """``relation, n_questions, n_ranked, mean_rank`` of the right answer among all words."""
+    known = _line_vectors(pairs, vocab, vocab_size).where(F.col("s_idx").isNotNull() & F.col("t_idx").isNotNull())
+    sizes = pairs.groupBy("relation").agg(F.count(F.lit(1)).alias("n"))
+    return sizes.join(mean_answer_ranks(known, vocab, vocab_size), "relation", "left").select(
+        "relation", (F.col("n") * (F.col("n") - 1)).cast("long").alias("n_questions"),
+        F.coalesce("n_ranked", F.lit(0)).cast("long").alias("n_ranked"), "mean_rank")
+
+
 def oov_words(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
     """``word, n_lines, n_questions_skipped`` for relation words without a vector.
 

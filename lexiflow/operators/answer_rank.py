@@ -1,0 +1,91 @@
+"""How far down the vocabulary the right answer of an analogy question lies.
+
+A question's target is ``(b - a) + c``, the first part from one relation line and
+the second from another.  Its product with a word is therefore the sum of two
+numbers that depend on one line each: every line is multiplied with the vocabulary
+once, and the questions themselves, a relation's lines squared, only add and
+compare.  Blocks of lines meet blocks of words in a cogroup, and only counts per
+relation leave the tasks.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LINE_BLOCK = 512
+WORD_BLOCK = 8192
+LINES_PER_TASK = 8192
+SAME = 1e-9  # cosines this close are equal; the smaller word_idx comes first then
+
+
+def _vectors(column: pd.Series) -> np.ndarray:
+    return np.stack(column.to_numpy()).astype(np.float64)
+
+
+def _words_before_answer(left: pd.DataFrame, right: pd.DataFrame, units: np.ndarray, ids: np.ndarray) -> tuple[int, int]:
+    """(questions whose answer has a rank, words of this block that come before an answer, over all of them)."""
+    step, start, answer = _vectors(left["t_vec"]) - _vectors(left["s_vec"]), _vectors(right["s_vec"]), _vectors(right["t_vec"])
+    answer_length = np.linalg.norm(answer, axis=1)
+    answer = answer / np.where(answer_length > 0, answer_length, 1.0)[:, None]
+    answer_id = right["t_idx"].to_numpy()
+    step_products, start_products = step @ units.T, start @ units.T
+    ranked = before = 0
+    for i, line in enumerate(left["pair_idx"]):
+        target = step[i] + start
+        length = np.linalg.norm(target, axis=1)
+        asked = (length > 0) & (answer_length > 0) & (right["pair_idx"].to_numpy() != line)
+        target, length = target[asked], length[asked][:, None]
+        gap = (step_products[i] + start_products[asked]) / length - (target * answer[asked]).sum(axis=1)[:, None] / length
+        ranked += len(target)
+        before += int(((gap > SAME) | ((gap >= -SAME) & (ids < answer_id[asked][:, None]))).sum())
+    return ranked, before
+
+
+def _count(key: tuple, lines: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+    units, ids = np.zeros((0, len(lines["s_vec"].iat[0]) if len(lines) else 0)), words["word_idx"].to_numpy()
+    if len(words) and len(lines):
+        units = _vectors(words["vector"])
+        length = np.linalg.norm(units, axis=1)
+        units, ids = units[length > 0] / length[length > 0][:, None], ids[length > 0]
+    rows = []
+    for (relation, _, _), block in lines.groupby(["relation", "left_block", "right_block"]):
+        left, right = block[~block["is_right"]], block[block["is_right"]]
+        if len(left) and len(right):
+            ranked, before = _words_before_answer(left, right, units, ids)
+            # Every word block sees the same questions; the first one counts them.
+            rows.append((relation, ranked if key[1] == 0 else 0, before))
+    return pd.DataFrame(rows, columns=["relation", "n_ranked", "n_before"])
+
+
+def mean_answer_ranks(lines: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
+    """``relation, n_ranked, mean_rank``: the mean place of d among all words by cosine to the target.
+
+    ``lines`` holds relation, pair_idx and, for both words of the line, index and
+    vector in the vocabulary (s_idx, s_vec, t_idx, t_vec; none of them null).
+    Words and answers with an all-zero vector have no place, nor has the answer to
+    an all-zero target.
+    """
+    block = F.floor(F.col("pair_idx") / LINE_BLOCK).cast("int")
+    last = lines.groupBy("relation").agg(F.max(block).alias("last_block"))
+    blocked = lines.withColumn("own", block).join(last, "relation")
+    others = F.explode(F.sequence(F.lit(0), "last_block"))
+    columns = ["relation", "pair_idx", "s_vec", "t_vec", "t_idx"]
+    sides = (blocked.select(*columns, F.col("own").alias("left_block"), others.alias("right_block"), F.lit(False).alias("is_right"))
+             .unionByName(blocked.select(*columns, F.col("own").alias("right_block"), others.alias("left_block"),
+                                         F.lit(True).alias("is_right"))))
+    line_groups = max(1, math.ceil(sides.count() / LINES_PER_TASK))
+    word_groups = max(1, math.ceil(vocab_size / WORD_BLOCK))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    sides = sides.withColumn("line_group", F.pmod(F.xxhash64("relation", "left_block", "right_block"), F.lit(line_groups)).cast("int"))
+    words = vocab.select("word_idx", "vector", F.pmod("word_idx", F.lit(word_groups)).cast("int").alias("word_group"))
+    counts = (sides.withColumn("word_group", every(word_groups)).groupBy("line_group", "word_group")
+              .cogroup(words.withColumn("line_group", every(line_groups)).groupBy("line_group", "word_group"))
+              .applyInPandas(_count, "relation string, n_ranked long, n_before long"))
+    sums = counts.groupBy("relation").agg(F.sum("n_ranked").alias("n_ranked"), F.sum("n_before").alias("n_before"))
+    return sums.select("relation", "n_ranked", F.when(
+        F.col("n_ranked") > 0, 1 + F.col("n_before") / F.col("n_ranked")).alias("mean_rank"))

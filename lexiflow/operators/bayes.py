@@ -41,6 +41,7 @@ class NaiveBayesModel:
     label_col: str = "label"
     extras: dict = field(default_factory=dict)
     priors: list[float] | None = None  # saved log-priors, when loaded from tables
+    cached: DataFrame | None = None  # the persisted sums that ``table`` reads
 
     @property
     def n_docs(self) -> int:
@@ -82,7 +83,8 @@ class NaiveBayesModel:
 
 
 def _log_likelihoods(sums: Column, totals: list[float], alpha: float, vocab_size: int) -> Column:
-    denoms = [math.log(t + alpha * vocab_size) for t in totals]
+    # Without any term there is nothing to divide, nor a row to compute.
+    denoms = [math.log(t + alpha * vocab_size) if vocab_size else 0.0 for t in totals]
     return F.array(*[F.log(sums[i] + F.lit(alpha)) - F.lit(d) for i, d in enumerate(denoms)])
 
 
@@ -110,7 +112,7 @@ def fit(weights: DataFrame, train_docs: DataFrame, label: str, vocab_size: int,
     sums = F.array(*[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).cast("double") for c in classes])
     # one row per vocabulary term; persisted because totals, scoring and
     # saving all read it
-    table = pivoted.select("term", sums.alias("feature_sums")).persist(StorageLevel.MEMORY_AND_DISK)
+    table = cached = pivoted.select("term", sums.alias("feature_sums")).persist(StorageLevel.MEMORY_AND_DISK)
     total_row = table.agg(*[F.sum(F.col("feature_sums")[i]).alias(f"t{i}")
                             for i in range(len(classes))]).collect()[0]
     totals = [float(total_row[i] or 0.0) for i in range(len(classes))]
@@ -120,7 +122,7 @@ def fit(weights: DataFrame, train_docs: DataFrame, label: str, vocab_size: int,
                              _log_likelihoods(F.col("feature_sums"), totals, alpha, vocab_size))
     label_type = dict(train_docs.dtypes)[label]
     return NaiveBayesModel(classes, [n for _, n in counts], totals, vocab_size, alpha, table,
-                           label, {"label_type": label_type})
+                           label, {"label_type": label_type}, cached=cached)
 
 
 def score(model: NaiveBayesModel, counts: DataFrame, docs: DataFrame, id_col: str,

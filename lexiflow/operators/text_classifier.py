@@ -53,9 +53,20 @@ class FittedClassifier:
         return bayes.score(model, counts, docs, self.id_col, weighting=mode)
 
 
+    def release(self) -> None:
+        """Give back the executor storage that fitting took; the model is not usable afterwards."""
+        for table in (self.corpus, self.counts, self.idf, self.model.cached):
+            if table is not None:
+                table.unpersist()
+
+
 def fit_text_classifier(corpus: DataFrame, id_col: str, label_col: str, text_col: str,
-                        weighting: str = "tfidf", alpha: float = 1.0) -> FittedClassifier:
-    """Fit vocabulary, IDF and Naive Bayes on the training rows of ``corpus``."""
+                        weighting: str = "tfidf", alpha: float = 1.0, allow_no_terms: bool = False) -> FittedClassifier:
+    """Fit vocabulary, IDF and Naive Bayes on the training rows of ``corpus``.
+
+    Training rows without any term are an error, unless ``allow_no_terms``: the
+    class priors alone decide then.
+    """
     # Hash-partition the documents by id once: counting terms per document,
     # the per-document L2 norm and the per-document score sums then need no
     # further shuffle of term rows (lookups of the fitted tables are
@@ -71,7 +82,8 @@ def fit_text_classifier(corpus: DataFrame, id_col: str, label_col: str, text_col
     # the IDF table has one row per vocabulary term; its size is the vocabulary size
     idf = features.idf_fit(train_counts, n_train).persist(StorageLevel.MEMORY_AND_DISK)
     vocab_size = idf.count()
-    features.require_terms(vocab_size)
+    if not allow_no_terms:
+        features.require_terms(vocab_size)
     vocab = features.vocabulary(idf)
     if weighting == "tfidf":
         weights = features.tfidf(train_counts, idf, id_col, vocab_size)

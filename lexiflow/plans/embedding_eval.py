@@ -7,6 +7,7 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,10 @@ from lexiflow.functions import vectors as V
 from lexiflow.operators import analogy as A
 from lexiflow.operators import embeddings as E
 from lexiflow.operators import neighbors as N
-from lexiflow.session import new_run_dir, stable_run_dir
-from lexiflow.sources import committed
+from lexiflow.session import materialize, new_run_dir, stable_run_dir
+from lexiflow.sources import committed, vector_text
 from lexiflow.sources.tables import read_table
+from lexiflow.sources.text_files import read_relation_files, read_word_pairs_csv
 
 
 # ------------------------------------------------------------------ loading
@@ -75,7 +77,11 @@ def normalize_vectors(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def word_pairs(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Rated pairs, lower-cased, records with a NULL field written to a quarantine."""
-    raw = read_table(spark, data_dir, "word_pairs")
+    return complete_pairs(read_table(spark, data_dir, "word_pairs"), quarantine_dir)
+
+
+def complete_pairs(raw: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
+    """The usable records of a table of rated pairs (row_no, word1, word2, score)."""
     bad = F.col("word1").isNull() | F.col("word2").isNull() | F.col("score").isNull()
     if quarantine_dir:
         raw.where(bad).write.parquet(quarantine_dir)
@@ -276,16 +282,49 @@ def analogy_evaluation_resumable(spark: SparkSession, data_dir: str, chunk_quest
 
 def evaluate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary size, dimension, Spearman and accuracy at 1, 3, 5 as metric rows."""
-    lines = _lines(spark, data_dir)
+    return embedding_metrics(_lines(spark, data_dir), word_pairs(spark, data_dir),
+                             read_table(spark, data_dir, "analogy_lines"))
+
+
+def embedding_metrics(lines: DataFrame, rated: DataFrame, relation_lines: DataFrame,
+                      ks: Sequence[int] = (1, 3, 5)) -> DataFrame:
+    """``metric, value`` of word vectors against rated pairs and analogy relations.
+
+    Accuracy at each k of ``ks`` keeps a, b and c as candidates.  Fails if vectors
+    differ in length.
+    """
     width = E.vector_width(lines)
     vocab = E.index_vocabulary(lines).persist(StorageLevel.MEMORY_AND_DISK)
     n = vocab.count()
-    rho = E.spearman(E.pair_similarity(word_pairs(spark, data_dir), vocab, n)).collect()[0]["spearman"]
-    acc = {r["k"]: r["accuracy"] for r in _accuracy_at_k(spark, data_dir, False, vocab, n).collect()}
-    rows = [("vocabulary_size", float(n)), ("dimension", float(width)), ("spearman", rho),
-            ("top1_accuracy", acc.get(1, 0.0)), ("top3_accuracy", acc.get(3, 0.0)),
-            ("top5_accuracy", acc.get(5, 0.0))]
-    return spark.createDataFrame(rows, "metric string, value double")
+    rho = E.spearman(E.pair_similarity(rated, vocab, n)).collect()[0]["spearman"]
+    questions = A.targets(A.relation_pairs(relation_lines), vocab, n).persist(StorageLevel.MEMORY_AND_DISK)
+    total = questions.count()
+    top = A.search(questions, vocab, max(ks), exclude_inputs=False, n_questions=total, vocab_size=n)
+    accuracy = [(f"top{r['k']}_accuracy", r["accuracy"]) for r in A.accuracy_at_k(top, total, ks).collect()]
+    questions.unpersist()
+    vocab.unpersist()
+    rows = [("vocabulary_size", float(n)), ("dimension", float(width)), ("spearman", rho), *accuracy]
+    return lines.sparkSession.createDataFrame(rows, "metric string, value double")
+
+
+def evaluate_embedding_files(spark: SparkSession, vectors: str, rated_pairs: str, relations: str,
+                             ks: Sequence[int] = (1, 3, 5)) -> DataFrame:
+    """``embedding_metrics`` of a vector text file, a CSV of rated pairs and a folder of relation files."""
+    lines = materialize(vector_text.read_vector_text(spark, vectors), "vector-lines")
+    return embedding_metrics(lines, complete_pairs(read_word_pairs_csv(spark, rated_pairs)),
+                             read_relation_files(spark, relations), ks)
+
+
+def relation_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per relation file, the mean rank of the right answer among all words: what the vectors do not encode."""
+    vocab, n = vocabulary_table(spark, data_dir)
+    return A.relation_difficulty(_pairs(spark, data_dir), vocab, n)
+
+
+def answer_analogies(spark: SparkSession, data_dir: str, asked: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` best answers to each question of ``asked`` (question_no, a, b, c)."""
+    vocab, n = vocabulary_table(spark, data_dir)
+    return A.answer(asked, vocab, n, k)
 
 
 # ------------------------------------------------------------ neighbour graphs
@@ -345,8 +384,7 @@ def embedding_label_purity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the vector file as text lines, load it back into the indexed vocabulary."""
-    from lexiflow.sources import vector_text
-    path = new_run_dir(spark, "vector_text") + "/vectors"
+    path =new_run_dir(spark, "vector_text") + "/vectors"
     vector_text.write_vector_text(_lines(spark, data_dir), path)
     lines = vector_text.read_vector_text(spark, path).persist(StorageLevel.MEMORY_AND_DISK)
     E.vector_width(lines)

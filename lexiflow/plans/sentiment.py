@@ -19,6 +19,7 @@ from lexiflow.operators import features, metrics
 from lexiflow.operators import split as S
 from lexiflow.operators import text_classifier as TC
 from lexiflow.session import materialize, new_run_dir
+from lexiflow.sources import csv_files
 from lexiflow.sources.tables import distinct_tweets, read_distinct_tweets, read_table
 
 ID, LABEL = "tweet_id", "sentiment"
@@ -525,6 +526,71 @@ def train_and_evaluate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_evaluate(spark, data_dir, weighting="counts")
 
 
+def compare_vectorizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether TF-IDF beats plain word counts on the same test posts, or the difference may be chance.
+
+    Counts the posts that one, both or neither model gets right; ``chi_square`` is
+    McNemar's statistic (above 3.84, chance explains less than 5% of such results).
+    """
+    corpus = split_corpus(spark, data_dir)
+    tfidf, counts = (
+        TC.fit_text_classifier(corpus, ID, LABEL, "clean_text", weighting).predict()
+        .select(ID, (F.col("prediction") == F.col(LABEL)).alias(weighting)) for weighting in ("tfidf", "counts"))
+    t, c = F.col("tfidf"), F.col("counts")
+    cells = tfidf.join(counts, ID).agg(
+        F.count(F.lit(1)).alias("n_test"), F.count_if(t & c).alias("both_right"),
+        F.count_if(t & ~c).alias("only_tfidf_right"), F.count_if(~t & c).alias("only_counts_right"),
+        F.count_if(~t & ~c).alias("none_right"))
+    one, other = F.col("only_tfidf_right").cast("double"), F.col("only_counts_right").cast("double")
+    return cells.withColumn("chi_square", F.when(one + other > 0, (one - other) * (one - other) / (one + other)))
+
+
+def _week(timestamp: str):
+    """The Monday (UTC) of a timestamp's week."""
+    return F.date_sub(F.next_day(_utc_date(timestamp), "MON"), 7)
+
+
+def model_aging_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy on each week of models trained on everything posted before an earlier one.
+
+    Shows how fast a model goes stale, hence how often to retrain.  There is one
+    model a week, so the number of fits grows with the calendar, not with the feed.
+    """
+    posted = _tweets(spark, data_dir).where(F.col("posted_at").isNotNull()).select(ID, _week("posted_at").alias("week"))
+    cleaned = cleaned_tweets(spark, data_dir).where(F.col(LABEL).isNotNull()).select(ID, LABEL, "clean_text")
+    rows = materialize(cleaned.join(posted, ID), "weekly-posts")
+    sizes = sorted((r["week"], r["count"]) for r in rows.groupBy("week").count().collect())
+    weeks, results = rows.select(ID, "week"), []
+    for i, (week, _) in enumerate(sizes[1:], 1):
+        side = F.when(F.col("week") < F.lit(week), "train").otherwise("test")
+        fitted = TC.fit_text_classifier(rows.withColumn("split", side), ID, LABEL, "clean_text", allow_no_terms=True)
+        # Scores this close differ by rounding only; the smallest label wins such a tie.
+        best = F.transform("scores", lambda s: s >= F.array_max("scores") - 1e-9)
+        labels = F.array(*[F.lit(c) for c in fitted.model.classes])
+        prediction = F.element_at(labels, F.array_position(best, True).cast("int"))
+        hits = fitted.predict().where(prediction == F.col(LABEL)).join(weeks, ID).groupBy("week").count()
+        right = {r["week"]: r["count"] for r in hits.collect()}
+        fitted.release()
+        before = sum(n for _, n in sizes[:i])
+        results += [(week, w, before, n, right.get(w, 0), right.get(w, 0) / n) for w, n in sizes[i:]]
+    return spark.createDataFrame(results, "model_week date, test_week date, n_train long, n_test long, correct long, accuracy double")
+
+
+def prepare_corpus_from_csv(spark: SparkSession, posts_csv: str, stop_words: DataFrame, out_dir: str) -> DataFrame:
+    """Clean and split a Latin-1 post export; write the corpus and its two sets as UTF-8 CSV.
+
+    Records with too many fields or no sentiment are left out.  Writes
+    ``cleaned`` and ``sets`` (one folder per side) below ``out_dir`` and returns
+    the sets as read back.
+    """
+    posts = csv_files.read_posts_csv(spark, posts_csv).where(F.col(LABEL).isNotNull())
+    cleaned = T.clean_texts(posts, "sentiment_text", stop_words, ID).select(ID, LABEL, "clean_text")
+    csv_files.write_csv(cleaned, f"{out_dir}/cleaned")
+    cleaned = csv_files.read_csv(spark, f"{out_dir}/cleaned", csv_files.PREPARED_SCHEMA)
+    csv_files.write_prepared_csv(S.stratified_split(cleaned, ID, LABEL, 0.3, 42), f"{out_dir}/sets")
+    return csv_files.read_prepared_csv(spark, f"{out_dir}/sets")
+
+
 # ------------------------------------------------------------ saved model, scoring
 
 def save_model(f: TC.FittedClassifier, out_dir: str) -> str:
