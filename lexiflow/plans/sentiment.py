@@ -10,6 +10,8 @@ Posts delivered twice are exact copies, so every job works on one row per
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -618,10 +620,44 @@ def load_model(spark: SparkSession, model_dir: str):
     priors = sorted((r["label"], r["log_prior"]) for r in spark.read.parquet(f"{model_dir}/priors").collect())
     classes = [c for c, _ in priors]
     terms = spark.read.parquet(f"{model_dir}/terms")
-    table = terms.select("term", "idf", F.array(*[F.col(f"log_likelihood_{c}") for c in classes]).alias("log_likelihoods"))
+    weights = [c for c in terms.columns if c == "idf"]  # a word-count model has none
+    table = terms.select("term", *weights, F.array(*[F.col(f"log_likelihood_{c}") for c in classes]).alias("log_likelihoods"))
     return classes, [p for _, p in priors], table, terms.count()
 
 
+def save_count_model(counts: DataFrame, out_dir: str) -> str:
+    """Write a word-count model from ``label, term, n`` rows (a NULL term counts posts).
+
+    Rows of one label and term add up, so counts of separate batches can be passed
+    as they are.  The model is scored like any saved model.
+    """
+    spark = counts.sparkSession
+    counts = materialize(counts.groupBy("label", "term").agg(F.sum("n").alias("n")), "term-counts")
+    is_post = F.col("term").isNull()
+    classes = sorted(tuple(r) for r in counts.groupBy("label").agg(
+        F.sum(F.when(is_post, F.col("n"))), F.coalesce(F.sum(F.when(~is_post, F.col("n"))), F.lit(0))).collect())
+    terms = counts.where(~is_post).groupBy("term").pivot("label", [c for c, _, _ in classes]).agg(F.sum("n"))
+    n_terms, n_posts = terms.count(), sum(n for _, n, _ in classes)
+    columns = []
+    for c, _, occurrences in classes:
+        n = F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("long")
+        columns += [n.alias(f"n_{c}"), (F.log(n + 1) - F.log(F.lit(float(occurrences + n_terms)))).alias(f"log_likelihood_{c}")]
+    terms.select("term", *columns).write.parquet(f"{out_dir}/terms")
+    spark.createDataFrame([(c, n, math.log(n / n_posts)) for c, n, _ in classes],
+                          "label int, n bigint, log_prior double").write.parquet(f"{out_dir}/priors")
+    return out_dir
+
+
+def count_model_rows(spark: SparkSession, model_dir: str) -> DataFrame:
+    """A saved word-count model as one row per class and term: label, term, n, log_prior, log_likelihood."""
+    priors = spark.read.parquet(f"{model_dir}/priors").collect()
+    cells = F.array(*[F.struct(
+        F.lit(p["label"]).alias("label"), F.col(f"n_{p['label']}").alias("n"), F.lit(p["log_prior"]).alias("log_prior"),
+        F.col(f"log_likelihood_{p['label']}").alias("log_likelihood")) for p in priors])
+    rows = spark.read.parquet(f"{model_dir}/terms").select("term", F.explode(cells).alias("cell"))
+    return rows.select("cell.label", "term", "cell.n", "cell.log_prior", "cell.log_likelihood")
+
+
 def score_with_saved_model(spark: SparkSession, docs: DataFrame, model_dir: str) -> DataFrame:
     """``tweet_id, prediction, p_positive`` for cleaned posts using a saved model."""
     from lexiflow.operators import bayes
@@ -631,7 +667,7 @@ def score_with_saved_model(spark: SparkSession, docs: DataFrame, model_dir: str)
     # partitioned by id once: counting and per-post sums then need no shuffle
     docs = docs.select(ID, "clean_text").repartition(ID)
     counts = features.term_counts(docs, ID, "clean_text")
-    scored = bayes.score(model, counts, docs.select(ID), ID, "tfidf")
+    scored = bayes.score(model, counts, docs.select(ID), ID, "tfidf" if "idf" in table.columns else "raw")
     p = TC.positive_probability(scored, model, 1)
     if sorted(classes) == [0, 1]:
         # two classes: predict 1 exactly when its probability is above one half

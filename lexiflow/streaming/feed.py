@@ -81,6 +81,28 @@ def score_incremental(spark: SparkSession, source_dir: str, stop_words: DataFram
     return _run(spark, writer, available_now)
 
 
+def count_terms(spark: SparkSession, source_dir: str, stop_words: DataFrame, out_dir: str, checkpoint_dir: str,
+                available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    """Count the terms of new labelled posts per sentiment, so that a word-count model stays current.
+
+    Each micro-batch writes ``label, term, n``; a NULL term counts the posts
+    themselves.  Sums over all batches are what one pass over all posts would
+    count; ``plans.sentiment.save_count_model`` turns them into a model.
+    """
+    words = T.load_stopword_list(stop_words)
+    posts = deduplicate(post_stream(spark, source_dir, files_per_batch)).where(F.col("sentiment").isNotNull())
+    terms = T.extract_terms(T.clean_text_column(F.col("sentiment_text"), words))
+    found = posts.select(F.col("sentiment").alias("label"),
+                         F.explode(F.concat(terms, F.array(F.lit(None).cast("string")))).alias("term"))
+
+    def write_batch(batch: DataFrame, epoch: int) -> None:
+        counts = batch.groupBy("label", "term").agg(F.count(F.lit(1)).alias("n"))
+        committed.write_unit(counts, out_dir, f"batch={epoch}")
+
+    writer = found.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    return _run(spark, writer, available_now)
+
+
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     """The committed micro-batch outputs of a stream as one table."""
     return committed.read_units(spark, out_dir)

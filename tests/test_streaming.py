@@ -110,3 +110,26 @@ def test_posts_delivered_newest_first_are_not_lost(spark, sf0001, scratch):
     feed.hourly_counts(spark, src, counts, ck, files_per_batch=1)
     total = feed.latest_hourly_counts(spark, counts).agg(F.sum("n_tweets")).first()[0]
     assert total == tweets.where("posted_at is not null").select("tweet_id").distinct().count()
+
+
+def test_count_model_of_a_stream_equals_one_fit(spark, sf0001, scratch, arrivals):
+    src, stage = arrivals
+    stop = read_table(spark, sf0001, "stop_words")
+    out, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
+    stage(2)
+    feed.count_terms(spark, src, stop, out, ck)
+    _stage_tail(spark, sf0001, src)
+    feed.count_terms(spark, src, stop, out, ck)
+    model = sentiment.save_count_model(feed.read_batches(spark, out), os.path.join(scratch, "model"))
+    got = {(r["label"], r["term"]): (r["n"], r["log_prior"], r["log_likelihood"])
+           for r in sentiment.count_model_rows(spark, model).collect()}
+    posts = sentiment.cleaned_tweets(spark, sf0001).where("sentiment is not null").withColumn("split", F.lit("train"))
+    fitted = TC.fit_text_classifier(posts, "tweet_id", "sentiment", "clean_text", "counts")
+    batch = {(r["label"], r["term"]): (r["feature_sum"], r["log_prior"], r["log_likelihood"])
+             for r in fitted.model.long_table().collect()}
+    assert got.keys() == batch.keys()
+    assert all(got[k] == pytest.approx(batch[k], abs=1e-9) for k in got)
+    docs = posts.select("tweet_id", "clean_text")
+    scored = {r["tweet_id"]: r["prediction"] for r in sentiment.score_with_saved_model(spark, docs, model).collect()}
+    right = posts.select("tweet_id", "sentiment").collect()
+    assert sum(scored[r["tweet_id"]] == r["sentiment"] for r in right) > 0.7 * len(right)
