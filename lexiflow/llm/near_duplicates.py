@@ -11,9 +11,10 @@ similarity says.  The steps:
 2. Bands of registers put similar classes into common buckets.  Each bucket's
    members are compared with its smallest member only, so a bucket of n
    members costs n comparisons, not n squared.
-3. Links give components.  Members of one bucket that are still in different
-   components are compared by their registers inside the tasks, block by
-   block, and only pairs that may reach the threshold leave the task.
+3. Links give components.  Members of a bucket that stayed out of the bucket's
+   largest component are compared with all its members by their registers,
+   block by block inside the tasks, and only pairs that may reach the threshold
+   leave the task.
 4. Every pair is estimated from the registers by maximum likelihood first, and
    confirmed on both full sets.
 """
@@ -131,14 +132,14 @@ def _confirm(threshold: float):
 
 
 def _cross_pairs(threshold: float):
-    """Pairs in different components within each (bucket, block pair), judged by their registers."""
+    """Pairs in different components within each cell (bucket, two blocks of members), judged by their registers."""
     def meet(group: dict[str, np.ndarray], start: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Row numbers of the pairs, and in how many registers the first is above and below the second."""
         sketches, part = group["sketch"], group["component"]
-        own, other = np.flatnonzero(group["side"] == 0), np.flatnonzero(group["side"] == 1)
-        for i in own:
-            rest = other if len(other) else own[own > i]
-            rest = rest[part[rest] != part[i]]
+        other = np.flatnonzero(group["answers"])
+        for i in np.flatnonzero(group["asks"]):
+            # Two members that both ask meet twice, in different cells or in one.
+            rest = other[(part[other] != part[i]) & (~group["apart"][other] | (group["rep"][other] > group["rep"][i]))]
             # A pair that shares several bands is reported for the first of them only.
             same = (sketches[i, :REGISTERS] == sketches[rest, :REGISTERS]).reshape(
                 len(rest), REGISTERS // BAND_ROWS, BAND_ROWS).all(axis=2)
@@ -164,7 +165,7 @@ def _cross_pairs(threshold: float):
     def groups(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if table.num_rows == 0:
             return
-        data = {c: table.column(c).to_numpy() for c in ("key", "rep", "component", "n", "side", "number")}
+        data = {c: table.column(c).to_numpy() for c in ("key", "rep", "component", "n", "apart", "asks", "answers", "number")}
         data["sketch"] = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(
             -1, FINE_REGISTERS)
         cuts = [0, *(np.flatnonzero(np.diff(data["key"])) + 1).tolist(), table.num_rows]
@@ -201,7 +202,9 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     bands = classes.select("rep", F.posexplode(F.array(*[
         F.xxhash64(F.lit(i), F.substring("sketch", i * width + 1, width))
         for i in range(REGISTERS // BAND_ROWS)])).alias("number", "band"))
-    buckets = bands.groupBy("band").agg(F.min("rep").alias("pivot"), F.count("*").alias("members")).where("members > 1")
+    # A written table joins without a shuffle if it is small, and by split partitions if a bucket is very large.
+    buckets = materialize(bands.groupBy("band").agg(
+        F.min("rep").alias("pivot"), F.count("*").alias("members")).where("members > 1"), "bucket-sizes")
     members = materialize(bands.join(buckets, "band"), "buckets")
     involved = members.select("rep").distinct()
     texts = docs.join(classes.join(involved, "rep").select(F.col("rep").alias("doc_id"), "rep"), "doc_id")
@@ -221,18 +224,26 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     # What the smallest member did not join: buckets that still span several components.
     placed = members.join(components.withColumnRenamed("id", "rep"), "rep", "left").withColumn(
         "component", F.coalesce("component", "rep"))
-    open_buckets = placed.groupBy("band").agg(
-        F.min("component").alias("lowest"), F.max("component").alias("highest")).where(
-        "lowest < highest").select("band")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("rep"), blocks).cast("int")
-    rows = (placed.where("members > 2").join(open_buckets, "band")
-            .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select(F.xxhash64("band", F.least("mine", "other"), F.greatest("mine", "other")).alias("key"),
-                    "rep", "component", "number", (F.col("mine") > F.col("other")).cast("int").alias("side"))
+    parts = placed.where("members > 2").groupBy("band", "component").agg(F.count("*").alias("held"))
+    open_buckets = materialize(parts.groupBy("band").agg(
+        F.max_by("component", "held").alias("main"), F.max("held").alias("most"), F.count("*").alias("parts")).where(
+        "parts > 1").drop("parts"), "open-buckets")
+    # Cells of a grid: members apart from the main component ask along its rows, all members answer down its columns.
+    sized = placed.join(open_buckets, "band").select(
+        "band", "rep", "component", "number", (F.col("component") != F.col("main")).alias("apart"),
+        F.ceil((F.col("members") - F.col("most")) / BLOCK).cast("int").alias("height"),
+        F.ceil(F.col("members") / BLOCK).cast("int").alias("width"))
+    grid = sized.withColumn("row", F.pmod(F.xxhash64("rep", F.lit(1)), "height").cast("int")).withColumn(
+        "column", F.pmod(F.xxhash64("rep", F.lit(2)), "width").cast("int"))
+    down = F.transform(F.sequence(F.lit(0), F.col("height") - 1), lambda y: F.struct(y.alias("y"), F.col("column").alias("x")))
+    across = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda x: F.struct(F.col("row").alias("y"), x.alias("x")))
+    rows = (grid.withColumn("cell", F.explode(F.when(F.col("apart"), F.array_union(down, across)).otherwise(down)))
+            .select(F.xxhash64("band", "cell.y", "cell.x").alias("key"), "rep", "component", "number", "apart",
+                    (F.col("apart") & (F.col("cell.y") == F.col("row"))).alias("asks"),
+                    (F.col("cell.x") == F.col("column")).alias("answers"))
             .join(sets.select("rep", (F.octet_length("shingles") / 8).cast("long").alias("n"), "sketch"), "rep"))
     pairs = (rows.repartition("key").sortWithinPartitions("key")
-             .select("key", "rep", "component", "number", "n", "side", "sketch")
+             .select("key", "rep", "component", "number", "n", "apart", "asks", "answers", "sketch")
              .mapInArrow(_cross_pairs(threshold), "a long, b long").distinct())
     more = confirmed(pairs.join(star, ["a", "b"], "left_anti"))
     components = connected_components(links.union(more))

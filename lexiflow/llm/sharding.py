@@ -46,8 +46,8 @@ def _propagate(linked: DataFrame, quota: list[int]) -> DataFrame:
         wanted = placed.groupBy("link").agg(F.array_max(F.array(*choices)).alias("best"), *[
             h.alias(f"held{s}") for s, h in enumerate(held)])
         here = F.array(*[F.col(f"held{s}") for s in range(shards)])
-        wanted = wanted.select("link", F.col("best.shard").alias("target"), F.col("best.votes").alias("votes"),
-                               here.alias("here"))
+        wanted = materialize(wanted.select("link", F.col("best.shard").alias("target"), F.col("best.votes").alias("votes"),
+                                           here.alias("here")), "shard-wishes")
         # Documents leave a full shard only for one that holds as many of their link.
         asked = placed.join(wanted, "link").withColumn(
             "moves", (F.col("target") != F.col("shard"))
@@ -76,7 +76,9 @@ def balanced_shards(documents: DataFrame, link: Column, tie: Column, shards: int
     rows = materialize(documents.select("*", F.xxhash64(tie).alias("tie"), link.alias("link")), "shard-rows")
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
-    partners = rows.where("link is not null").groupBy("link").agg(F.count("*").alias("partners")).where("partners > 1")
+    # Written tables of links join without a shuffle if small, and by split partitions if a link is very large.
+    partners = materialize(rows.where("link is not null").groupBy("link").agg(
+        F.count("*").alias("partners")).where("partners > 1"), "shard-partners")
     marked = materialize(rows.join(partners, "link", "left"), "shard-links")
     placed = _propagate(marked.where("partners is not null"), quota)
 

@@ -54,7 +54,9 @@ def brute_components(texts: dict, percent: int) -> dict:
     return component
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [256, 3])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng, texts = random.Random(5), {}
     for family in range(12):  # families of edited copies, most of them near the threshold
         words = prose(150, rng).split()
