@@ -1,13 +1,17 @@
 """Language-model scores of documents, from a two-word model with stupid backoff.
 
-The model is the corpus itself, as tables: how often each word of a fixed-size
-vocabulary occurs, and how often each pair of them.  A word after its predecessor
-scores ``pair count / predecessor count`` if other documents have the pair, and
+The model is the corpus itself, as tables: how often each word occurs, and how
+often each pair of neighbouring words.  A word after its predecessor scores
+``pair count / predecessor count`` if other documents have the pair, and
 ``BACKOFF * word count / all words`` if not.  The counts are partitioned by pair
 and joined to each document's own pairs; the logarithms are summed per document.
 
 A document's own occurrences of a pair do not count in its favour, so a text that
 exists once is judged by the rest of the corpus, and a copied text by its copies.
+
+Every word has a negative 64-bit code.  The most frequent ones get small positive
+numbers instead, which makes most rows short and their counts a local look-up;
+the counts of all other words are joined.  The scores do not depend on it.
 """
 
 from __future__ import annotations
@@ -17,114 +21,143 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.llm.words import slices, word_hashes
+from lexiflow.session import materialize
 from lexiflow.sources.tables import read_table
 
-VOCABULARY = 65_535  # a pair of word numbers fits 32 bits; all other words share number 0
+NUMBERED = 65_535
 BACKOFF = 0.4
 HELD_KEYS = 1 << 21
 
 
-def _pairs(numbers: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbouring known words of each text: the pair's number and the text's index."""
-    if len(numbers) < 2:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _distinct(*keys: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct combinations of the keys, and how often each occurs."""
+    order = np.lexsort(keys)
+    keys = [k[order] for k in keys]
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    starts = np.flatnonzero(new)
+    return [k[starts] for k in keys], np.diff(np.append(starts, len(order)))
+
+
+def _codes(texts: pa.Array, numbered: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's number if it has one, else its code, and the index of each text's first word."""
+    words, first = word_hashes(texts, lower=True)
+    codes = words.view(np.int64) | np.int64(-1 << 63)
+    if numbered is not None:
+        number = numbered.get_indexer(codes)
+        codes = np.where(number >= 0, number + 1, codes)
+    return codes, first
+
+
+def _pairs(codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring words of each text, and the text's index."""
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    inside = (text[1:] == text[:-1]) & (numbers[1:] > 0) & (numbers[:-1] > 0)
-    return ((numbers[:-1] << 16) | numbers[1:])[inside], text[1:][inside]
+    inside = text[1:] == text[:-1]
+    return codes[:-1][inside], codes[1:][inside], text[1:][inside]
 
 
-def _counted(keys: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _counted(parts: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each key, added up over as much text as HELD_KEYS allows before they leave the task."""
     held, size = [], 0
-
-    def flush() -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], ["key", "n"])
-
-    for part in keys:
+    for part in parts:
         held.append(part)
-        size += len(part)
+        size += len(part[0])
         if size >= HELD_KEYS:
-            yield flush()
+            keys, n = _distinct(*map(np.concatenate, zip(*held)))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, keys), pa.array(n)], [*names, "times"])
             held, size = [], 0
-    yield flush()
+    if held:
+        keys, n = _distinct(*map(np.concatenate, zip(*held)))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, keys), pa.array(n)], [*names, "times"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _counted(word_hashes(part.column("text"), lower=True)[0].view(np.int64)
-                    for batch in batches for part in slices(batch, "text"))
-
-
-def _numbers(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    words, first = word_hashes(texts, lower=True)
-    return known.get_indexer(words.view(np.int64)).astype(np.int64) + 1, first
+    return _counted((_codes(part.column("text"))[:1] for batch in batches for part in slices(batch, "text")), ["word"])
 
 
-def _count_pairs(vocabulary: np.ndarray):
+def _count_pairs(known: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(vocabulary)
-        return _counted(_pairs(*_numbers(part.column("text"), known))[0]
-                        for batch in batches for part in slices(batch, "text"))
+        numbered = pd.Index(known)
+        return _counted((_pairs(*_codes(part.column("text"), numbered))[:2]
+                         for batch in batches for part in slices(batch, "text")), ["a", "b"])
     return count
 
 
-def _document_pairs(vocabulary: np.ndarray, alone: np.ndarray):
-    """Each document's distinct pairs, and one row without a pair: its word count and its score if all words backed off."""
+def _document_rows(known: np.ndarray, alone: np.ndarray):
+    """Each document's distinct pairs (a, b), its words without a number (0, b), and one row for itself.
+
+    The last has its word count and its numbered words' score if all backed off.
+    """
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(vocabulary)
+        numbered = pd.Index(known)
         for batch in batches:
             for part in slices(batch, "text"):
-                numbers, first = _numbers(part.column("text"), known)
-                total = np.append(0.0, np.cumsum(alone[numbers]))
-                pairs, text = _pairs(numbers, first)
-                keys, n = np.unique((text << 32) | pairs, return_counts=True)
+                codes, first = _codes(part.column("text"), numbered)
                 ids = part.column("doc_id")
-                nothing = pa.nulls(len(keys), pa.float64())
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(keys >> 32)), pa.array(keys & 0xFFFFFFFF), pa.array(n), nothing],
-                    ["doc_id", "key", "n", "base"])
+                (a, b, text), n = _distinct(*_pairs(codes, first))
+                rare = codes < 0
+                (word, owner), m = _distinct(codes[rare], np.repeat(np.arange(len(ids)), np.diff(first))[rare])
+                total = np.append(0.0, np.cumsum(np.where(rare, 0.0, alone[np.where(rare, 0, codes)])))
+                # A document's own row meets no count; its id spreads such rows over the partitions.
+                spread = pc.fill_null(ids, 0).to_numpy() & np.int64((1 << 63) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.full(len(ids), -1)), pa.array(np.diff(first)),
-                     pa.array(total[first[1:]] - total[first[:-1]])], ["doc_id", "key", "n", "base"])
+                    [pa.concat_arrays([ids.take(pa.array(np.concatenate([text, owner]))), ids]),
+                     pa.array(np.concatenate([a, np.zeros(len(word) + len(ids), np.int64)])),
+                     pa.array(np.concatenate([b, word, spread])), pa.array(np.concatenate([n, m, np.diff(first)])),
+                     pa.concat_arrays([pa.nulls(len(a) + len(word), pa.float64()),
+                                       pa.array(total[first[1:]] - total[first[:-1]])])],
+                    ["doc_id", "a", "b", "n", "base"])
     return explode
 
 
-def score_documents(documents: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
+def score_documents(documents: DataFrame, numbered: int = NUMBERED) -> DataFrame:
     """doc_id, n_words, log_score (sum of natural logarithms), mean_log_score and perplexity of every document.
 
     Needs doc_id (unique) and text.  Words are runs of other characters than
-    white space, with A-Z folded.  The ``vocabulary`` most frequent words have
-    numbers; all others count as one unknown word and always back off.  A text
-    without words has log_score 0 and no mean or perplexity.
+    white space, with A-Z folded; every word and pair of the corpus counts.
+    ``numbered`` words are looked up within the tasks.  A text without words has
+    log_score 0 and no mean or perplexity.
     """
     docs = documents.select("doc_id", "text")
-    words = docs.select("text").mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    words = words.checkpoint()
-    everything = words.agg(F.sum("n")).first()[0] or 0
-    top = words.orderBy(F.desc("n"), "key").limit(min(vocabulary, VOCABULARY)).toPandas()
-    known, counts = top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
-    alone = np.log(BACKOFF * np.maximum(np.append(everything - counts.sum(), counts), 1) / max(everything, 1))
-
-    # The vocabulary's size is fixed, so these two columns of it can be looked up anywhere.
-    numbered = documents.sparkSession.createDataFrame(
-        pd.DataFrame({"word": np.arange(1, len(known) + 1), "times": counts, "alone": alone[1:]}),
-        "word long, times long, alone double")
-    pairs = docs.select("text").mapInArrow(_count_pairs(known), "key long, n long").groupBy("key").agg(
-        F.sum("n").alias("times"))
-    before = numbered.select(F.col("word").alias("previous"), F.col("times").alias("previous_times"))
-    pairs = (pairs.where("times > 1").withColumn("previous", F.shiftright("key", 16))
-             .withColumn("word", F.col("key").bitwiseAND(0xFFFF))
-             .join(F.broadcast(before), "previous").join(F.broadcast(numbered.select("word", "alone")), "word")
-             .select("key", "times", "previous_times", "alone"))
-    own = docs.mapInArrow(_document_pairs(known, alone), "doc_id long, key long, n long, base double")
-    gain = F.when(F.col("times") > F.col("n"), F.col("n") * (
-        F.log((F.col("times") - F.col("n")) / F.col("previous_times")) - F.col("alone")))
-    scored = own.join(pairs, "key", "left").groupBy("doc_id").agg(
-        F.sum(F.when(F.col("key") == -1, F.col("n"))).alias("n_words"),
+    words = materialize(docs.select("text").mapInArrow(_count_words, "word long, times long").groupBy("word").agg(
+        F.sum("times").alias("times")), "word-counts")
+    everything = max(words.agg(F.sum("times")).first()[0] or 0, 1)
+    top = words.orderBy(F.desc("times"), "word").limit(numbered).toPandas()
+    known, counts = top["word"].to_numpy(np.int64), top["times"].to_numpy(np.int64)
+    alone = np.append(0.0, np.log(BACKOFF * counts / everything))
+    frequent = documents.sparkSession.createDataFrame(
+        pd.DataFrame({"code": known, "word": np.arange(1, len(known) + 1), "times": counts, "alone": alone[1:]}),
+        "code long, word long, times long, alone double")
+    # Words that occur once need no row: without one, a word counts as such.
+    rare = materialize(words.where("times > 1").join(
+        F.broadcast(frequent.select(F.col("code").alias("word"))), "word", "left_anti").withColumn(
+        "alone", F.log(BACKOFF * F.col("times") / everything)), "rare-words")
+
+    def look_up(pairs: DataFrame, side: str, value: str) -> DataFrame:
+        """Add a word's ``value`` to pairs; those with a numbered word match no rare one and stay spread out."""
+        near = frequent.select(F.col("word").alias("_near"), F.col(value).alias("_one"))
+        far = rare.select(F.col("word").alias("_far"), F.col(value).alias("_two"))
+        key = F.when(F.col(side) < 0, F.col(side)).otherwise(F.shiftrightunsigned(F.xxhash64("a", "b"), 1))
+        return (pairs.join(F.broadcast(near), F.col(side) == F.col("_near"), "left").join(far, key == F.col("_far"), "left")
+                .withColumn(f"{value}_{side}", F.coalesce("_one", "_two")).drop("_near", "_far", "_one", "_two"))
+
+    pairs = docs.select("text").mapInArrow(_count_pairs(known), "a long, b long, times long").groupBy("a", "b").agg(
+        F.sum("times").alias("times")).where("times > 1")
+    model = look_up(look_up(pairs, "a", "times"), "b", "alone").unionByName(
+        rare.select(F.lit(0).cast("long").alias("a"), F.col("word").alias("b"), F.col("alone").alias("alone_b")),
+        allowMissingColumns=True)
+    own = docs.mapInArrow(_document_rows(known, alone), "doc_id long, a long, b long, n long, base double")
+    once = float(np.log(BACKOFF / everything))
+    gain = F.when(F.col("a") != 0, F.when(F.col("times") > F.col("n"), F.col("n") * (
+        F.log((F.col("times") - F.col("n")) / F.col("times_a")) - F.col("alone_b")))).when(
+        F.col("b") < 0, F.col("n") * F.coalesce("alone_b", F.lit(once)))
+    scored = own.join(model, ["a", "b"], "left").groupBy("doc_id").agg(
+        F.sum(F.when(F.col("base").isNotNull(), F.col("n"))).alias("n_words"),
         (F.sum("base") + F.coalesce(F.sum(gain), F.lit(0.0))).alias("log_score"))
     mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
     return scored.select("doc_id", "n_words", "log_score", mean.alias("mean_log_score"),

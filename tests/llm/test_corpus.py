@@ -135,13 +135,14 @@ def test_archives_round_trip(spark, scratch, monkeypatch):
     assert len(chunks) == 3 and b"".join(c["chunk"] for c in chunks).decode() == pages[-1][2]
 
 
-def test_scores_equal_a_plain_model(spark):
+@pytest.mark.parametrize("numbered", [lm_scores.NUMBERED, 2, 0])
+def test_scores_equal_a_plain_model(spark, numbered):
     import math
-    texts = ["a b a b c", "a b d", "B a", "", None, "zz"]
+    texts = ["a b a b c", "a b d c", "B a d c", "", None, "zz"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     words = [(t or "").lower().split() for t in texts]
     one, two = Counter(w for d in words for w in d), Counter(p for d in words for p in zip(d, d[1:]))
-    got = {r["doc_id"]: r for r in lm_scores.score_documents(docs).collect()}
+    got = {r["doc_id"]: r for r in lm_scores.score_documents(docs, numbered).collect()}
     for i, d in enumerate(words):
         own = Counter(zip(d, d[1:]))
         want = sum(math.log(0.4 * one[w] / sum(one.values())) for w in d) + sum(
