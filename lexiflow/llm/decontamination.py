@@ -1,12 +1,16 @@
 """Find benchmark passages in documents, also lightly edited ones.
 
 Texts are compared without white space, ASCII punctuation and A-Z case.  Every
-benchmark item is cut into pieces of PIECE bytes; a document is contaminated if a
-region of it turns into a whole piece by few edits.  By the q-gram lemma, ``e``
-edits spoil at most ``e * GRAM`` of a piece's substrings of length GRAM, so
-such a region shares all the others, at places whose distance (the diagonal)
-shifts by ``e`` at most.  Shared substrings are therefore counted in overlapping bands of
-diagonals; only bands that reach the lemma's count are aligned.
+benchmark item is cut into overlapping pieces; a document is contaminated if a
+region of it turns into a whole piece by few edits.  Long pieces allow for
+more edits in one place, short ones find short quotes: wherever it starts, a
+verbatim quote of 55 compared bytes (about eleven words) holds a whole piece.
+
+By the q-gram lemma, ``e`` edits spoil at most ``e * GRAM`` of a piece's
+substrings of length GRAM, so such a region shares all the others, at places whose
+distance (the diagonal) shifts by ``e`` at most.  Shared substrings are therefore
+counted in overlapping bands of diagonals, first for the item and then for its pieces;
+only bands that reach the lemma's count are aligned.
 
 Documents stay where they are: each task compares its texts with one block of
 the benchmark, whose size is fixed, and a larger benchmark takes more passes.
@@ -26,7 +30,7 @@ from lexiflow.session import materialize
 from lexiflow.sources.tables import read_table
 
 GRAM = 8
-PIECE = 100
+PIECES = ((100, 25), (48, 8))  # length and stride: a quote of length + stride - 1 bytes holds a whole piece
 LEAST = 24  # shorter items are everyday phrases, not evidence
 EDITS = 0.08  # of a piece's length
 BLOCK_BYTES = 1 << 20
@@ -76,27 +80,44 @@ def least_edits(piece: np.ndarray, region: np.ndarray, limit: int) -> tuple[int,
     return int(row[end]), end
 
 
+def _spread(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value beside every number of its range [low, high)."""
+    times = np.maximum(high - low, 0)
+    return np.repeat(values, times), np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+
+
+def cut_pieces(starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each of PIECES, where the pieces of all items begin and end; an item shorter than the longest is one piece."""
+    kinds = []
+    for size, stride in PIECES:
+        spans = []
+        for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+            if b - a >= LEAST and (b - a > size or size == PIECES[0][0]):
+                last = max(a, b - size)
+                spans += [(c, min(b, c + size)) for c in (*range(a, last, stride), last)]
+        kinds.append(tuple(np.array(spans, np.int64).reshape(-1, 2).T))
+    return kinds
+
+
 def _search(items: list[tuple[int, str]]):
     texts = pa.array([t for _, t in items], pa.string())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, _, starts = compared_bytes(texts)
-        pieces, owner = [], []
-        for (item_id, _), a, b in zip(items, starts[:-1].tolist(), starts[1:].tolist()):
-            if b - a >= LEAST:
-                # The last piece reaches back so that it is as long as the others.
-                cuts = [*range(a, max(a + 1, b - PIECE + 1), PIECE), max(a, b - PIECE)]
-                pieces += [data[c:min(b, c + PIECE)] for c in dict.fromkeys(cuts)]
-                owner += [item_id] * len(dict.fromkeys(cuts))
-        length = np.array([len(p) for p in pieces], np.int64)
+        quoted, _, starts = compared_bytes(texts)
+        kinds = cut_pieces(starts)
+        first, last = (np.concatenate(x) for x in zip(*kinds))
+        kind = np.repeat(np.arange(len(kinds)), [len(k[0]) for k in kinds])
+        length = last - first
         budget = np.floor(length * EDITS).astype(np.int64)
         needed = length - GRAM + 1 - GRAM * budget
         band = int(2 * (budget.max(initial=0) + 1))
-        grams = np.concatenate([np.zeros(0, np.uint64), *map(gram_hashes, pieces)])
-        piece_of = np.repeat(np.arange(len(pieces)), np.maximum(length - GRAM + 1, 0))
-        offset = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(p) - GRAM + 1) for p in pieces)])
-        order = np.argsort(grams, kind="stable")
-        grams, piece_of, offset = grams[order], piece_of[order], offset[order]
+        item_at = np.repeat(np.arange(len(items)), np.diff(starts))
+        owner = [items[i][0] for i in item_at[first].tolist()]
+        grams = gram_hashes(quoted)
+        # Substrings that reach into the next item belong to none.
+        place = np.flatnonzero(item_at[:len(grams)] == item_at[len(item_at) - len(grams):])
+        place = place[np.argsort(grams[place], kind="stable")]
+        grams = grams[place]
         likely = np.zeros(1 << 20, bool)
         likely[grams >> np.uint64(44)] = True
 
@@ -105,35 +126,42 @@ def _search(items: list[tuple[int, str]]):
             hashes = gram_hashes(data)
             at = np.flatnonzero(likely[hashes >> np.uint64(44)])
             low, high = np.searchsorted(grams, hashes[at]), np.searchsorted(grams, hashes[at], side="right")
-            times = high - low
-            at, low = np.repeat(at, times), np.repeat(low, times)
-            hit = low + np.arange(len(low)) - np.repeat(np.cumsum(times) - times, times)
-            piece, diagonal = piece_of[hit], at - offset[hit] + PIECE
+            at, hit = _spread(at, low, high)
+            spot = place[hit]
             for shift in (0, band // 2):
-                keys, n = np.unique((piece << 40) | ((diagonal + shift) // band), return_counts=True)
-                for key in keys[n >= needed[keys >> 40]].tolist():
-                    p, first = key >> 40, (key & ((1 << 40) - 1)) * band - shift - PIECE
-                    yield p, max(0, first), min(len(data), first + band + int(length[p] + budget[p]))
+                diagonal = (at - spot + len(quoted) + shift) // band
+                _, group, n = np.unique((item_at[spot] << 40) | diagonal, return_inverse=True, return_counts=True)
+                close = np.flatnonzero(n[group] >= needed.min(initial=1 << 40))
+                before = 0
+                for begin, end in kinds:
+                    which, piece = _spread(close, np.searchsorted(end, spot[close] + GRAM),
+                                           np.searchsorted(begin, spot[close], side="right"))
+                    keys, n = np.unique(((piece + before) << 40) | diagonal[which], return_counts=True)
+                    for key in keys[n >= needed[keys >> 40]].tolist():
+                        p = key >> 40
+                        a = (key & ((1 << 40) - 1)) * band - shift - len(quoted) + int(first[p])
+                        yield p, max(0, a - int(budget[p])), min(len(data), a + band + int(length[p] + budget[p]))
+                    before += len(begin)
 
         for batch in batches:
             for part in slices(batch, "text"):
                 data, places, starts = compared_bytes(part.column("text"))
                 begin = utf8_bytes(part.column("text"))[1]
                 ids = part.column("doc_id").to_pylist()
-                best: dict[tuple[int, int], tuple[int, int, int]] = {}
+                best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
                 for p, a, b in regions(data):
                     # Neighbouring texts lie side by side, so a region may touch several.
                     for t in range(int(np.searchsorted(starts, a, side="right")) - 1, int(np.searchsorted(starts, b))):
                         lo, hi = max(a, int(starts[t])), min(b, int(starts[t + 1]))
-                        if hi - lo < length[p] - budget[p]:
-                            continue
-                        found = least_edits(pieces[p], data[lo:hi], int(budget[p]))
+                        if hi - lo < length[p] - budget[p] or best.get((t, owner[p]), (kind[p],))[0] < kind[p]:
+                            continue  # too short, or a longer piece is there
+                        found = least_edits(quoted[first[p]:last[p]], data[lo:hi], int(budget[p]))
                         if found:
                             end = lo + found[1]
                             start = max(lo, end - int(length[p]))
-                            span = (found[0], int(places[start] - begin[t]), int(places[end - 1] - begin[t]) + 1)
+                            span = (int(kind[p]), found[0], int(places[start] - begin[t]), int(places[end - 1] - begin[t]) + 1)
                             best[t, owner[p]] = min(best.get((t, owner[p]), span), span)
-                rows = [(ids[t], item, *span) for (t, item), span in best.items()]
+                rows = [(ids[t], item, *span[1:]) for (t, item), span in best.items()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
                         (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()))],
@@ -146,8 +174,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``documents`` needs doc_id and text, ``benchmark`` item_id and text; null and
     empty texts match nothing, nor do items below LEAST compared bytes.  The best
-    match is given, with its byte range in the document's UTF-8 text.  Documents
-    without a match have no row.
+    match is given (a long piece before a short one, then the fewest edits), with its
+    byte range in the document's UTF-8 text.  Documents without a match have no row.
     """
     items = benchmark.where("text is not null").select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -119,6 +119,16 @@ def test_passages_are_found_exact_and_edited(spark):
     assert {r["doc_id"] for r in decontamination.remove_contaminated(docs, items).collect()} == {2, 3, 4, 5}
 
 
+def test_quotes_are_found_at_every_offset(spark):
+    rng = random.Random(4)
+    passage = prose(80, rng).replace(" ", "")
+    quotes = [f"{prose(20, rng)} {passage[i:i + 55]} {prose(20, rng)}" for i in range(len(passage) - 54)]
+    docs = spark.createDataFrame(list(enumerate(quotes)), "doc_id long, text string")
+    items = spark.createDataFrame([(6, prose(50, rng)), (7, passage), (8, prose(50, rng))], "item_id long, text string")
+    found = decontamination.find_passages(docs, items).collect()
+    assert len(quotes) > 200 and {(r["doc_id"], r["item_id"]) for r in found} == {(i, 7) for i in range(len(quotes))}
+
+
 def test_archives_round_trip(spark, scratch, monkeypatch):
     pages = [(1, "http://a/\u00e9 x", "<p>\u00e9</p>\r\n\r\nWARC/1.1\r\n"), (2, None, None), (3, "u", ""), (4, "u", "same"),
              (9, "v", "same"), (5, "w", "long " * 500_000)]
