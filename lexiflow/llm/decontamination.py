@@ -1,6 +1,6 @@
 """Find benchmark passages in documents, also lightly edited ones.
 
-Texts are compared without white space, ASCII punctuation and A-Z case.  Every
+Texts are compared without white space, ASCII punctuation and case.  Every
 benchmark item is cut into overlapping pieces; a document is contaminated if a
 region of it turns into a whole piece by few edits.  Long pieces allow for
 more edits in one place, short ones find short quotes: wherever it starts, a
@@ -19,6 +19,7 @@ the benchmark, whose size is fixed, and a larger benchmark takes more passes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +38,51 @@ BLOCK_BYTES = 1 << 20
 FOUND = "doc_id long, item_id long, edits int, start long, end long"
 
 
+@cache
+def _case_folds() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters beyond ASCII that differ in case: each code point's row (0: none), and the rows' UTF-8 bytes and lengths."""
+    folds = {c: chr(c).casefold().encode() for c in range(128, 0x1F000)
+             if not 0xD800 <= c < 0xE000 and chr(c).casefold() != chr(c)}
+    row = np.zeros(1 << 21, np.int16)
+    row[list(folds)] = np.arange(1, len(folds) + 1)
+    lengths = np.array([0, *map(len, folds.values())])
+    padded = b"".join(f.ljust(lengths.max(), b"\0") for f in (b"", *folds.values()))
+    return row, np.frombuffer(padded, np.uint8).reshape(len(lengths), -1), lengths
+
+
+def fold_case(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes without case, and for each the place it comes from: its own, or its character's first byte."""
+    table = np.arange(256, dtype=np.uint8)
+    table[65:91] += 32
+    row, folds, lengths = _case_folds()
+    at = np.flatnonzero(data >= 0xC2)
+    size = 2 + (data[at] >= 0xE0) + (data[at] >= 0xF0)
+    code = data[at].astype(np.int64) & (0x7F >> size)
+    for k in (1, 2, 3):
+        following = data[np.minimum(at + k, len(data) - 1)] & 0x3F
+        code = np.where(size > k, (code << 6) | following, code)
+    changed = np.flatnonzero(row[code])
+    at, size, fold = at[changed], size[changed], row[code[changed]]
+    times = np.ones(len(data), np.int64)
+    for k in (1, 2, 3):
+        times[np.minimum(at + k, len(data) - 1)[size > k]] = 0
+    times[at] = lengths[fold]
+    places = np.repeat(np.arange(len(data)), times)
+    folded = table[data[places]]
+    start = (np.cumsum(times) - times)[at]
+    for k in range(folds.shape[1]):
+        longer = lengths[fold] > k
+        folded[start[longer] + k] = folds[fold[longer], k]
+    return folded, places
+
+
 def compared_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes that count, each one's place in the column's text, and where each text starts among them."""
     data, bounds = utf8_bytes(texts)
-    table = np.arange(256, dtype=np.uint8)
-    table[65:91] += 32
-    counts = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-    places = np.flatnonzero(counts[data])
-    return table[data[places]], places, np.searchsorted(places, bounds)
+    folded, places = fold_case(data)
+    counts = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])[folded]
+    places = places[counts]
+    return folded[counts], places, np.searchsorted(places, bounds)
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -146,7 +184,8 @@ def _search(items: list[tuple[int, str]]):
         for batch in batches:
             for part in slices(batch, "text"):
                 data, places, starts = compared_bytes(part.column("text"))
-                begin = utf8_bytes(part.column("text"))[1]
+                text, begin = utf8_bytes(part.column("text"))
+                edges = np.append(np.flatnonzero((text & 0xC0) != 0x80), len(text))  # where characters start
                 ids = part.column("doc_id").to_pylist()
                 best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
                 for p, a, b in regions(data):
@@ -159,7 +198,9 @@ def _search(items: list[tuple[int, str]]):
                         if found:
                             end = lo + found[1]
                             start = max(lo, end - int(length[p]))
-                            span = (int(kind[p]), found[0], int(places[start] - begin[t]), int(places[end - 1] - begin[t]) + 1)
+                            start = edges[np.searchsorted(edges, places[start], side="right") - 1] - begin[t]
+                            end = edges[np.searchsorted(edges, places[end - 1], side="right")] - begin[t]
+                            span = (int(kind[p]), found[0], int(start), int(end))
                             best[t, owner[p]] = min(best.get((t, owner[p]), span), span)
                 rows = [(ids[t], item, *span[1:]) for (t, item), span in best.items()]
                 yield pa.RecordBatch.from_arrays(

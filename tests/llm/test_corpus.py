@@ -129,6 +129,18 @@ def test_quotes_are_found_at_every_offset(spark):
     assert len(quotes) > 200 and {(r["doc_id"], r["item_id"]) for r in found} == {(i, 7) for i in range(len(quotes))}
 
 
+def test_passages_are_found_in_any_case(spark):
+    passage = " ".join(f"{w}\u00e9\u00e7 {w}\u00df \u00ef{w}" for w in WORDS[:12])
+    texts = [passage, passage.upper(), "\u00c9\u00df \u0130 " + passage.title() + " \u1e9e", passage.upper().lower()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for item in (passage, passage.upper()):
+        found = decontamination.find_passages(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+        assert {(r["doc_id"], r["edits"]) for r in found} == {(i, 0) for i in range(len(texts))}
+        for r in found:
+            quote = texts[r["doc_id"]].encode()[r["start"]:r["end"]].decode()
+            assert quote.casefold() in passage.casefold()
+
+
 def test_archives_round_trip(spark, scratch, monkeypatch):
     pages = [(1, "http://a/\u00e9 x", "<p>\u00e9</p>\r\n\r\nWARC/1.1\r\n"), (2, None, None), (3, "u", ""), (4, "u", "same"),
              (9, "v", "same"), (5, "w", "long " * 500_000)]
