@@ -37,11 +37,15 @@ def trigram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
     table[[b for b in range(128) if not chr(b).isalpha()]] = 32
-    letters = np.concatenate([[32], table[data], [32, 32]]).astype(np.uint32)
+    # A space stands before, between and after the texts: no trigram reaches into a neighbour.
+    bounds = bounds + np.arange(1, len(bounds) + 1)
+    letters = np.full(bounds[-1], 32, np.uint32)
+    letters[np.arange(len(data)) + np.repeat(np.arange(1, len(bounds)), np.diff(bounds) - 1)] = table[data]
     grams = (letters[:-2] << 16) | (letters[1:-1] << 8) | letters[2:]
     buckets = ((grams * np.uint32(0x9E3779B1)) >> np.uint32(18)).astype(np.int64)
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        counts = np.bincount(buckets[a + 1:b][grams[a + 1:b] != 0x202020], minlength=BUCKETS)
+        own = slice(a - 1, b - 2)  # one trigram around each byte
+        counts = np.bincount(buckets[own][grams[own] != 0x202020], minlength=BUCKETS)
         found = np.flatnonzero(counts)
         yield found, counts[found]
 

@@ -204,6 +204,15 @@ def test_languages_and_mixtures(spark, sf001):
     assert {m["lang"] for m in mixture} == {"de", "es"} and all(0.35 < m["share"] < 0.65 for m in mixture)
 
 
+def test_a_text_has_only_its_own_trigrams():
+    import pyarrow as pa
+    texts = ["12345", "plain words", "x", "plain words", "", None, "it", "9"]
+    together = [dict(zip(*map(list, found))) for found in language_mix.trigram_counts(pa.array(texts))]
+    alone = [dict(zip(*map(list, next(language_mix.trigram_counts(pa.array([t], pa.string())))))) for t in texts]
+    assert together == alone
+    assert [sum(found.values()) for found in together] == [0, 11, 1, 11, 0, 0, 2, 0]
+
+
 def test_index_equals_full_comparison(spark, sf001):
     import numpy as np
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
