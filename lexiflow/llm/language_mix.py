@@ -150,6 +150,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents whose language can be told, unchanged; the languages are learned from ``lang``."""
-    language = language_of(learn_languages(documents))
-    return documents.where(language("text")["lang_pred"] != UNKNOWN)
+    """The documents whose language can be told, unchanged; the languages are learned from ``lang``.
+
+    Only texts without a letter go.  If no row has a ``lang``, no language is
+    known and every text with a letter stays.
+    """
+    model = learn_languages(documents)
+    if model.empty:
+        return documents.where(F.col("text").rlike(r"[A-Za-z]|[^\x00-\x7F]"))
+    return documents.where(language_of(model)("text")["score"] > 0)

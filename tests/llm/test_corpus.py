@@ -213,6 +213,13 @@ def test_a_text_has_only_its_own_trigrams():
     assert [sum(found.values()) for found in together] == [0, 11, 1, 11, 0, 0, 2, 0]
 
 
+def test_only_texts_without_letters_are_dropped(spark):
+    texts = ["plain words", "12345 ?!", None, "", "x", "\u4e2d"]
+    for lang in (None, "en", language_mix.UNKNOWN):
+        docs = spark.createDataFrame([(i, t, lang) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+        assert {r["doc_id"] for r in language_mix.keep_identified(docs).collect()} == {0, 4, 5}
+
+
 def test_index_equals_full_comparison(spark, sf001):
     import numpy as np
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
