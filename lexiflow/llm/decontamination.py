@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiflow.llm.words import mix64, slices, utf8_bytes
+from lexiflow.llm.words import mix64, slices, spread, utf8_bytes
 from lexiflow.session import materialize
 from lexiflow.sources.tables import read_table
 
@@ -118,12 +118,6 @@ def least_edits(piece: np.ndarray, region: np.ndarray, limit: int) -> tuple[int,
     return int(row[end]), end
 
 
-def _spread(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value beside every number of its range [low, high)."""
-    times = np.maximum(high - low, 0)
-    return np.repeat(values, times), np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-
-
 def cut_pieces(starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each of PIECES, where the pieces of all items begin and end; an item shorter than the longest is one piece."""
     kinds = []
@@ -164,7 +158,7 @@ def _search(items: list[tuple[int, str]]):
             hashes = gram_hashes(data)
             at = np.flatnonzero(likely[hashes >> np.uint64(44)])
             low, high = np.searchsorted(grams, hashes[at]), np.searchsorted(grams, hashes[at], side="right")
-            at, hit = _spread(at, low, high)
+            at, hit = spread(at, low, high)
             spot = place[hit]
             for shift in (0, band // 2):
                 diagonal = (at - spot + len(quoted) + shift) // band
@@ -172,8 +166,8 @@ def _search(items: list[tuple[int, str]]):
                 close = np.flatnonzero(n[group] >= needed.min(initial=1 << 40))
                 before = 0
                 for begin, end in kinds:
-                    which, piece = _spread(close, np.searchsorted(end, spot[close] + GRAM),
-                                           np.searchsorted(begin, spot[close], side="right"))
+                    which, piece = spread(close, np.searchsorted(end, spot[close] + GRAM),
+                                          np.searchsorted(begin, spot[close], side="right"))
                     keys, n = np.unique(((piece + before) << 40) | diagonal[which], return_counts=True)
                     for key in keys[n >= needed[keys >> 40]].tolist():
                         p = key >> 40

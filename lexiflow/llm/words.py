@@ -48,6 +48,12 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(a, b - a)
 
 
+def spread(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value beside every number of its range [low, high)."""
+    times = np.maximum(high - low, 0)
+    return np.repeat(values, times), np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word, and the index of each text's first word (one more at the end)."""
     gap = (data == 32) | ((data >= 9) & (data <= 13))

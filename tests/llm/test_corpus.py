@@ -222,12 +222,33 @@ def test_only_texts_without_letters_are_dropped(spark):
 
 def test_index_equals_full_comparison(spark, sf001):
     import numpy as np
+    import pyarrow as pa
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
-    index = toxicity.build_index(docs.join(spark.read.parquet(os.path.join(sf001, "labels.parquet")), "doc_id"))
-    for vector in index.vectors[:50]:
-        everything = index.vectors @ vector
-        _, similar = index.nearest(vector)
-        assert np.allclose(similar, np.sort(everything)[::-1][:len(similar)])
+    labelled = docs.join(spark.read.parquet(os.path.join(sf001, "labels.parquet")), "doc_id").where("toxic is not null")
+    index = toxicity.build_index(labelled)
+    texts = {r["doc_id"]: r["text"] for r in labelled.collect()}
+    assert set(index.ids) == {i for i, t in texts.items() if toxicity.distinct_words(pa.array([t], pa.string()))[0].size}
+
+    def dense(texts):
+        text, words, values = index.vectors(pa.array(texts))
+        vectors = np.zeros((len(texts), len(index.words)))
+        vectors[text, words] = values
+        return vectors
+
+    everything = dense([texts[i] for i in index.ids])
+    for vector, (_, similar) in zip(everything, index.nearest(pa.array([texts[i] for i in index.ids]))):
+        assert np.allclose(similar, np.sort(everything @ vector)[::-1][:len(similar)], atol=1e-5)
+
+
+def test_every_example_and_word_counts_for_toxicity(spark):
+    rng = random.Random(5)
+    texts = [prose(30, rng) + f" only{i}" for i in range(40)]
+    labelled = spark.createDataFrame([(i, t, int(i % 8 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([(i, f"only{i}") for i in range(40)] + [(99, None)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in toxicity.score_toxicity(asked, toxicity.build_index(labelled)).collect()}
+    assert found.pop(99)["evidence"] == []
+    assert all(r["evidence"][0]["doc_id"] == i for i, r in found.items())
+    assert min(found[i]["score"] for i in range(0, 40, 8)) > max(r["score"] for i, r in found.items() if i % 8)
 
 
 def test_odd_and_empty_tables(spark, odd, nothing):
