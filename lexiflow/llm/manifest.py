@@ -157,9 +157,10 @@ def prove_rows(leaves: DataFrame) -> DataFrame:
     Repeated keys are ordered by digest, and equal rows are leaves of their own.  Null keys come first.  An
     empty table has no root and an empty result.
     """
-    named = leaves.select(
+    # Written first: to sort in ranges, Spark reads its input twice.
+    named = materialize(leaves.select(
         F.coalesce(F.concat(F.lit("="), "tree"), F.lit("")).alias("tree"), "key",
-        F.col("leaf").cast("binary").alias("digest"), F.col("changed").cast("binary").alias("changed"))
+        F.col("leaf").cast("binary").alias("digest"), F.col("changed").cast("binary").alias("changed")), "leaves")
     trees = _climb(_placed(named, "leaves"))
     roots = trees[-1].select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest")
     top = _climb(_placed(roots, "groups"))
