@@ -274,3 +274,72 @@ def test_pipeline(spark, sf001):
     rows = corpus_pipeline.run(spark, sf001).collect()
     sizes = Counter(r["shard"] for r in rows)
     assert rows and max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_repetitive_texts_cost_their_length_only(spark):
+    """Rows of equal letters and short periods, as padding and encoded zeros leave them (made up for the test)."""
+    mixed = prose(9) + "q" * 60 + prose(9)
+    items = spark.createDataFrame([(1, "a" * 3000), (2, "xyz" * 400), (3, mixed)], "item_id long, text string")
+    texts = ["A" * 1_000_000, "xyz" * 100_000, "q" * 300_000, "q" * 200_000 + mixed, "b" * 90_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["edits"] for r in decontamination.find_passages(docs, items).collect()}
+    assert {k: e for k, e in found.items() if k != (2, 3)} == {(0, 1): 0, (1, 2): 0, (3, 3): 0}
+
+
+def test_passages_equal_a_plain_search(spark):
+    """Every item is compared with every place of every text, without an index."""
+    rng = random.Random(12)
+    items = [prose(n, rng) for n in (3, 12, 12, 30)]
+    plain = ["".join(c for c in i if c.isalnum()) for i in items]
+    texts = []
+    for _ in range(60):
+        copy = list(rng.choice(items))
+        for _ in range(rng.randint(0, 14)):
+            copy[rng.randrange(len(copy))] = rng.choice("xyz")
+        texts.append(prose(rng.randint(0, 6), rng) + " " + "".join(copy) + " " + prose(5, rng))
+
+    def edits(piece: str, text: str) -> int:
+        row = [0] * (len(text) + 1)
+        for i, a in enumerate(piece, 1):
+            new = [i]
+            for j, b in enumerate(text, 1):
+                new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+            row = new
+        return min(row)
+
+    want = set()
+    for d, text in enumerate("".join(c for c in t if c.isalnum()) for t in texts):
+        for i, item in enumerate(plain):
+            if len(item) < decontamination.LEAST:
+                continue
+            for size, stride in decontamination.PIECES:
+                if len(item) > size or size == 100:
+                    last = max(0, len(item) - size)
+                    pieces = [item[a:a + size] for a in (*range(0, last, stride), last)]
+                    if any(edits(p, text) <= int(len(p) * decontamination.EDITS) for p in pieces):
+                        want.add((d, i))
+    found = decontamination.find_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                          spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want and 10 < len(want) < 60
+
+
+def test_task_functions_load_without_the_package(spark, tmp_path):
+    """Executors may lack the package: everything that a task runs travels with the task."""
+    import pkgutil
+    import subprocess
+    import sys
+    from types import FunctionType
+
+    import lexiflow
+    from pyspark import cloudpickle
+    functions = []
+    for info in pkgutil.walk_packages(lexiflow.__path__, "lexiflow."):
+        module = __import__(info.name, fromlist=["_"])
+        functions += [f for f in vars(module).values() if getattr(f, "__module__", None) == info.name and callable(f)]
+    # A cached function is pickled by name, which only works where the package is installed.
+    assert len(functions) > 100 and all(isinstance(f, (FunctionType, type)) for f in functions)
+    shipped = [decontamination._search([(1, prose(40))], 24), toxicity.distinct_words, near_duplicates._sets, warc.read_records]
+    (tmp_path / "functions").write_bytes(cloudpickle.dumps(shipped))
+    code = f"import pickle; f = pickle.load(open({str(tmp_path / 'functions')!r}, 'rb')); print(len(list(f[0](iter([])))))"
+    ran = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env={"PATH": os.environ["PATH"]}, capture_output=True, text=True)
+    assert ran.stdout.strip() == "0", ran.stderr
