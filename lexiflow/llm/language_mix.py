@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiflow.llm.samples import about, fold
@@ -27,11 +27,16 @@ PENALTY = 3.0  # times half the logarithm of the length: trigrams overlap, so th
 UNKNOWN = "und"
 
 
+def letters(text: str) -> Column:
+    """The text with symbols, digits and spaces beyond ASCII blanked; null if it has no letter."""
+    return F.when(F.col(text).rlike(r"\p{L}"), F.regexp_replace(text, r"[^\p{L}\p{M}\x00-\x7F]+", " "))
+
+
 def trigram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, its trigrams' buckets and how often each occurs.
 
-    A-Z is folded, and everything in ASCII that is no letter counts as a space.
-    Trigrams of spaces only are left out: a text without letters has none.
+    A-Z is folded, and everything in ASCII that is no letter counts as a space (``letters`` does
+    the same for other characters).  Trigrams of spaces only are left out.
     """
     data, bounds = utf8_bytes(texts)
     table = np.arange(256, dtype=np.uint8)
@@ -69,7 +74,7 @@ def learn_languages(labelled: DataFrame, documents: int = LEARNED_DOCUMENTS) ->
     Needs text, lang (null: not used) and doc_id.
     """
     rows = about(labelled.where("lang is not null").select("doc_id", "lang", "text"), documents, by="lang")
-    counts = (rows.select("lang", "text").mapInArrow(_count, "lang string, bucket long, n long")
+    counts = (rows.select("lang", letters("text").alias("text")).mapInArrow(_count, "lang string, bucket long, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     table = counts.pivot_table(index="bucket", columns="lang", values="n", aggfunc="sum")
     table = table.reindex(range(BUCKETS)).fillna(0.0) + 0.5
@@ -110,7 +115,7 @@ def choose_languages(chances: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np
 
 
 def language_of(model: pd.DataFrame):
-    """A column function: text to lang_pred, score and mixture."""
+    """A column function: the ``letters`` of a text to lang_pred, score and mixture."""
     names, chances = [str(c) for c in model.columns], model.to_numpy()
     mixtures = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
@@ -137,7 +142,7 @@ def identify_languages(documents: DataFrame, model: pd.DataFrame) -> DataFrame:
     text if the model knows no language.
     """
     kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("lang_pred", "score", "mixture")]
-    found = documents.select(*kept, language_of(model)("text").alias("_found"))
+    found = documents.select(*kept, language_of(model)(letters("text")).alias("_found"))
     return found.select(*kept, "_found.lang_pred", "_found.score", "_found.mixture")
 
 
@@ -157,5 +162,5 @@ def keep_identified(documents: DataFrame) -> DataFrame:
     """
     model = learn_languages(documents)
     if model.empty:
-        return documents.where(F.col("text").rlike(r"[A-Za-z]|[^\x00-\x7F]"))
-    return documents.where(language_of(model)("text")["score"] > 0)
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    return documents.where(language_of(model)(letters("text"))["score"] > 0)

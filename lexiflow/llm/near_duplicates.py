@@ -15,8 +15,8 @@ similarity says.  The steps:
    largest component are compared with all its members by their registers,
    block by block inside the tasks, and only pairs that may reach the threshold
    leave the task.
-4. Every pair is estimated from the registers by maximum likelihood first, and
-   confirmed on both full sets.
+4. Every link is confirmed on both full sets.  Only within a bucket does a likelihood estimate
+   from the registers choose the pairs to confirm, with a wide margin.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ FINE_REGISTERS = 640  # for members of the same bucket: the first REGISTERS of t
 BASE = 1.001
 RATE = 20.0
 BLOCK = 256
-DOUBT = 8.0  # log-likelihood ratio beyond which an estimate rules a link out (four standard deviations)
+DOUBT = 18.0  # log-likelihood ratio beyond which an estimate rules a link out (six standard deviations)
 
 
 def registers(sets: list[np.ndarray], count: int = REGISTERS) -> np.ndarray:
@@ -118,15 +118,14 @@ def _confirm(threshold: float):
             if batch.num_rows == 0:
                 continue
             a, b = ([np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()] for c in ("set_a", "set_b"))
-            ra, rb = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
-                      for c in ("sketch_a", "sketch_b"))
-            maybe = may_link((ra > rb).sum(1), (ra < rb).sum(1), np.array([len(x) for x in a], float),
-                             np.array([len(x) for x in b], float), threshold)
+            least = round(100 * threshold)
             keep = np.zeros(batch.num_rows, bool)
-            for i in np.flatnonzero(maybe):
+            for i in range(batch.num_rows):
+                if 100 * min(len(a[i]), len(b[i])) < least * max(len(a[i]), len(b[i])):
+                    continue  # too different in size
                 common = len(np.intersect1d(a[i], b[i], assume_unique=True))
                 # In whole percent the test is exact, with no rounding at the threshold.
-                keep[i] = 100 * common >= round(100 * threshold) * (len(a[i]) + len(b[i]) - common)
+                keep[i] = 100 * common >= least * (len(a[i]) + len(b[i]) - common)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
     return confirm
 
@@ -213,8 +212,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("rep").alias(side), F.substring("sketch", 1, 2 * REGISTERS).alias(f"sketch_{side}"),
-                                           F.col("shingles").alias(f"set_{side}")), side)
+            pairs = pairs.join(sets.select(F.col("rep").alias(side), F.col("shingles").alias(f"set_{side}")), side)
         return pairs.mapInArrow(_confirm(threshold), "a long, b long")
 
     star = members.where("rep <> pivot").select(F.col("pivot").alias("a"), F.col("rep").alias("b")).distinct()

@@ -36,8 +36,25 @@ CHUNKS = pa.schema([
     ("chunk", pa.binary()), ("running_digest", pa.string())])
 
 
+# Spark's names of file systems and the names by which tasks open them.
+SCHEMES = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
+
+def cluster_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; without one it lies in the cluster's default file system, as for Spark's readers."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not re.match(r"\w+:", path):
+        store = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        path = where.makeQualified(store.getUri(), store.getWorkingDirectory()).toString()
+    scheme, rest = path.split(":", 1)
+    if scheme not in SCHEMES:
+        raise ValueError(f"cannot keep archives in {path}: use one of {', '.join(SCHEMES)}")
+    return f"file:///{rest.lstrip('/')}" if scheme == "file" else path
+
+
 def _open(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(path if re.match(r"\w+:", path) else f"file://{path}")
+    scheme, rest = path.split(":", 1)
+    return pyarrow.fs.FileSystem.from_uri(f"{SCHEMES[scheme]}:{rest}")
 
 
 def _digest(sha1) -> str:
@@ -88,9 +105,10 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0)
 
     Of pages with equal payloads of at least ``least_revisit_bytes`` bytes the
     one with the largest page_id is written in full; the others revisit it.  A
-    null html is an empty payload.  Pages without a page_id can revisit others
+    null html is an empty payload.  ``folder`` must be one that all executors reach.  Pages without a page_id can revisit others
     but are never referred to.
     """
+    folder = cluster_path(pages.sparkSession, folder)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     digests = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
     digests = materialize(digests.where(F.col("bytes") >= least_revisit_bytes), "payload-digests")
@@ -159,7 +177,9 @@ def read_chunks(archives: DataFrame) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, CHUNKS)
 
-    spread = archives.select("archive").repartition(max(1, archives.count()))
+    root = cluster_path(archives.sparkSession, "/").rstrip("/")
+    path = F.when(F.col("archive").rlike(r"^\w+:"), F.col("archive")).otherwise(F.concat(F.lit(root), F.col("archive")))
+    spread = archives.select(path.alias("archive")).repartition(max(1, archives.count()))
     return spread.mapInArrow(read, "archive string, record_no long, page_id long, record_type string, refers_to long, "
                                    "url string, declared_digest string, chunk_no long, chunk binary, running_digest string")
 

@@ -214,12 +214,28 @@ def test_a_text_has_only_its_own_trigrams():
 
 
 def test_only_texts_without_letters_are_dropped(spark):
-    texts = ["plain words", "12345 ?!", None, "", "x", "\u4e2d"]
+    texts = ["plain words", "12345 ?!", None, "", "x", "\u4e2d", "\u20ac 100 \u2014 200", "\u00bd \u00a3", "\u2026", "\u00a0", "\U0001f600"]
     for lang in (None, "en", language_mix.UNKNOWN):
         docs = spark.createDataFrame([(i, t, lang) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
         assert {r["doc_id"] for r in language_mix.keep_identified(docs).collect()} == {0, 4, 5}
 
 
+def test_symbols_have_no_language(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    model = language_mix.learn_languages(docs, 50)
+    text = docs.where("lang = 'de' and n_chars > 300").first()["text"]
+    texts = ["\u20ac 100 \u2014 200", "\u00bd \u00a3", "\u2026", "\u00a0", "\U0001f600", "\u0301", text, text.replace(" ", "\u2003\u2014\U0001f600")]
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language_mix.identify_languages(asked, model).collect()}
+    assert {found[i] for i in range(6)} == {("und", 0.0)} and found[6] == found[7] and found[6][0] == "de"
+
+
+def test_archives_lie_where_the_cluster_reads(spark):
+    assert warc.cluster_path(spark, "/data/x") == "file:///data/x" and warc.cluster_path(spark, "s3a://b/x") == "s3a://b/x"
+    with pytest.raises(ValueError, match="cannot keep archives"):
+        warc.cluster_path(spark, "ftp://host/x")
+
+
 def test_index_equals_full_comparison(spark, sf001):
     import numpy as np
     import pyarrow as pa
