@@ -3,9 +3,10 @@
 Writing uses Spark's CSV writer with ``"`` quoting and doubled inner quotes;
 a NULL field is written empty and unquoted, an empty string as ``""``.
 Reading maps them back apart (``nullValue`` is set to a character that never
-occurs, so only an unquoted empty field is NULL), keeps leading and trailing
-white space, and accepts quoted line breaks (``multiLine``: each part file is
-then read by one task, so write many part files for parallel reads).
+occurs, so only an unquoted empty field is NULL) and keeps leading and trailing
+white space.  Raw exports may hold quoted line breaks (``multiLine``: each part file is
+then read by one task, so write many part files for parallel reads).  The prepared
+corpus has none, as cleaning removes them, so several tasks share a large file.
 
 The tolerant reader keeps the raw text of every record whose number of fields
 differs from the header's, and counts its separators outside quotes: a record
@@ -23,7 +24,7 @@ _NEVER = "\u0000"
 
 _WRITE_OPTIONS = {"header": True, "quote": '"', "escape": '"',
                   "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READ_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True,
+_READ_OPTIONS = {"header": True, "quote": '"', "escape": '"',
                  "nullValue": _NEVER, "ignoreLeadingWhiteSpace": False,
                  "ignoreTrailingWhiteSpace": False, "mode": "PERMISSIVE"}
 
@@ -48,12 +49,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str =
              tolerant: bool = False) -> DataFrame:
     """Read with an explicit schema; ``tolerant`` skips records with extra fields."""
     full = StructType([*schema.fields, StructField(_RAW, StringType())]) if tolerant else schema
-    reader = spark.read.schema(full).options(**_READ_OPTIONS).option("encoding", encoding)
+    reader = spark.read.schema(full).options(**_READ_OPTIONS, multiLine=True).option("encoding", encoding)
     if not tolerant:
         return reader.csv(path)
     separators = F.regexp_count(F.regexp_replace(_RAW, '"[^"]*"', ""), F.lit(","))
     df = reader.option("columnNameOfCorruptRecord", _RAW).csv(path)
-    return df.where(F.coalesce(separators < len(schema), F.lit(True))).drop(_RAW)
+    # Spark refuses to read the raw record alone, so the header's width is taken from the columns.
+    width = F.size(F.array(*[F.col(c).cast("string") for c in schema.names]))
+    return df.where(F.coalesce(separators < width, F.lit(True))).drop(_RAW)
 
 
 def write_posts_csv(tweets: DataFrame, path: str, mode: str = "errorifexists") -> None:

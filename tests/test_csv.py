@@ -20,8 +20,9 @@ def test_tolerant_latin1_read(spark, scratch):
     os.makedirs(folder)
     with open(os.path.join(folder, "part-0.csv"), "wb") as f:
         f.write(RAW.encode("latin-1"))
-    got = {r["tweet_id"]: (r["sentiment"], r["sentiment_text"])
-           for r in csv_files.read_posts_csv(spark, folder).collect()}
+    posts = csv_files.read_posts_csv(spark, folder)
+    assert posts.count() == 7 and posts.select("sentiment").distinct().count() == 2
+    got = {r["tweet_id"]: (r["sentiment"], r["sentiment_text"]) for r in posts.collect()}
     assert got == {1: (0, "a, b"), 2: (1, 'say "hi"'), 4: (1, None), 5: (0, "l1\nl2"), 6: (1, "café"),
                    7: (0, "null"), 8: (1, "")}
 
@@ -40,3 +41,15 @@ def test_prepared_csv_round_trip_is_lossless(spark, sf0001):
     src = {r["tweet_id"]: tuple(r) for r in sentiment.prepare_corpus(spark, sf0001).collect()}
     assert back == src
     assert any(v[2] == "" for v in back.values())
+
+
+def test_a_large_prepared_file_is_read_by_several_tasks(spark, scratch):
+    rows = spark.range(40_000).selectExpr("id tweet_id", "cast(id % 2 as int) sentiment", "repeat('word ', 9) clean_text", "'train' split")
+    csv_files.write_prepared_csv(rows.coalesce(1), os.path.join(scratch, "prepared"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        back = csv_files.read_prepared_csv(spark, os.path.join(scratch, "prepared"))
+        assert back.rdd.getNumPartitions() > 3 and back.exceptAll(rows).count() == 0 and back.count() == 40_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
