@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.functions import text as T
 from lexiflow.functions import vectors as V
-from lexiflow.operators.answer_rank import mean_answer_ranks
+from lexiflow.operators import analogy_search
 from lexiflow.operators.embeddings import lookup_vectors
 from lexiflow.operators.features import lookup_join
 from lexiflow.operators.neighbors import cosine_top_k
@@ -89,7 +89,8 @@ def questions(pairs: DataFrame) -> DataFrame:
     return q.select("relation", "i", "j", "a", "b", "c", "d")
 
 
-def _line_vectors(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
+def line_vectors(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
+    """Relation lines with index and vector of their source (s_idx, s_vec) and target (t_idx, t_vec), null if unknown."""
     s = lookup_vectors(pairs, "source", vocab, vocab_size, "s", "left")
     return lookup_vectors(s, "target", vocab, vocab_size, "t", "left")
 
@@ -101,7 +102,7 @@ def targets(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
     the left line carries ``b - a`` and the right line ``c``.
     Columns: relation, i, j, a, b, c, d, a_idx, b_idx, c_idx, target.
     """
-    lv = _line_vectors(pairs, vocab, vocab_size)
+    lv = line_vectors(pairs, vocab, vocab_size)
     delta = F.when(F.col("s_vec").isNotNull() & F.col("t_vec").isNotNull(),
                    F.zip_with("t_vec", "s_vec", lambda x, y: x.cast("double") - y.cast("double")))
     q = question_pairs(
@@ -115,44 +116,38 @@ def targets(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
                     F.zip_with("_delta", "_cvec", lambda x, y: x + y.cast("double")).alias("target"))
 
 
-def search(tgts: DataFrame, vocab: DataFrame, k: int, exclude_inputs: bool,
-           n_questions: int | None = None, vocab_size: int | None = None) -> DataFrame:
-    """Top-k vocabulary words per question (``relation, i, j, d, rank, neighbor, similarity``)."""
-    t = tgts
-    excl = None
-    if exclude_inputs:
-        t = t.withColumn("_excl", F.array(F.col("a_idx"), F.col("b_idx"), F.col("c_idx")).cast("array<long>"))
-        excl = "_excl"
-    return cosine_top_k(t, vocab, k, key_cols=QUESTION_KEY, query_vec="target", cand_id="word_idx",
-                        cand_vec="vector", cand_name="word", carry_cols=("d",), exclude_col=excl,
-                        n_queries=n_questions, n_candidates=vocab_size)
-
-
-def hits_at_k(top: DataFrame, total: DataFrame | int, ks: Sequence[int] = (1, 3, 5),
-              group: Sequence[str] = ()) -> DataFrame:
-    """``*group, k, correct`` from search rows: questions whose d is within the first k."""
-    found = (top.where(F.col("neighbor") == F.col("d"))
-             .groupBy(*QUESTION_KEY).agg(F.min("rank").alias("_r")))
-    per_k = found.select(*[F.col(g) for g in group], F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"), "_r")
-    return per_k.groupBy(*group, "k").agg(F.count_if(F.col("_r") <= F.col("k")).alias("correct"))
-
-
-def accuracy_at_k(top: DataFrame, total: int, ks: Sequence[int] = (1, 3, 5)) -> DataFrame:
-    """``k, correct, total, accuracy`` (0.0 when total is 0)."""
-    spark = top.sparkSession
-    want = spark.createDataFrame([(k,) for k in ks], "k int")
-    hits = hits_at_k(top, total, ks)
-    return (want.join(hits, "k", "left")
+def question_totals(lines: DataFrame) -> DataFrame:
+    """``relation, total``: questions whose a, b and c have vectors, counted from the lines of ``line_vectors``.
+
+    Each line with both words asks about every other line with a known source.
+    """
+    full, source = F.count_if(F.col("s_idx").isNotNull() & F.col("t_idx").isNotNull()), F.count("s_idx")
+    return lines.groupBy("relation").agg((full * F.greatest(source - 1, F.lit(0))).cast("long").alias("total"))
+
+
+def hits_at_k(ranks: DataFrame, ks: Sequence[int] = (1, 3, 5), group: Sequence[str] = ()) -> DataFrame:
+    """``*group, k, correct`` from the ranks of right answers: how many are within the first k."""
+    per_k = ranks.select(*group, "rank", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
+    return per_k.groupBy(*group, "k").agg(F.count_if(F.col("rank") <= F.col("k")).alias("correct"))
+
+
+def accuracy_at_k(lines: DataFrame, vocab: DataFrame, vocab_size: int, exclude_inputs: bool,
+                  ks: Sequence[int] = (1, 3, 5)) -> DataFrame:
+    """``k, correct, total, accuracy`` over the questions of ``lines`` (from ``line_vectors``); 0.0 when there is none."""
+    total = question_totals(lines).agg(F.sum("total")).first()[0] or 0
+    ranks = analogy_search.answer_ranks(lines, vocab, vocab_size, max(ks), exclude_inputs)
+    want = lines.sparkSession.createDataFrame([(k,) for k in ks], "k int")
+    return (want.join(hits_at_k(ranks, ks), "k", "left")
             .select(F.col("k").cast("int"), F.coalesce("correct", F.lit(0)).cast("long").alias("correct"),
                     F.lit(total).cast("long").alias("total"),
                     (F.coalesce("correct", F.lit(0)) / F.lit(total) if total > 0 else F.lit(0.0)).alias("accuracy"))
             .orderBy("k"))
 
 
-def predictions(all_questions: DataFrame, top1_excluded: DataFrame) -> DataFrame:
-    """Best answer per question (NULL when an input is missing or nothing beats -1)."""
-    best = (top1_excluded.where((F.col("rank") == 1) & (F.col("similarity") > -1.0))
-            .select(*QUESTION_KEY, F.col("neighbor").alias("prediction"), "similarity"))
+def predictions(all_questions: DataFrame, lines: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
+    """Best answer per question other than a, b and c (NULL when an input is missing or nothing beats -1)."""
+    best = (analogy_search.best_words(lines, vocab, vocab_size, 1, exclude_inputs=True).where(F.col("similarity") > -1.0)
+            .select(*QUESTION_KEY, F.col("word").alias("prediction"), "similarity"))
     return (all_questions.select(*QUESTION_KEY, "d").join(best, QUESTION_KEY, "left")
             .withColumn("correct", F.coalesce(F.col("prediction") == F.col("d"), F.lit(False))))
 
@@ -180,9 +175,9 @@ def answer(asked: DataFrame, vocab: DataFrame, vocab_size: int, k: int = 5) -> D
 
 def relation_difficulty(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
     """``relation, n_questions, n_ranked, mean_rank`` of the right answer among all words."""
-    known = _line_vectors(pairs, vocab, vocab_size).where(F.col("s_idx").isNotNull() & F.col("t_idx").isNotNull())
+    known = line_vectors(pairs, vocab, vocab_size)
     sizes = pairs.groupBy("relation").agg(F.count(F.lit(1)).alias("n"))
-    return sizes.join(mean_answer_ranks(known, vocab, vocab_size), "relation", "left").select(
+    return sizes.join(analogy_search.mean_answer_ranks(known, vocab, vocab_size), "relation", "left").select(
         "relation", (F.col("n") * (F.col("n") - 1)).cast("long").alias("n_questions"),
         F.coalesce("n_ranked", F.lit(0)).cast("long").alias("n_ranked"), "mean_rank")
 
@@ -208,7 +203,7 @@ def oov_words(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
 
 def pair_cosines(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
     """Cosine of source and target of every relation line with both words in the vocabulary."""
-    lv = _line_vectors(pairs, vocab, vocab_size).where(F.col("s_idx").isNotNull() & F.col("t_idx").isNotNull())
+    lv = line_vectors(pairs, vocab, vocab_size).where(F.col("s_idx").isNotNull() & F.col("t_idx").isNotNull())
     return lv.select("relation", F.col("pair_idx").cast("long"), "source", "target",
                      V.cosine(F.col("s_vec"), F.col("t_vec")).alias("cosine"))
 
@@ -221,7 +216,7 @@ def relation_coverage(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> Da
     the vocabulary, F(F-1) with d as well.  Counted per line, without
     building the questions.
     """
-    lv = _line_vectors(pairs, vocab, vocab_size)
+    lv = line_vectors(pairs, vocab, vocab_size)
     per = lv.groupBy("relation").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("s_idx").isNotNull() & F.col("t_idx").isNotNull()).alias("n_full"),

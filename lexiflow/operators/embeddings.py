@@ -65,10 +65,13 @@ def quality_issues(lines: DataFrame) -> DataFrame:
 
 def lookup_vectors(df: DataFrame, word_col: str, vocab: DataFrame, vocab_size: int,
                    prefix: str, how: str = "inner") -> DataFrame:
-    """Attach ``<prefix>_idx`` and ``<prefix>_vec`` of ``word_col`` (exact lookup)."""
+    """Attach ``<prefix>_idx`` and ``<prefix>_vec`` of ``word_col`` (exact lookup).
+
+    Vectors are wide, so Spark chooses the join by their size in bytes.
+    """
     v = vocab.select(F.col("word").alias(word_col), F.col("word_idx").alias(f"{prefix}_idx"),
                      F.col("vector").alias(f"{prefix}_vec"))
-    return lookup_join(df, v, word_col, how, vocab_size)
+    return df.join(v, word_col, how)
 
 
 def pair_similarity(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:

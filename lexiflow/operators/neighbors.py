@@ -60,7 +60,7 @@ def _search_block(q: pd.DataFrame, c: pd.DataFrame, *, key_cols, carry_cols, k,
                   has_excl, exclude_self) -> pd.DataFrame:
     cols = [*key_cols, *carry_cols, "rank", "neighbor_id", "neighbor", "similarity"]
     if len(q) == 0 or len(c) == 0:
-        return pd.DataFrame({name: [] for name in cols})
+        return pd.DataFrame(columns=cols)
     C = np.stack(c["_cvec"].to_numpy()).astype(np.float64)
     cn = np.linalg.norm(C, axis=1)
     keep = cn > 0
@@ -68,7 +68,7 @@ def _search_block(q: pd.DataFrame, c: pd.DataFrame, *, key_cols, carry_cols, k,
     cid = c["_cid"].to_numpy()[keep]
     cname = c["_cname"].to_numpy()[keep]
     if len(cid) == 0:
-        return pd.DataFrame({name: [] for name in cols})
+        return pd.DataFrame(columns=cols)
     order = np.argsort(cid, kind="stable")
     C, cn, cid, cname = C[order], cn[order], cid[order], cname[order]
     Cu = C / cn[:, None]
@@ -118,7 +118,7 @@ def _search_block(q: pd.DataFrame, c: pd.DataFrame, *, key_cols, carry_cols, k,
                 out["neighbor_id"].append(int(cid[j]))
                 out["neighbor"].append(cname[j])
                 out["similarity"].append(float(S[r, j]))
-    return pd.DataFrame(out, columns=cols)
+    return pd.DataFrame(out, columns=cols, dtype=None if out["rank"] else object)
 
 
 def cosine_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, key_cols: list[str],

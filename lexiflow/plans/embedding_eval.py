@@ -10,15 +10,17 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiflow.functions import vectors as V
 from lexiflow.operators import analogy as A
 from lexiflow.operators import embeddings as E
 from lexiflow.operators import neighbors as N
+from lexiflow.operators.analogy_search import answer_ranks, best_words
 from lexiflow.session import materialize, new_run_dir, stable_run_dir
-from lexiflow.sources import committed, vector_text
+from lexiflow.sources import vector_text
 from lexiflow.sources.tables import read_table
 from lexiflow.sources.text_files import read_relation_files, read_word_pairs_csv
 
@@ -141,71 +143,62 @@ def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.pair_cosines(_pairs(spark, data_dir), vocab, n)
 
 
-def _targets(spark, data_dir, vocab: DataFrame | None = None, n: int | None = None):
-    if vocab is None:
-        vocab, n = vocabulary_table(spark, data_dir)
+def _analogies(spark, data_dir) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """Relation pairs, the same with vectors, the vocabulary and its size; all used more than once."""
+    vocab, n = vocabulary_table(spark, data_dir)
     pairs = _pairs(spark, data_dir)
-    t = A.targets(pairs, vocab, n).persist(StorageLevel.MEMORY_AND_DISK)
-    return vocab, n, pairs, t
+    return pairs, A.line_vectors(pairs, vocab, n).persist(StorageLevel.MEMORY_AND_DISK), vocab, n
 
 
 def analogy_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target vector b - a + c of every in-vocabulary question."""
-    _, _, _, t = _targets(spark, data_dir)
-    return t.select("relation", "i", "j", "target")
+    vocab, n = vocabulary_table(spark, data_dir)
+    return A.targets(_pairs(spark, data_dir), vocab, n).select("relation", "i", "j", "target")
 
 
 def cosine_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five closest vocabulary words per in-vocabulary question, inputs kept."""
-    vocab, n, _, t = _targets(spark, data_dir)
-    return A.search(t, vocab, k, exclude_inputs=False, vocab_size=n).select(
-        "relation", "i", "j", "rank", F.col("neighbor").alias("word"), "similarity")
+    _, lines, vocab, n = _analogies(spark, data_dir)
+    return best_words(lines, vocab, n, k, exclude_inputs=False)
 
 
 def analogy_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best answer other than a, b, c for every question (NULL when none)."""
-    vocab, n, pairs, t = _targets(spark, data_dir)
-    top1 = A.search(t, vocab, 1, exclude_inputs=True, vocab_size=n)
-    return A.predictions(A.questions(pairs), top1).select(
+    pairs, lines, vocab, n = _analogies(spark, data_dir)
+    return A.predictions(A.questions(pairs), lines, vocab, n).select(
         "relation", "i", "j", "d", "prediction", "similarity", "correct")
 
 
 def analogy_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-1 accuracy over all questions; missing words count as wrong."""
-    p = analogy_predict(spark, data_dir)
-    agg = p.agg(F.count_if("correct").alias("correct"), F.count(F.lit(1)).alias("total"))
-    return agg.select(F.col("correct").cast("long"), F.col("total").cast("long"),
-                      F.when(F.col("total") > 0, F.col("correct") / F.col("total")).otherwise(0.0).alias("accuracy"))
-
-
-def _accuracy_at_k(spark, data_dir, exclude_inputs: bool, vocab: DataFrame | None = None,
-                   n: int | None = None) -> DataFrame:
-    vocab, n, _, t = _targets(spark, data_dir, vocab, n)
-    total = t.count()
-    top = A.search(t, vocab, 5, exclude_inputs=exclude_inputs, n_questions=total, vocab_size=n)
-    return A.accuracy_at_k(top, total)
+    pairs, lines, vocab, n = _analogies(spark, data_dir)
+    correct = A.accuracy_at_k(lines, vocab, n, True, ks=(1,)).select("correct")
+    sizes = pairs.groupBy("relation").agg(F.count(F.lit(1)).alias("n"))
+    total = sizes.agg(F.coalesce(F.sum(F.col("n") * (F.col("n") - 1)), F.lit(0)).cast("long").alias("total"))
+    return correct.crossJoin(total).select(  # one row each
+        "correct", "total", F.when(F.col("total") > 0, F.col("correct") / F.col("total")).otherwise(0.0).alias("accuracy"))
 
 
 def analogy_accuracy_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy at 1, 3, 5 with a, b, c excluded; questions with missing inputs skipped."""
-    return _accuracy_at_k(spark, data_dir, True)
+    _, lines, vocab, n = _analogies(spark, data_dir)
+    return A.accuracy_at_k(lines, vocab, n, exclude_inputs=True)
 
 
 def analogy_accuracy_at_k_with_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy at 1, 3, 5 with a, b, c kept as candidates."""
-    return _accuracy_at_k(spark, data_dir, False)
+    _, lines, vocab, n = _analogies(spark, data_dir)
+    return A.accuracy_at_k(lines, vocab, n, exclude_inputs=False)
 
 
 def analogy_accuracy_by_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy at 1, 3, 5 per relation file, inputs kept."""
-    vocab, _, pairs, t = _targets(spark, data_dir)
-    top = A.search(t, vocab, 5, exclude_inputs=False)
-    hits = A.hits_at_k(top, 0, group=["relation"])
+    pairs, lines, vocab, n = _analogies(spark, data_dir)
+    hits = A.hits_at_k(answer_ranks(lines, vocab, n, 5, exclude_inputs=False), group=["relation"])
     sizes = pairs.groupBy("relation").agg(F.count(F.lit(1)).alias("_n"))
-    totals = t.groupBy("relation").agg(F.count(F.lit(1)).alias("total"))
     ks = F.explode(F.array(F.lit(1), F.lit(3), F.lit(5))).alias("k")
     grid = sizes.select("relation", (F.col("_n") * (F.col("_n") - 1)).alias("n_questions"), ks)
-    out = (grid.join(totals, "relation", "left").join(hits, ["relation", "k"], "left")
+    out = (grid.join(A.question_totals(lines), "relation", "left").join(hits, ["relation", "k"], "left")
            .fillna(0, ["total", "correct"]))
     return out.select("relation", F.col("k").cast("int"), F.col("n_questions").cast("long"),
                       F.col("total").cast("long"), F.col("correct").cast("long"),
@@ -232,48 +225,46 @@ def _input_fingerprint(spark, data_dir) -> str:
     return hashlib.sha1(repr((tuple(v), tuple(a))).encode()).hexdigest()[:16]
 
 
+def _finished_chunks(spark: SparkSession, state: str) -> set[int]:
+    try:
+        return {r["chunk"] for r in spark.read.parquet(state).select("chunk").distinct().collect()}
+    except AnalysisException:  # no chunk has been written yet
+        return set()
+
+
 def analogy_evaluation_resumable(spark: SparkSession, data_dir: str, chunk_questions: int = 50_000,
                                  state_dir: str | None = None, max_chunks: int | None = None) -> DataFrame:
-    """Accuracy at 1, 3, 5 (inputs kept), computed in checkpointed chunks.
+    """Accuracy at 1, 3, 5 (inputs kept), computed in chunks that a restarted run does not repeat.
 
-    Questions are split by a hash of their key into chunks of about
-    ``chunk_questions`` questions.  Each
-    finished chunk writes its hit counts under ``state_dir``; a restarted run
-    skips finished chunks.  ``max_chunks`` stops after that many new chunks
+    Relation lines are split by a hash into chunks whose questions number about ``chunk_questions``.  Each
+    finished chunk is a partition of the table in ``state_dir``, with its hits; a chunk
+    appears there as a whole or not at all.  ``max_chunks`` stops after that many new chunks
     (a deliberate stop).  The final result fails unless every chunk is
     present and the chunk totals add up to the number of questions.
     """
-    vocab, _, _, t = _targets(spark, data_dir)
-    expected = t.count()
+    _, lines, vocab, n = _analogies(spark, data_dir)
+    expected = A.question_totals(lines).agg(F.sum("total")).first()[0] or 0
     n_chunks = max(1, -(-expected // chunk_questions))
     key = f"{_input_fingerprint(spark, data_dir)}-{n_chunks}"
     state = state_dir or stable_run_dir(spark, "analogy_evaluation", key)
-    chunked = t.withColumn("_chunk", F.pmod(F.xxhash64(*A.QUESTION_KEY), F.lit(n_chunks)).cast("int"))
-    new = 0
-    for c in range(n_chunks):
-        if f"chunk={c}" in committed.committed_units(spark, state):
-            continue
-        if max_chunks is not None and new >= max_chunks:
-            break
-        part = chunked.where(F.col("_chunk") == c).drop("_chunk")
-        top = A.search(part, vocab, 5, exclude_inputs=False)
-        hits = A.hits_at_k(top, 0)
-        n_part = part.agg(F.count(F.lit(1)).alias("total"))
-        rows = (n_part.select(F.explode(F.array(F.lit(1), F.lit(3), F.lit(5))).alias("k"), "total")
+    source = F.count("s_idx").over(Window.partitionBy("relation"))
+    chunked = lines.withColumn("known", source).withColumn("chunk", F.pmod(F.xxhash64("relation", "pair_idx"), F.lit(n_chunks)))
+    done = _finished_chunks(spark, state)
+    for c in [c for c in range(n_chunks) if c not in done][:max_chunks]:
+        part = chunked.withColumn("asks", F.col("chunk") == c)
+        total = part.where("asks and s_idx is not null and t_idx is not null").agg(
+            F.coalesce(F.sum(F.col("known") - 1), F.lit(0)).alias("total"))
+        hits = A.hits_at_k(answer_ranks(part, vocab, n, 5, exclude_inputs=False))
+        rows = (total.select(F.explode(F.array(F.lit(1), F.lit(3), F.lit(5))).alias("k"), "total")
                 .join(hits, "k", "left").fillna(0, ["correct"])
-                .select(F.lit(c).alias("chunk"), F.col("k").cast("int"), F.col("correct").cast("long"),
-                        F.col("total").cast("long")))
-        committed.write_unit(rows.coalesce(1), state, f"chunk={c}")
-        new += 1
-    done = committed.committed_units(spark, state)
-    missing = [c for c in range(n_chunks) if f"chunk={c}" not in done]
+                .select(F.col("k").cast("int"), F.col("correct").cast("long"), F.col("total").cast("long")))
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{state}/chunk={c}")
+    missing = sorted(set(range(n_chunks)) - _finished_chunks(spark, state))
     if missing:
         raise RuntimeError(f"analogy evaluation incomplete: chunks {missing} not finished; rerun to resume")
-    parts = committed.read_units(spark, state)
-    chunks_seen = parts.select("chunk").distinct().count()
-    result = parts.groupBy("k").agg(F.sum("correct").alias("correct"), F.sum("total").alias("total"))
+    result = spark.read.parquet(state).groupBy("k").agg(F.sum("correct").alias("correct"), F.sum("total").alias("total"))
     got = result.agg(F.max("total")).collect()[0][0] or 0
-    if chunks_seen != n_chunks or got != expected:
+    if got != expected:
         raise RuntimeError(f"analogy evaluation lost questions: {got} counted, {expected} expected")
     return result.select(F.col("k").cast("int"), F.col("correct").cast("long"), F.col("total").cast("long"),
                          F.when(F.col("total") > 0, F.col("correct") / F.col("total")).otherwise(0.0)
@@ -297,10 +288,8 @@ def embedding_metrics(lines: DataFrame, rated: DataFrame, relation_lines: DataFr
     vocab = E.index_vocabulary(lines).persist(StorageLevel.MEMORY_AND_DISK)
     n = vocab.count()
     rho = E.spearman(E.pair_similarity(rated, vocab, n)).collect()[0]["spearman"]
-    questions = A.targets(A.relation_pairs(relation_lines), vocab, n).persist(StorageLevel.MEMORY_AND_DISK)
-    total = questions.count()
-    top = A.search(questions, vocab, max(ks), exclude_inputs=False, n_questions=total, vocab_size=n)
-    accuracy = [(f"top{r['k']}_accuracy", r["accuracy"]) for r in A.accuracy_at_k(top, total, ks).collect()]
+    questions = A.line_vectors(A.relation_pairs(relation_lines), vocab, n).persist(StorageLevel.MEMORY_AND_DISK)
+    accuracy = [(f"top{r['k']}_accuracy", r["accuracy"]) for r in A.accuracy_at_k(questions, vocab, n, False, ks).collect()]
     questions.unpersist()
     vocab.unpersist()
     rows = [("vocabulary_size", float(n)), ("dimension", float(width)), ("spearman", rho), *accuracy]

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexiflow.functions import text as T
-from lexiflow.sources import committed
 from lexiflow.sources.tables import TWEETS_SCHEMA
 
 
@@ -64,9 +63,8 @@ def score_incremental(spark: SparkSession, source_dir: str, stop_words: DataFram
                       out_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Score each new distinct post with a saved model; one output folder per micro-batch.
 
-    Each micro-batch is written once as its own committed unit, so a batch
-    replayed after a failure finds its output already committed (or writes
-    it afresh if the earlier attempt never committed).
+    Each micro-batch is a partition of the output table, so a batch replayed
+    after a failure replaces what its first attempt wrote.
     """
     from lexiflow.plans.sentiment import score_with_saved_model
     words = T.load_stopword_list(stop_words)
@@ -75,7 +73,7 @@ def score_incremental(spark: SparkSession, source_dir: str, stop_words: DataFram
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         scored = score_with_saved_model(batch.sparkSession, batch, model_dir)
-        committed.write_unit(scored, out_dir, f"batch={epoch}")
+        _write_batch(scored, out_dir, epoch)
 
     writer = cleaned.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _run(spark, writer, available_now)
@@ -97,15 +95,19 @@ def count_terms(spark: SparkSession, source_dir: str, stop_words: DataFrame, out
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         counts = batch.groupBy("label", "term").agg(F.count(F.lit(1)).alias("n"))
-        committed.write_unit(counts, out_dir, f"batch={epoch}")
+        _write_batch(counts, out_dir, epoch)
 
     writer = found.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _run(spark, writer, available_now)
 
 
+def _write_batch(rows: DataFrame, out_dir: str, epoch: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={epoch}")
+
+
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The committed micro-batch outputs of a stream as one table."""
-    return committed.read_units(spark, out_dir)
+    """The output of all micro-batches as one table, with the batch number in ``batch``."""
+    return spark.read.parquet(out_dir)
 
 
 def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -122,9 +124,7 @@ def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
               .agg(F.count(F.lit(1)).alias("n_tweets")))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select(F.col("window.start").alias("window_start"), "sentiment", "n_tweets",
-                            F.lit(epoch).cast("long").alias("batch"))
-        committed.write_unit(rows, out_dir, f"batch={epoch}")
+        _write_batch(batch.select(F.col("window.start").alias("window_start"), "sentiment", "n_tweets"), out_dir, epoch)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -133,7 +133,7 @@ def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
 
 def latest_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current count per window: the row of the latest batch for each key."""
-    rows = committed.read_units(spark, out_dir)
+    rows = read_batches(spark, out_dir)
     latest = rows.groupBy("window_start", "sentiment").agg(
         F.max_by("n_tweets", "batch").alias("n_tweets"))
     return latest.select("window_start", "sentiment", F.col("n_tweets").cast("long"))

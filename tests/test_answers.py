@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lexiflow.operators import analogy as A
-from lexiflow.operators import answer_rank
+from lexiflow.operators import analogy_search
 
 
 def _vocabulary(spark, vectors):
@@ -20,9 +20,9 @@ def _cosines(vectors, target):
 
 
 def test_mean_rank_of_right_answers(spark, monkeypatch):
-    monkeypatch.setattr(answer_rank, "LINE_BLOCK", 3)
-    monkeypatch.setattr(answer_rank, "WORD_BLOCK", 16)
-    monkeypatch.setattr(answer_rank, "LINES_PER_TASK", 8)
+    monkeypatch.setattr(analogy_search, "LINE_BLOCK", 3)
+    monkeypatch.setattr(analogy_search, "WORD_BLOCK", 16)
+    monkeypatch.setattr(analogy_search, "LINES_PER_TASK", 8)
     rng = np.random.default_rng(5)
     vectors = rng.integers(-2, 3, (50, 4)).astype(float)  # small whole numbers: many equal cosines
     vectors[7] = 0
@@ -46,6 +46,47 @@ def test_mean_rank_of_right_answers(spark, monkeypatch):
         assert mean_rank == (pytest.approx(np.mean(ranks)) if ranks else None)
 
 
+@pytest.mark.parametrize("exclude", [False, True])
+@pytest.mark.parametrize("blocks", [(3, 16, 8), (512, 8192, 8192)])
+def test_best_words_and_ranks_equal_brute_force(spark, monkeypatch, blocks, exclude):
+    for name, size in zip(("LINE_BLOCK", "WORD_BLOCK", "LINES_PER_TASK"), blocks):
+        monkeypatch.setattr(analogy_search, name, size)
+    monkeypatch.setattr(analogy_search, "WORDS_PER_MAXIMUM", 4)
+    rng = np.random.default_rng(7)
+    vectors = rng.integers(-2, 3, (60, 4)).astype(float)  # small whole numbers: many equal cosines
+    vectors[9] = 0
+    own = [(1, 2), (3, 4), (5, 6), (8, 9), (1, 99), (99, 1), (9, 3), (6, 5), (7, 7)]
+    pairs = spark.createDataFrame([("r", i, f"w{a}", f"w{b}") for i, (a, b) in enumerate(own)],
+                                  "relation string, pair_idx long, source string, target string")
+    vocab = _vocabulary(spark, vectors)
+    lines = A.line_vectors(pairs, vocab, 60)
+    top, asked, ranks = {}, 0, {}
+    for r in analogy_search.best_words(lines, vocab, 60, 30, exclude).orderBy("rank").collect():
+        top.setdefault((r["i"], r["j"]), []).append((r["word"], r["similarity"]))
+    for r in analogy_search.answer_ranks(lines, vocab, 60, 30, exclude).collect():
+        ranks[r["i"], r["j"]] = r["rank"]
+    want_ranks = {}
+    for i, (a, b) in enumerate(own):
+        for j, (c, d) in enumerate(own):
+            if i == j or max(a, b, c) >= 60:
+                continue
+            asked += 1
+            target = vectors[b] - vectors[a] + vectors[c]
+            if not target.any():
+                assert (i, j) not in top
+                continue
+            cosines = _cosines(vectors, target)
+            if exclude:
+                cosines[[a, b, c]] = -np.inf
+            best = np.lexsort((np.arange(60), -np.round(cosines, 9)))[:30]
+            assert [w for w, _ in top[i, j]] == [f"w{w}" for w in best]
+            assert [s for _, s in top[i, j]] == pytest.approx(cosines[best].tolist())
+            if d < 60 and cosines[d] > -np.inf and d in best:
+                want_ranks[i, j] = best.tolist().index(d) + 1
+    assert ranks == want_ranks and len(ranks) > 2
+    assert A.question_totals(lines).first()["total"] == asked
+
+
 def test_answers_to_own_questions(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(40, 5)).astype(np.float32).astype(float)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexiflow.operators import analogy as A
 from lexiflow.operators import embeddings as E
+from lexiflow.operators.analogy_search import best_words
 
 VECTORS = [("man", [1, 0, 0]), ("woman", [1, 1, 0]), ("king", [1, 0, 3]), ("queen", [1, 2, 3]),
            ("apple", [-1, 0, 0]), ("pear", [-2, 1, 0])]
@@ -74,15 +75,13 @@ def test_relations_and_questions(pairs):
 
 
 def test_accuracy_variants(spark, vocab, pairs):
-    t = A.targets(pairs, vocab, 6).persist()
-    assert t.count() == 4
-    top = A.search(t, vocab, 5, exclude_inputs=False)
-    top_ex = A.search(t, vocab, 5, exclude_inputs=True)
-    with_inputs = {r["k"]: (r["correct"], r["total"]) for r in A.accuracy_at_k(top, 4).collect()}
-    excluded = {r["k"]: (r["correct"], r["total"]) for r in A.accuracy_at_k(top_ex, 4).collect()}
+    assert A.targets(pairs, vocab, 6).count() == 4
+    lines = A.line_vectors(pairs, vocab, 6)
+    with_inputs = {r["k"]: (r["correct"], r["total"]) for r in A.accuracy_at_k(lines, vocab, 6, False).collect()}
+    excluded = {r["k"]: (r["correct"], r["total"]) for r in A.accuracy_at_k(lines, vocab, 6, True).collect()}
     assert with_inputs == {1: (2, 4), 3: (2, 4), 5: (2, 4)}
     assert excluded == {1: (2, 4), 3: (2, 4), 5: (2, 4)}
-    pred = A.predictions(A.questions(pairs), A.search(t, vocab, 1, exclude_inputs=True))
+    pred = A.predictions(A.questions(pairs), lines, vocab, 6)
     rows = {(r["i"], r["j"]): r for r in pred.collect()}
     assert len(rows) == 12 and sum(r["correct"] for r in rows.values()) == 2
     assert rows[(0, 1)]["prediction"] == "queen"
@@ -91,17 +90,15 @@ def test_accuracy_variants(spark, vocab, pairs):
 
 
 def test_inputs_kept_or_excluded_differ(spark, vocab):
-    q = spark.createDataFrame([("r", 0, 1, "man", "woman", "queen", "king")],
-                              "relation string, i long, j long, a string, b string, c string, d string")
-    v = vocab.select("word", "word_idx", "vector")
-    idx = {r["word"]: (r["word_idx"], [float(x) for x in r["vector"]]) for r in v.collect()}
-    a, b, c = idx["man"], idx["woman"], idx["queen"]
-    target = [bb - aa + cc for aa, bb, cc in zip(a[1], b[1], c[1])]
-    t = q.withColumn("a_idx", F.lit(a[0])).withColumn("b_idx", F.lit(b[0])).withColumn("c_idx", F.lit(c[0])) \
-        .withColumn("target", F.array(*[F.lit(x) for x in target]))
-    kept = {r["rank"]: r["neighbor"] for r in A.search(t, vocab, 2, exclude_inputs=False).collect()}
-    excl = {r["rank"]: r["neighbor"] for r in A.search(t, vocab, 2, exclude_inputs=True).collect()}
-    assert kept[1] == "queen" and kept[2] == "king" and excl[1] == "king"
+    pairs = spark.createDataFrame([("r", 0, "man", "woman"), ("r", 1, "queen", "king")],
+                                  "relation string, pair_idx long, source string, target string")
+    lines = A.line_vectors(pairs, vocab, 6)
+
+    def found(exclude):
+        rows = best_words(lines, vocab, 6, 2, exclude).where("i = 0").collect()
+        return {r["rank"]: r["word"] for r in rows}
+
+    assert found(False) == {1: "queen", 2: "king"} and found(True)[1] == "king"
 
 
 def test_oov_words_costs(spark, vocab, pairs):

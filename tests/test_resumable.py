@@ -1,4 +1,4 @@
-"""Write-once output units and the resumable analogy evaluation."""
+"""The resumable analogy evaluation."""
 
 from __future__ import annotations
 
@@ -8,19 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexiflow.plans import embedding_eval
-from lexiflow.sources import committed
-
-
-def test_units_ignore_failed_attempts_and_write_once(spark, scratch):
-    root = os.path.join(scratch, "units")
-    os.makedirs(os.path.join(root, "chunk=0@dead"))          # an attempt that never committed
-    with open(os.path.join(root, "chunk=0@dead", "part-0.parquet"), "w") as f:
-        f.write("partial")
-    df = spark.createDataFrame([(1,)], "x int")
-    first = committed.write_unit(df, root, "chunk=0")
-    again = committed.write_unit(spark.createDataFrame([(2,)], "x int"), root, "chunk=0")
-    assert first == again
-    assert [r["x"] for r in committed.read_units(spark, root).collect()] == [1]
 
 
 def test_resumable_evaluation_stops_resumes_and_matches(spark, sf001, scratch):
@@ -28,11 +15,13 @@ def test_resumable_evaluation_stops_resumes_and_matches(spark, sf001, scratch):
     with pytest.raises(RuntimeError, match="incomplete"):
         embedding_eval.analogy_evaluation_resumable(spark, sf001, chunk_questions=40, state_dir=state,
                                                     max_chunks=2)
-    done = committed.committed_units(spark, state)
-    assert len(done) == 2
+    chunk = os.path.join(state, "chunk=1")
+    files = sorted(os.listdir(chunk))
+    assert sorted(os.listdir(state)) == ["chunk=0", "chunk=1"]
+    os.makedirs(os.path.join(state, "chunk=2", "_temporary"))  # an attempt that broke off
     got = {r["k"]: (r["correct"], r["total"]) for r in embedding_eval.analogy_evaluation_resumable(
         spark, sf001, chunk_questions=40, state_dir=state).collect()}
-    assert committed.committed_units(spark, state)  # resumed, earlier chunks kept
+    assert sorted(os.listdir(chunk)) == files and len(os.listdir(state)) > 3  # resumed, earlier chunks kept
     want = {r["k"]: (r["correct"], r["total"])
             for r in embedding_eval.analogy_accuracy_at_k_with_inputs(spark, sf001).collect()}
     assert got == want
