@@ -167,20 +167,28 @@ def cosine_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, key_cols:
     c = c.withColumn("_cb", F.pmod(F.col("_cid"), F.lit(b_c)).cast("int"))
     c = c.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(b_q - 1))))
 
-    qschema = queries.select(*key_cols, *carry_cols).schema
-    out_schema = StructType([*qschema.fields,
+    return search_groups(q, c, ["_qb", "_cb"], k, key_cols=key_cols, carry_cols=carry_cols, precision=precision,
+                         has_excl=bool(exclude_col), exclude_self=bool(exclude_self_col), merge=b_c > 1)
+
+
+def search_groups(q: DataFrame, c: DataFrame, groups: list[str], k: int, *, key_cols: list[str],
+                  carry_cols: tuple[str, ...] = (), precision: str = "float64", has_excl: bool = False,
+                  exclude_self: bool = False, merge: bool = True) -> DataFrame:
+    """Search the queries and candidates that share the values of ``groups``; ``merge`` the winners of several groups.
+
+    ``q`` holds the key and carry columns and ``_qvec`` (``_excl``, ``_qid``); ``c`` holds ``_cid``, ``_cvec`` and ``_cname``.
+    """
+    out_schema = StructType([*q.select(*key_cols, *carry_cols).schema.fields,
                              StructField("rank", IntegerType()), StructField("neighbor_id", LongType()),
                              StructField("neighbor", StringType()), StructField("similarity", DoubleType())])
     keys, carry = list(key_cols), list(carry_cols)
-    has_excl, ex_self = bool(exclude_col), bool(exclude_self_col)
 
     def run(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         return _search_block(qpdf, cpdf, key_cols=keys, carry_cols=carry, k=k, precision=precision,
-                             has_excl=has_excl, exclude_self=ex_self)
+                             has_excl=has_excl, exclude_self=exclude_self)
 
-    local = (q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb"))
-             .applyInPandas(run, out_schema))
-    if b_c == 1:
+    local = q.groupBy(*groups).cogroup(c.groupBy(*groups)).applyInPandas(run, out_schema)
+    if not merge:
         return local
     w = Window.partitionBy(*key_cols).orderBy(F.desc("similarity"), F.asc("neighbor_id"))
     return (local.withColumn("rank", F.row_number().over(w).cast("int"))

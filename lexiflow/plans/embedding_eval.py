@@ -19,6 +19,7 @@ from lexiflow.operators import analogy as A
 from lexiflow.operators import embeddings as E
 from lexiflow.operators import neighbors as N
 from lexiflow.operators.analogy_search import answer_ranks, best_words
+from lexiflow.operators.vector_index import WORTHWHILE, build_index, search_index
 from lexiflow.session import materialize, new_run_dir, stable_run_dir
 from lexiflow.sources import vector_text
 from lexiflow.sources.tables import read_table
@@ -333,16 +334,19 @@ def vocabulary_knn_graph(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Ten nearest neighbours screened in single precision and re-ranked exactly.
+    """About 95% of the ten nearest neighbours of every word (0.9 at least), with exact similarities.
 
-    Similarities are exact; the neighbour set can differ from the exact graph
-    only where single-precision rounding reorders candidates just outside the
-    screening margin, so recall stays near 1.
+    Words search the nearest cells of an index.  Where the vectors have no clusters, cells would not spare enough
+    comparisons, and all pairs are screened in single precision instead.
     """
-    v = _nonzero_vocab(spark, data_dir)
-    top = N.cosine_top_k(v, v, k, key_cols=["word"], query_vec="vector", cand_id="word_idx",
-                       cand_vec="vector", cand_name="word", exclude_self_col="word_idx",
-                       carry_cols=("word_idx",), precision="float32")
+    v = _nonzero_vocab(spark, data_dir).select("word", F.col("word_idx").cast("long").alias("word_idx"), "vector")
+    index, share = build_index(v, "word_idx", "vector", k)
+    if share <= WORTHWHILE:
+        top = search_index(index, v, v, k, key="word_idx", vector="vector", carry_cols=("word",), cand_name="word")
+    else:
+        top = N.cosine_top_k(v, v, k, key_cols=["word"], query_vec="vector", cand_id="word_idx",
+                             cand_vec="vector", cand_name="word", exclude_self_col="word_idx",
+                             carry_cols=("word_idx",), precision="float32")
     return top.select("word", "rank", "neighbor", "similarity")
 
 
