@@ -23,7 +23,6 @@ from lexiflow.functions import text as T
 from lexiflow.functions import vectors as V
 from lexiflow.operators import analogy_search
 from lexiflow.operators.embeddings import lookup_vectors
-from lexiflow.operators.features import lookup_join
 from lexiflow.operators.neighbors import cosine_top_k
 from lexiflow.operators.ranking import row_positions, shift_bucket
 
@@ -59,7 +58,7 @@ def relation_pairs(lines: DataFrame, top_level_only: bool = True) -> DataFrame:
 def _blocked(pairs: DataFrame, block: int) -> DataFrame:
     sizes = pairs.groupBy("relation").agg(F.count(F.lit(1)).alias("_n"))
     # one row per relation file
-    with_n = lookup_join(pairs, sizes, "relation", "inner")
+    with_n = pairs.join(sizes, "relation")
     return with_n.withColumn("_nb", F.expr(f"cast((_n + {block - 1}) div {block} as int)"))
 
 
@@ -192,10 +191,10 @@ def oov_words(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
     sizes = pairs.groupBy("relation").agg(F.count(F.lit(1)).alias("n"))
     per_line = pairs.select("relation", "pair_idx", "source",
                             F.explode(F.array_distinct(F.array("source", "target"))).alias("word"))
-    missing = lookup_join(per_line, vocab.select("word"), "word", "left_anti", vocab_size)
+    missing = per_line.join(vocab.select("word"), "word", "left_anti")
     per_rel = missing.groupBy("relation", "word").agg(
         F.count(F.lit(1)).alias("L"), F.count_if(F.col("source") == F.col("word")).alias("M"))
-    joined = lookup_join(per_rel, sizes, "relation", "inner")
+    joined = per_rel.join(sizes, "relation")
     skipped = F.col("L") * (F.col("n") - 1) + F.col("M") * (F.col("n") - F.col("L"))
     return joined.groupBy("word").agg(F.sum("L").cast("long").alias("n_lines"),
                                       F.sum(skipped).cast("long").alias("n_questions_skipped"))

@@ -111,13 +111,14 @@ def fit(weights: DataFrame, train_docs: DataFrame, label: str, vocab_size: int,
     pivoted = weights.groupBy("term").pivot(label, classes).agg(F.sum("weight"))
     sums = F.array(*[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).cast("double") for c in classes])
     # one row per vocabulary term; persisted because totals, scoring and
-    # saving all read it
-    table = cached = pivoted.select("term", sums.alias("feature_sums")).persist(StorageLevel.MEMORY_AND_DISK)
+    # saving all read it, and Spark then knows its size
+    table = pivoted.select("term", sums.alias("feature_sums"))
+    if idf is not None:
+        table = lookup_join(table, idf.select("term", "idf"), "term", "left")
+    table = cached = table.persist(StorageLevel.MEMORY_AND_DISK)
     total_row = table.agg(*[F.sum(F.col("feature_sums")[i]).alias(f"t{i}")
                             for i in range(len(classes))]).collect()[0]
     totals = [float(total_row[i] or 0.0) for i in range(len(classes))]
-    if idf is not None:
-        table = lookup_join(table, idf.select("term", "idf"), "term", "left", vocab_size)
     table = table.withColumn("log_likelihoods",
                              _log_likelihoods(F.col("feature_sums"), totals, alpha, vocab_size))
     label_type = dict(train_docs.dtypes)[label]
@@ -138,8 +139,7 @@ def score(model: NaiveBayesModel, counts: DataFrame, docs: DataFrame, id_col: st
     """
     n = len(model.classes)
     cols = ["term", "log_likelihoods"] + (["idf"] if weighting == "tfidf" else [])
-    joined = lookup_join(counts.select(id_col, "term", value_col), model.table.select(*cols),
-                         "term", "inner", model.vocab_size)
+    joined = lookup_join(counts.select(id_col, "term", value_col), model.table.select(*cols), "term")
     if weighting == "tfidf":
         raw = F.col(value_col) * F.col("idf")
     elif weighting == "raw":

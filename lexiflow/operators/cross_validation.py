@@ -50,11 +50,11 @@ def cross_validated_accuracy(docs: DataFrame, id_col: str, label: str, text: str
     idf = (df_model.join(F.broadcast(n_train), "m")  # one row per model
            .select("m", "term", (F.log((F.lit(1.0) + F.col("n_train")) / (F.lit(1.0) + F.col("df")))
                                  + F.lit(1.0)).alias("idf"))).persist(StorageLevel.MEMORY_AND_DISK)
-    idf_rows = idf.count()
+    idf.count()  # from here on Spark knows its size
 
     # training weights of every model
     train = counts.select(id_col, label, "term", "count", F.explode(others).alias("m"))
-    raw = features.lookup_join(train, idf, ["m", "term"], "inner", idf_rows)
+    raw = features.lookup_join(train, idf, ["m", "term"])
     raw = raw.withColumn("_raw", F.col("count") * F.col("idf"))
     per_doc = Window.partitionBy("m", id_col)
     weights = raw.withColumn("weight", F.col("_raw") / F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(per_doc)))
@@ -66,7 +66,8 @@ def cross_validated_accuracy(docs: DataFrame, id_col: str, label: str, text: str
              .select("m", "term", F.array(*[
                  F.log(F.col(f"_s{i}") + F.lit(alpha)) - F.log(F.col(f"_t{i}") + F.lit(alpha) * F.col("V"))
                  for i in range(len(classes))]).alias("ll")))
-    model = features.lookup_join(model, idf, ["m", "term"], "inner", idf_rows)
+    model = features.lookup_join(model, idf, ["m", "term"]).persist(StorageLevel.MEMORY_AND_DISK)
+    model.count()
 
     # priors per model: ln(N_mc / N_m); a class absent from a model's training rows is never predicted
     prior_rows = model_class.join(F.broadcast(n_train), "m").select(
@@ -77,7 +78,7 @@ def cross_validated_accuracy(docs: DataFrame, id_col: str, label: str, text: str
 
     # score every row with the model of its own fold
     test = counts.select(id_col, "term", "count", F.col("fold").alias("m"))
-    joined = features.lookup_join(test, model, ["m", "term"], "inner", idf_rows)
+    joined = features.lookup_join(test, model, ["m", "term"])
     r = F.col("count") * F.col("idf")
     per = joined.groupBy(id_col).agg(F.sqrt(F.sum(r * r)).alias("_norm"),
                                      *[F.sum(r * F.col("ll")[i]).alias(f"_d{i}") for i in range(len(classes))])

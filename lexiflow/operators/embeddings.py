@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiflow.functions import vectors as V
-from lexiflow.operators.features import lookup_join
 from lexiflow.operators.ranking import atan_bucket, row_positions, running_sums, shift_bucket
 
 
@@ -110,7 +109,7 @@ def spearman(scored: DataFrame, key: str = "row_no", x: str = "cosine", y: str =
 def oov_pair_words(pairs: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
     """``word, n_records``: pair words missing from the vocabulary."""
     words = pairs.select("row_no", F.explode(F.array_distinct(F.array("word1", "word2"))).alias("word"))
-    missing = lookup_join(words, vocab.select("word"), "word", "left_anti", vocab_size)
+    missing = words.join(vocab.select("word"), "word", "left_anti")
     return missing.groupBy("word").agg(F.count(F.lit(1)).alias("n_records"))
 
 

@@ -15,20 +15,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiflow.functions.text import extract_terms
-from lexiflow.operators.ranking import row_positions, utf8_prefix_bucket
+from lexiflow.operators.ranking import sorted_positions
 
-# A lookup table up to this many rows is broadcast to every task; above it
-# the join shuffles both sides (with AQE splitting skewed partitions).
-BROADCAST_MAX_ROWS = 1_000_000
+# A value that makes up more of the rows than this may overfill a task.
+FREQUENT = 0.001
 
 
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                small_rows: int | None = None) -> DataFrame:
-    """Join ``big`` to a lookup table, broadcasting it only under a checked size."""
-    n = small.count() if small_rows is None else small_rows
-    if n <= BROADCAST_MAX_ROWS:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+def fits_in_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows the table's size in bytes and finds it small enough to send to every executor."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``big`` to a lookup table by a skewed key (the last of ``on``), such as the terms of texts.
+
+    A small table goes to every executor, as its size in bytes decides (persist or write it first, so that Spark
+    knows it).  Otherwise a sketch finds the key's frequent values, 1 / FREQUENT at most: their few lookup rows go to every
+    executor, and only rows with other values are shuffled.
+    """
+    if fits_in_broadcast(small):
+        return big.join(small, on, how)
+    key = on if isinstance(on, str) else on[-1]
+    frequent = F.coalesce(F.col(key).isin(big.stat.freqItems([key], FREQUENT).first()[0]), F.lit(False))
+    local = big.where(frequent).join(F.broadcast(small.where(frequent)), on, how)
+    return local.unionByName(big.where(~frequent).join(small.where(~frequent), on, how))
 
 
 def term_counts(docs: DataFrame, id_col: str, text_col: str,
@@ -44,9 +56,7 @@ def term_counts(docs: DataFrame, id_col: str, text_col: str,
 
 def vocabulary(counts: DataFrame) -> DataFrame:
     """``term, term_id``: distinct terms numbered in code-point order."""
-    terms = counts.select("term").distinct()
-    return row_positions(terms, [F.col("term")], utf8_prefix_bucket(F.col("term"), 2),
-                         name="term_id")
+    return sorted_positions(counts.select("term").distinct(), ["term"], "term_id")
 
 
 def require_terms(vocab_size: int) -> None:
@@ -54,9 +64,9 @@ def require_terms(vocab_size: int) -> None:
         raise ValueError("empty vocabulary: no training document has a term")
 
 
-def restrict_to_vocabulary(counts: DataFrame, vocab: DataFrame, vocab_size: int) -> DataFrame:
+def restrict_to_vocabulary(counts: DataFrame, idf: DataFrame) -> DataFrame:
     """Drop terms that are not in the fitted vocabulary."""
-    return lookup_join(counts, vocab.select("term"), "term", "left_semi", vocab_size)
+    return lookup_join(counts, idf.select("term"), "term", "left_semi")
 
 
 def idf_fit(train_counts: DataFrame, n_docs: int) -> DataFrame:
@@ -66,9 +76,9 @@ def idf_fit(train_counts: DataFrame, n_docs: int) -> DataFrame:
                         + F.lit(1.0)))
 
 
-def tfidf(counts: DataFrame, idf: DataFrame, id_col: str, vocab_size: int) -> DataFrame:
+def tfidf(counts: DataFrame, idf: DataFrame, id_col: str) -> DataFrame:
     """L2-normalised TF-IDF weights; terms missing from ``idf`` drop out first."""
-    joined = lookup_join(counts, idf.select("term", "idf"), "term", "inner", vocab_size)
+    joined = lookup_join(counts, idf.select("term", "idf"), "term")
     raw = F.col("count") * F.col("idf")
     per_doc = Window.partitionBy(id_col)
     return (joined.withColumn("_raw", raw)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,6 +98,23 @@ def row_positions(df: DataFrame, order: Sequence[Column], bucket: Column,
             .drop(_BUCKET, "_rk_off"))
 
 
+def sorted_positions(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+    """0-based position of each row in the order of the columns ``order``, whose values must be unique.
+
+    Spark samples the rows for ranges of equal size, so the tasks are even whatever the values look like (words that
+    all begin alike, say).  The rows are sorted once and numbered where they are; a row per range gives the offsets.
+    """
+    ranges = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_row", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_row", 33))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    # One row per range of the table, so a single task can add them up.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("_range").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        "_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_start"))
+    return ranges.join(F.broadcast(starts), "_range").withColumn(name, F.col("_row") + F.col("_start")).drop(
+        "_range", "_row", "_start")
+
+
 def running_sums(df: DataFrame, order: Sequence[Column], bucket: Column,
                  sums: dict[str, Column], partition_by: Sequence[str] = ()) -> DataFrame:
     """Inclusive running sums of ``sums`` along ``order``, computed per bucket.

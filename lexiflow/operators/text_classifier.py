@@ -20,7 +20,6 @@ from lexiflow.operators import bayes, features
 class FittedClassifier:
     corpus: DataFrame
     counts: DataFrame     # id, label, split, term, count (all rows, train vocabulary only for test)
-    vocab: DataFrame      # term, term_id
     vocab_size: int
     n_train: int
     idf: DataFrame        # term, df, idf
@@ -30,6 +29,11 @@ class FittedClassifier:
     label_col: str
     weighting: str
 
+    @property
+    def vocab(self) -> DataFrame:
+        """``term, term_id``"""
+        return features.vocabulary(self.idf)
+
     def train_docs(self) -> DataFrame:
         return self.corpus.where(F.col("split") == "train")
 
@@ -39,10 +43,10 @@ class FittedClassifier:
     def test_counts(self) -> DataFrame:
         """Counts of test rows restricted to the training vocabulary."""
         raw = self.counts.where(F.col("split") == "test")
-        return features.restrict_to_vocabulary(raw, self.vocab, self.vocab_size)
+        return features.restrict_to_vocabulary(raw, self.idf)
 
     def test_tfidf(self) -> DataFrame:
-        return features.tfidf(self.test_counts(), self.idf, self.id_col, self.vocab_size)
+        return features.tfidf(self.test_counts(), self.idf, self.id_col)
 
     def predict(self, docs: DataFrame | None = None, model: bayes.NaiveBayesModel | None = None) -> DataFrame:
         """Score test rows (or ``docs`` with their counts taken from the corpus counts)."""
@@ -69,8 +73,8 @@ def fit_text_classifier(corpus: DataFrame, id_col: str, label_col: str, text_col
     """
     # Hash-partition the documents by id once: counting terms per document,
     # the per-document L2 norm and the per-document score sums then need no
-    # further shuffle of term rows (lookups of the fitted tables are
-    # broadcast under a checked size, which keeps this partitioning).
+    # further shuffle of term rows while the fitted tables are small enough to
+    # be sent to the executors, which keeps this partitioning.
     corpus = (corpus.select(id_col, label_col, text_col, "split").repartition(id_col)
               .persist(StorageLevel.MEMORY_AND_DISK))
     counts = features.term_counts(corpus, id_col, text_col, keep=(label_col, "split"))
@@ -84,16 +88,15 @@ def fit_text_classifier(corpus: DataFrame, id_col: str, label_col: str, text_col
     vocab_size = idf.count()
     if not allow_no_terms:
         features.require_terms(vocab_size)
-    vocab = features.vocabulary(idf)
     if weighting == "tfidf":
-        weights = features.tfidf(train_counts, idf, id_col, vocab_size)
+        weights = features.tfidf(train_counts, idf, id_col)
     elif weighting == "counts":
         weights = train_counts.withColumn("weight", F.col("count").cast("double")).drop("count")
     else:
         raise ValueError(f"weighting must be 'tfidf' or 'counts', not {weighting!r}")
     model = bayes.fit(weights, train_docs, label_col, vocab_size, alpha,
                       idf=idf if weighting == "tfidf" else None, counts=per_class)
-    return FittedClassifier(corpus, counts, vocab, vocab_size, n_train, idf, weights, model,
+    return FittedClassifier(corpus, counts, vocab_size, n_train, idf, weights, model,
                             id_col, label_col, weighting)
 
 

@@ -480,8 +480,7 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     f = _fitted(spark, data_dir)
     test = f.counts.where(F.col("split") == "test")
-    known = features.lookup_join(test, f.idf.select("term", F.lit(True).alias("_known")), "term", "left",
-                                 f.vocab_size)
+    known = features.lookup_join(test, f.idf.select("term", F.lit(True).alias("_known")), "term", "left")
     per_post = known.groupBy(ID, LABEL).agg(
         F.sum("count").alias("occ"), F.sum(F.when(F.col("_known").isNull(), F.col("count")).otherwise(0)).alias("unseen"),
         F.count_if(F.col("_known").isNotNull()).alias("known_terms"))
@@ -599,8 +598,7 @@ def save_model(f: TC.FittedClassifier, out_dir: str) -> str:
     """Write the term model (term, df, idf, log_likelihood_<c>) and the class priors."""
     m = f.model
     cols = [F.col("log_likelihoods")[i].alias(f"log_likelihood_{c}") for i, c in enumerate(m.classes)]
-    terms = features.lookup_join(m.table.select("term", *cols), f.idf.select("term", "df", "idf"),
-                                 "term", "inner", f.vocab_size)
+    terms = features.lookup_join(m.table.select("term", *cols), f.idf.select("term", "df", "idf"), "term")
     terms.select("term", F.col("df").cast("long").alias("df"), "idf", *[f"log_likelihood_{c}" for c in m.classes]) \
         .write.parquet(f"{out_dir}/terms")
     m.priors_table(f.corpus.sparkSession).write.parquet(f"{out_dir}/priors")

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from lexiflow.operators.ranking import (add_quantile_bucket, row_positions, running_sums,
-                                        shift_bucket, utf8_prefix_bucket)
+                                        shift_bucket, sorted_positions, utf8_prefix_bucket)
 
 
 def test_positions_of_strings_follow_code_points(spark):
@@ -39,3 +39,14 @@ def test_running_sums_with_quantile_buckets(spark):
     for i, x, w in sorted(rows, key=lambda r: (r[1], r[0])):
         acc += w
         assert got[i] == acc
+
+
+def test_words_that_begin_alike_are_numbered_by_many_tasks(spark):
+    words = [f"prefix{i:05d}" for i in range(3000)] + ["a", "\u00e9"]
+    random.Random(3).shuffle(words)
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    rows = sorted_positions(df, ["w"], "place").withColumn("task", F.spark_partition_id()).collect()
+    assert {r["w"]: r["place"] for r in rows} == {w: i for i, w in enumerate(sorted(words))}
+    sizes = [sum(r["task"] == t for r in rows) for t in {r["task"] for r in rows}]
+    assert len(sizes) > 2 and max(sizes) < 2000
+    assert sorted_positions(df.limit(0), ["w"]).count() == 0
