@@ -20,6 +20,7 @@ from lexiflow.functions import text as T
 from lexiflow.operators import features, metrics
 from lexiflow.operators import split as S
 from lexiflow.operators import text_classifier as TC
+from lexiflow.operators.grouped_split import grouped_split
 from lexiflow.session import materialize, new_run_dir
 from lexiflow.sources import csv_files
 from lexiflow.sources.tables import distinct_tweets, read_distinct_tweets, read_table
@@ -295,6 +296,14 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stratified_split(d, ID, LABEL, 0.3, 42).select(ID, LABEL, "split")
 
 
+def leak_free_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled cleaned posts split so that no text is in both sets; each set is written to its own folder."""
+    posts = materialize(cleaned_tweets(spark, data_dir).where(F.col(LABEL).isNotNull()).select(ID, LABEL, "clean_text"), "cleaned")
+    target = out_dir or new_run_dir(spark, "leak_free_split")
+    grouped_split(posts, "clean_text", LABEL).write.partitionBy("split").parquet(target)
+    return spark.read.parquet(target).select(ID, LABEL, "clean_text", "split")
+
+
 def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled distinct posts with clean_text and split, as written by the corpus job.
 

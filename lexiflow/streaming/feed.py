@@ -11,6 +11,7 @@ kept in RocksDB on the executors' disks, not in their memory.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -110,6 +111,48 @@ def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir)
 
 
+def hourly_accuracy(spark: SparkSession, posts_dir: str, labels_dir: str, stop_words: DataFrame, model_dir: str,
+                    out_dir: str, checkpoint_dir: str, available_now: bool = True,
+                    files_per_batch: int = FILES_PER_BATCH) -> list[StreamingQuery]:
+    """Follow how often a saved model is right about live posts whose true labels come from a second stream.
+
+    A post and its label (``tweet_id, sentiment``) may arrive in any order and any time apart; whichever is first
+    waits in the state on the executors' disks.  When both are there, the post is scored and its hour's
+    counts are corrected.  ``accuracy_by_hour`` gives the result so far.
+    """
+    from lexiflow.plans.sentiment import score_with_saved_model
+    words = T.load_stopword_list(stop_words)
+    posts = deduplicate(post_stream(spark, posts_dir, files_per_batch)).select("tweet_id", "ingested_at", "sentiment_text")
+    labels = deduplicate(spark.readStream.schema("tweet_id long, sentiment int").option("maxFilesPerTrigger", files_per_batch)
+                         .parquet(labels_dir).where(F.col("sentiment").isNotNull()))
+    hour = F.window("ingested_at", "1 hour")
+
+    def count_posts(batch: DataFrame, epoch: int) -> None:
+        counts = batch.groupBy(hour).agg(F.count(F.lit(1)).alias("n_posts"))
+        _write_batch(counts.select(F.col("window.start").alias("hour_start"), "n_posts"), f"{out_dir}/arrived=posts", epoch)
+
+    def count_hits(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        cleaned = batch.select("tweet_id", T.clean_text_column(F.col("sentiment_text"), words).alias("clean_text"))
+        scored = score_with_saved_model(batch.sparkSession, cleaned, model_dir).select("tweet_id", "prediction")
+        counts = batch.join(scored, "tweet_id").groupBy(hour).agg(
+            F.count(F.lit(1)).alias("n_labelled"), F.count_if(F.col("prediction") == F.col("sentiment")).alias("correct"))
+        _write_batch(counts.select(F.col("window.start").alias("hour_start"), "n_labelled", "correct"), f"{out_dir}/arrived=labels", epoch)
+        batch.unpersist()
+
+    return [_run(spark, posts.writeStream.foreachBatch(count_posts).option("checkpointLocation", f"{checkpoint_dir}/posts"), available_now),
+            _run(spark, posts.join(labels, "tweet_id").writeStream.foreachBatch(count_hits).option(
+                "checkpointLocation", f"{checkpoint_dir}/labels"), available_now)]
+
+
+def accuracy_by_hour(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``hour_start, n_posts, n_labelled, correct, accuracy`` from the output of ``hourly_accuracy``; NULL without labels."""
+    schema = "hour_start timestamp, n_posts long, n_labelled long, correct long"
+    n = {c: F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_posts", "n_labelled", "correct")}
+    return spark.read.schema(schema).parquet(out_dir).groupBy("hour_start").agg(*n.values()).withColumn(
+        "accuracy", F.when(F.col("n_labelled") > 0, F.col("correct") / F.col("n_labelled")))
+
+
 def hourly_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                   available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Running distinct-post counts per posting hour and sentiment, late posts included.
