@@ -412,6 +412,12 @@ def _test_positive(spark, data_dir):
     return f, s.withColumn("p_positive", TC.positive_probability(s, f.model, 1))
 
 
+def positive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``tweet_id, sentiment, p_positive`` of every test post."""
+    _, scored = _test_positive(spark, data_dir)
+    return scored.select(ID, LABEL, "p_positive")
+
+
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of test posts predicted correctly."""
     return metrics.accuracy(nb_predict(spark, data_dir), LABEL)
