@@ -85,31 +85,20 @@ def extract_hashtags(lowered_text: Column) -> Column:
     )
 
 
-def substrings_of(words: Iterable[str]) -> list[str]:
-    """Every non-empty substring of every word (for substring stop matching)."""
-    out: set[str] = set()
-    for w in words:
-        for i in range(len(w)):
-            for j in range(i + 1, len(w) + 1):
-                out.add(w[i:j])
-    return sorted(out)
-
-
 def remove_stopwords(tokens: Column, words: list[str], match: str = "exact") -> Column:
     """Drop stop words from a token array, keeping order and repeats.
 
     ``match='exact'`` drops tokens equal to a stop word.  ``match='substring'``
     drops tokens that occur inside any single stop word (so 'us', 'hat' and
-    'ill' go too); it is an IN test against all substrings of the list.
+    'ill' go too): the words stand in one string, with breaks that no token holds.
     """
-    if match == "exact":
-        banned = sorted(set(words))
-    elif match == "substring":
-        banned = substrings_of(words)
-    else:
+    if match not in ("exact", "substring"):
         raise ValueError(f"match must be 'exact' or 'substring', not {match!r}")
+    banned = sorted(set(words))
     if not banned:
         return tokens
+    if match == "substring":
+        return F.filter(tokens, lambda t: ~F.contains(F.lit("\n".join(banned)), t))
     return F.filter(tokens, lambda t: ~t.isin(banned))
 
 
