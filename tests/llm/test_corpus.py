@@ -359,3 +359,22 @@ def test_task_functions_load_without_the_package(spark, tmp_path):
     code = f"import pickle; f = pickle.load(open({str(tmp_path / 'functions')!r}, 'rb')); print(len(list(f[0](iter([])))))"
     ran = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env={"PATH": os.environ["PATH"]}, capture_output=True, text=True)
     assert ran.stdout.strip() == "0", ran.stderr
+
+
+def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+    rng = random.Random(21)
+    texts = {i: prose(80, rng) for i in range(40)}
+    passage = prose(40, rng)
+    texts |= {100: "12345 \u2014 67", 101: texts[3].upper(), 102: texts[5] + " more", 103: f"{prose(30, rng)} {passage} {prose(30, rng)}"}
+    rows = [(i, t, "en", "a" if i % 2 else "b", len(t)) for i, t in texts.items()]
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs, left = spark.createDataFrame(rows, SCHEMA), set(texts)
+    for (name, stage), gone in zip(corpus_pipeline.STAGES[:3], ({100}, {101, 102}, {103})):
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        left -= gone
+        assert {r["doc_id"] for r in docs.collect()} == left, name
+    mixed = corpus_pipeline.mix(spark, docs, str(tmp_path)).checkpoint()
+    copies = Counter(r["doc_id"] for r in mixed.collect())
+    assert set(copies) <= left and set(copies.values()) <= {1, 2} and sum(copies.values()) > len(left)
+    shards = Counter(r["shard"] for r in corpus_pipeline.shard(spark, mixed, str(tmp_path)).collect())
+    assert sum(shards.values()) == sum(copies.values()) and max(shards.values()) - min(shards.values()) <= 1
