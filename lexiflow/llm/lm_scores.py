@@ -9,9 +9,11 @@ and joined to each document's own pairs; the logarithms are summed per document.
 A document's own occurrences of a pair do not count in its favour, so a text that
 exists once is judged by the rest of the corpus, and a copied text by its copies.
 
-Every word has a negative 64-bit code.  The most frequent ones get small positive
-numbers instead, which makes most rows short and their counts a local look-up;
-the counts of all other words are joined.  The scores do not depend on it.
+Every word has a negative 64-bit code; the most frequent ones get small positive
+numbers instead, which makes most rows short.  Pairs of the very most frequent
+words are counted beforehand and looked up within the tasks.  So no pair that is
+shuffled occurs more often than the word ranked ``COMMON`` does, and no task gets
+an overfull group.  The scores do not depend on either.
 """
 
 from __future__ import annotations
@@ -22,14 +24,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiflow.llm.words import slices, word_hashes
 from lexiflow.session import materialize
 from lexiflow.sources.tables import read_table
 
-NUMBERED = 65_535
+NUMBERED = 262_143
+COMMON = 1023
 BACKOFF = 0.4
 HELD_KEYS = 1 << 21
 
@@ -80,37 +83,55 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _counted((_codes(part.column("text"))[:1] for batch in batches for part in slices(batch, "text")), ["word"])
 
 
-def _count_pairs(known: np.ndarray):
+def _count_common_pairs(common: np.ndarray):
+    """Occurrences of neighbouring ``common`` words; the pair (a, b) of their numbers is a * (len(common) + 1) + b."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbered = pd.Index(known)
-        return _counted((_pairs(*_codes(part.column("text"), numbered))[:2]
-                         for batch in batches for part in slices(batch, "text")), ["a", "b"])
+        numbered, side = pd.Index(common), len(common) + 1
+        times = np.zeros(side * side, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                a, b, _ = _pairs(*_codes(part.column("text"), numbered))
+                near = (a > 0) & (b > 0)
+                times += np.bincount(a[near] * side + b[near], minlength=len(times))
+        found = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times[found])], ["pair", "times"])
     return count
 
 
-def _document_rows(known: np.ndarray, alone: np.ndarray):
-    """Each document's distinct pairs (a, b), its words without a number (0, b), and one row for itself.
+def _document_rows(known: np.ndarray, logs: np.ndarray, common: np.ndarray, side: int, lone: float):
+    """Each document's distinct pairs, its words without a number, and one row for itself.
 
-    The last has its word count and its numbered words' score if all backed off.
+    A pair of numbered words is (a << 32 | b, 0), any other pair (a, b), a word
+    (0, b).  The document's own row has its word count and, as ``base``, the part
+    of its score that needs no other row: ``logs`` holds the logarithms of the
+    numbered words' counts, ``common`` the counts of pairs of the first ``side``.
     """
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbered = pd.Index(known)
         for batch in batches:
             for part in slices(batch, "text"):
                 codes, first = _codes(part.column("text"), numbered)
-                ids = part.column("doc_id")
+                ids, length = part.column("doc_id"), np.diff(first)
+                owner = np.repeat(np.arange(len(ids)), length)
                 (a, b, text), n = _distinct(*_pairs(codes, first))
+                near = (a > 0) & (a < side) & (b > 0) & (b < side)
+                times = common[np.where(near, a * side + b, 0)]
+                seen = times > n
+                gain = n[seen] * (np.log(times[seen] - n[seen]) - logs[a[seen]] - logs[b[seen]] - lone)
                 rare = codes < 0
-                (word, owner), m = _distinct(codes[rare], np.repeat(np.arange(len(ids)), np.diff(first))[rare])
-                total = np.append(0.0, np.cumsum(np.where(rare, 0.0, alone[np.where(rare, 0, codes)])))
-                # A document's own row meets no count; its id spreads such rows over the partitions.
+                base = (length * lone + np.bincount(owner, logs[np.where(rare, 0, codes)], len(ids))
+                        + np.bincount(text[seen], gain, len(ids)))
+                a, b, text, n = a[~near], b[~near], text[~near], n[~near]
+                short = (a > 0) & (b > 0)
+                a, b = np.where(short, a << 32 | b, a), np.where(short, 0, b)
+                (word, holder), m = _distinct(codes[rare], owner[rare])
+                # A document's own row meets no other; its id spreads such rows over the partitions.
                 spread = pc.fill_null(ids, 0).to_numpy() & np.int64((1 << 63) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([ids.take(pa.array(np.concatenate([text, owner]))), ids]),
+                    [pa.concat_arrays([ids.take(pa.array(np.concatenate([text, holder]))), ids]),
                      pa.array(np.concatenate([a, np.zeros(len(word) + len(ids), np.int64)])),
-                     pa.array(np.concatenate([b, word, spread])), pa.array(np.concatenate([n, m, np.diff(first)])),
-                     pa.concat_arrays([pa.nulls(len(a) + len(word), pa.float64()),
-                                       pa.array(total[first[1:]] - total[first[:-1]])])],
+                     pa.array(np.concatenate([b, word, spread])), pa.array(np.concatenate([n, m, length])),
+                     pa.concat_arrays([pa.nulls(len(a) + len(word), pa.float64()), pa.array(base)])],
                     ["doc_id", "a", "b", "n", "base"])
     return explode
 
@@ -128,37 +149,39 @@ def score_documents(documents: DataFrame, numbered: int = NUMBERED) -> DataFrame
         F.sum("times").alias("times")), "word-counts")
     everything = max(words.agg(F.sum("times")).first()[0] or 0, 1)
     top = words.orderBy(F.desc("times"), "word").limit(numbered).toPandas()
-    known, counts = top["word"].to_numpy(np.int64), top["times"].to_numpy(np.int64)
-    alone = np.append(0.0, np.log(BACKOFF * counts / everything))
+    known, lone = top["word"].to_numpy(np.int64), float(np.log(BACKOFF / everything))
+    logs = np.append(0.0, np.log(top["times"].to_numpy(np.int64)))
+    side = min(COMMON, len(known)) + 1
+    pairs = docs.select("text").mapInArrow(_count_common_pairs(known[:side - 1]), "pair long, times long").groupBy(
+        "pair").agg(F.sum("times").alias("times")).toPandas()
+    common = np.zeros(side * side, np.int64)
+    common[pairs["pair"].to_numpy(np.int64)] = pairs["times"].to_numpy(np.int64)
+
+    # The documents' pairs are shuffled once: a pair's rows meet in one partition, and their total is its count.
+    own = docs.mapInArrow(_document_rows(known, logs, common, side, lone),
+                          "doc_id long, a long, b long, n long, base double")
+    counted = materialize(own.withColumn("times", F.sum("n").over(Window.partitionBy("a", "b"))).where(
+        (F.col("a") == 0) | (F.col("times") > F.col("n"))), "shared-pairs")
+    alone, short = F.col("a") == 0, F.col("b") == 0
+    one = F.when(alone, 0).when(short, F.shiftright("a", 32)).otherwise(F.col("a"))
+    two = F.when(alone, 0).when(short, F.col("a").bitwiseAND((1 << 32) - 1)).otherwise(F.col("b"))
+    sides = counted.select("doc_id", "n", "base", "times", alone.alias("alone"), one.alias("one"), two.alias("two"))
+
     frequent = documents.sparkSession.createDataFrame(
-        pd.DataFrame({"code": known, "word": np.arange(1, len(known) + 1), "times": counts, "alone": alone[1:]}),
-        "code long, word long, times long, alone double")
-    # Words that occur once need no row: without one, a word counts as such.
-    rare = materialize(words.where("times > 1").join(
-        F.broadcast(frequent.select(F.col("code").alias("word"))), "word", "left_anti").withColumn(
-        "alone", F.log(BACKOFF * F.col("times") / everything)), "rare-words")
-
-    def look_up(pairs: DataFrame, side: str, value: str) -> DataFrame:
-        """Add a word's ``value`` to pairs; those with a numbered word match no rare one and stay spread out."""
-        near = frequent.select(F.col("word").alias("_near"), F.col(value).alias("_one"))
-        far = rare.select(F.col("word").alias("_far"), F.col(value).alias("_two"))
-        key = F.when(F.col(side) < 0, F.col(side)).otherwise(F.shiftrightunsigned(F.xxhash64("a", "b"), 1))
-        return (pairs.join(F.broadcast(near), F.col(side) == F.col("_near"), "left").join(far, key == F.col("_far"), "left")
-                .withColumn(f"{value}_{side}", F.coalesce("_one", "_two")).drop("_near", "_far", "_one", "_two"))
-
-    pairs = docs.select("text").mapInArrow(_count_pairs(known), "a long, b long, times long").groupBy("a", "b").agg(
-        F.sum("times").alias("times")).where("times > 1")
-    model = look_up(look_up(pairs, "a", "times"), "b", "alone").unionByName(
-        rare.select(F.lit(0).cast("long").alias("a"), F.col("word").alias("b"), F.col("alone").alias("alone_b")),
-        allowMissingColumns=True)
-    own = docs.mapInArrow(_document_rows(known, alone), "doc_id long, a long, b long, n long, base double")
-    once = float(np.log(BACKOFF / everything))
-    gain = F.when(F.col("a") != 0, F.when(F.col("times") > F.col("n"), F.col("n") * (
-        F.log((F.col("times") - F.col("n")) / F.col("times_a")) - F.col("alone_b")))).when(
-        F.col("b") < 0, F.col("n") * F.coalesce("alone_b", F.lit(once)))
-    scored = own.join(model, ["a", "b"], "left").groupBy("doc_id").agg(
-        F.sum(F.when(F.col("base").isNotNull(), F.col("n"))).alias("n_words"),
-        (F.sum("base") + F.coalesce(F.sum(gain), F.lit(0.0))).alias("log_score"))
+        pd.DataFrame({"word": np.arange(1, len(known) + 1), "log": logs[1:]}), "word long, log double")
+    for side_name in ("one", "two"):
+        sides = sides.join(F.broadcast(frequent.select(F.col("word").alias(side_name), F.col("log").alias(f"log_{side_name}"))),
+                           side_name, "left")
+    gain = F.when(F.col("base").isNotNull(), F.col("base")).when(F.col("alone"), F.col("n") * F.log("times")).otherwise(
+        F.col("n") * (F.log(F.col("times") - F.col("n")) - lone
+                      - F.coalesce("log_one", F.lit(0.0)) - F.coalesce("log_two", F.lit(0.0))))
+    local = sides.select("doc_id", F.when(F.col("base").isNotNull(), F.col("n")).alias("n_words"), gain.alias("gain"))
+    # Words without a number have their counts in the table of words only.
+    rare = counted.where((F.col("a") < 0) | (F.col("a") > 0) & (F.col("b") < 0)).select(
+        "doc_id", "n", F.explode(F.filter(F.array("a", "b"), lambda word: word < 0)).alias("word")).join(words, "word").select(
+        "doc_id", F.lit(None).cast("long").alias("n_words"), (-F.col("n") * F.log("times")).alias("gain"))
+    scored = local.unionByName(rare).groupBy("doc_id").agg(
+        F.sum("n_words").alias("n_words"), F.sum("gain").alias("log_score"))
     mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
     return scored.select("doc_id", "n_words", "log_score", mean.alias("mean_log_score"),
                          F.exp(-mean).alias("perplexity"))

@@ -157,10 +157,11 @@ def test_archives_round_trip(spark, scratch, monkeypatch):
     assert len(chunks) == 3 and b"".join(c["chunk"] for c in chunks).decode() == pages[-1][2]
 
 
-@pytest.mark.parametrize("numbered", [lm_scores.NUMBERED, 2, 0])
-def test_scores_equal_a_plain_model(spark, numbered):
+@pytest.mark.parametrize("numbered,common", [(lm_scores.NUMBERED, lm_scores.COMMON), (9, 1), (3, 1), (2, 2), (0, 5)])
+def test_scores_equal_a_plain_model(spark, monkeypatch, numbered, common):
     import math
-    texts = ["a b a b c", "a b d c", "B a d c", "", None, "zz"]
+    monkeypatch.setattr(lm_scores, "COMMON", common)
+    texts = ["a b a b c", "a b d c", "B a d c", "", None, "zz", "e d c d c e", "e d c a"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     words = [(t or "").lower().split() for t in texts]
     one, two = Counter(w for d in words for w in d), Counter(p for d in words for p in zip(d, d[1:]))
