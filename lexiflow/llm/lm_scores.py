@@ -101,8 +101,8 @@ def _count_common_pairs(common: np.ndarray):
 def _document_rows(known: np.ndarray, logs: np.ndarray, common: np.ndarray, side: int, lone: float):
     """Each document's distinct pairs, its words without a number, and one row for itself.
 
-    A pair of numbered words is (a << 32 | b, 0), any other pair (a, b), a word
-    (0, b).  The document's own row has its word count and, as ``base``, the part
+    A pair of numbered words is one number, (a * (len(known) + 1) + b, 0), any
+    other pair (a, b), a word (0, b).  The document's own row has its word count and, as ``base``, the part
     of its score that needs no other row: ``logs`` holds the logarithms of the
     numbered words' counts, ``common`` the counts of pairs of the first ``side``.
     """
@@ -123,7 +123,7 @@ def _document_rows(known: np.ndarray, logs: np.ndarray, common: np.ndarray, side
                         + np.bincount(text[seen], gain, len(ids)))
                 a, b, text, n = a[~near], b[~near], text[~near], n[~near]
                 short = (a > 0) & (b > 0)
-                a, b = np.where(short, a << 32 | b, a), np.where(short, 0, b)
+                a, b = np.where(short, a * len(logs) + b, a), np.where(short, 0, b)
                 (word, holder), m = _distinct(codes[rare], owner[rare])
                 # A document's own row meets no other; its id spreads such rows over the partitions.
                 spread = pc.fill_null(ids, 0).to_numpy() & np.int64((1 << 63) - 1)
@@ -163,8 +163,8 @@ def score_documents(documents: DataFrame, numbered: int = NUMBERED) -> DataFrame
     counted = materialize(own.withColumn("times", F.sum("n").over(Window.partitionBy("a", "b"))).where(
         (F.col("a") == 0) | (F.col("times") > F.col("n"))), "shared-pairs")
     alone, short = F.col("a") == 0, F.col("b") == 0
-    one = F.when(alone, 0).when(short, F.shiftright("a", 32)).otherwise(F.col("a"))
-    two = F.when(alone, 0).when(short, F.col("a").bitwiseAND((1 << 32) - 1)).otherwise(F.col("b"))
+    one = F.when(alone, 0).when(short, F.floor(F.col("a") / len(logs))).otherwise(F.col("a"))
+    two = F.when(alone, 0).when(short, F.col("a") % len(logs)).otherwise(F.col("b"))
     sides = counted.select("doc_id", "n", "base", "times", alone.alias("alone"), one.alias("one"), two.alias("two"))
 
     frequent = documents.sparkSession.createDataFrame(
