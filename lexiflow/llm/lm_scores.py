@@ -127,12 +127,14 @@ def _document_rows(known: np.ndarray, logs: np.ndarray, common: np.ndarray, side
                 (word, holder), m = _distinct(codes[rare], owner[rare])
                 # A document's own row meets no other; its id spreads such rows over the partitions.
                 spread = pc.fill_null(ids, 0).to_numpy() & np.int64((1 << 63) - 1)
+                # In this order of columns, shuffled rows compress best.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([ids.take(pa.array(np.concatenate([text, holder]))), ids]),
+                    [pa.array(np.concatenate([n, m, length])),
                      pa.array(np.concatenate([a, np.zeros(len(word) + len(ids), np.int64)])),
-                     pa.array(np.concatenate([b, word, spread])), pa.array(np.concatenate([n, m, length])),
+                     pa.array(np.concatenate([b, word, spread])),
+                     pa.concat_arrays([ids.take(pa.array(np.concatenate([text, holder]))), ids]),
                      pa.concat_arrays([pa.nulls(len(a) + len(word), pa.float64()), pa.array(base)])],
-                    ["doc_id", "a", "b", "n", "base"])
+                    ["n", "a", "b", "doc_id", "base"])
     return explode
 
 
@@ -159,7 +161,7 @@ def score_documents(documents: DataFrame, numbered: int = NUMBERED) -> DataFrame
 
     # The documents' pairs are shuffled once: a pair's rows meet in one partition, and their total is its count.
     own = docs.mapInArrow(_document_rows(known, logs, common, side, lone),
-                          "doc_id long, a long, b long, n long, base double")
+                          "n long, a long, b long, doc_id long, base double")
     counted = materialize(own.withColumn("times", F.sum("n").over(Window.partitionBy("a", "b"))).where(
         (F.col("a") == 0) | (F.col("times") > F.col("n"))), "shared-pairs")
     alone, short = F.col("a") == 0, F.col("b") == 0
