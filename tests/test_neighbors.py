@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from lexiflow.operators import neighbors
 from lexiflow.operators.neighbors import cosine_top_k
 
 
@@ -61,3 +62,31 @@ def test_k_larger_than_candidates_and_self_exclusion(spark):
     for r in got.collect():
         per.setdefault(r["id"], []).append(r["neighbor_id"])
     assert {k: sorted(v) for k, v in per.items()} == {1: [2, 3], 2: [1, 3], 3: [1, 2]}
+
+
+@pytest.mark.parametrize("n", [823_000, 82_300])
+def test_large_tables_are_copied_a_few_times_only(n):
+    """Every row meets every other, so each is copied once per block of the other side."""
+    rows = neighbors.BLOCK_NUMBERS // 100
+    b_q, b_c = neighbors._blocks(n, n, rows, rows, 96)
+    assert b_q * b_c >= 90 and b_q + b_c <= 24
+
+
+def test_equal_and_nearly_equal_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "HELD_PAIRS", 50)
+    monkeypatch.setattr(neighbors, "CANDIDATE_TILE", 16)
+    rng = np.random.default_rng(8)
+    vectors = np.repeat(rng.normal(size=(3, 6)), 40, axis=0)
+    vectors[80:] += 1e-7 * rng.normal(size=(40, 6))  # closer to each other than single precision can tell
+    C = [[float(x) for x in v] for v in vectors]
+    df = spark.createDataFrame(list(enumerate(C)), "id long, vec array<double>")
+    got = {}
+    for r in cosine_top_k(df, df, 4, key_cols=["id"], query_vec="vec", cand_id="id", cand_vec="vec", exclude_self_col="id").collect():
+        got.setdefault(r["id"], []).append((r["rank"], r["neighbor_id"], r["similarity"]))
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    for i in range(120):
+        found = sorted(got[i])
+        if i < 80:  # of equal vectors, those with the smallest ids
+            assert [f[1] for f in found] == [j for j in range(i // 40 * 40, 120) if j != i][:4]
+        cosines = np.sort(np.delete(units @ units[i], i))[::-1]
+        assert [f[2] for f in found] == pytest.approx(cosines[:4], abs=1e-15)
