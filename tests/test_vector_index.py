@@ -33,3 +33,12 @@ def test_recall_on_word_vectors(spark, sf001):
     exact = {(r["word"], r["neighbor"]) for r in embedding_eval.vocabulary_knn_graph(spark, sf001).collect()}
     found = {(r["word"], r["neighbor"]) for r in embedding_eval.approx_nearest_neighbors(spark, sf001).collect()}
     assert len(found & exact) >= 0.9 * len(exact)
+
+
+def test_many_cells_are_not_worth_their_copies(spark, sf0001, monkeypatch):
+    """Each searched cell shuffles the query once more, however few pairs that spares."""
+    def scattered(vectors, key, vector, k):
+        return vector_index.VectorIndex(np.eye(500), np.ones(500, np.int64), probes=100), 0.2
+    monkeypatch.setattr(embedding_eval, "build_index", scattered)
+    monkeypatch.setattr(embedding_eval, "search_index", lambda *a, **b: pytest.fail("searched 100 cells per word"))
+    assert embedding_eval.approx_nearest_neighbors(spark, sf0001).count() > 0
