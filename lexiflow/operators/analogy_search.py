@@ -4,7 +4,9 @@ A question's target is ``(b - a) + c``, the first part from one relation line an
 the second from another.  Its product with a word is therefore the sum of two
 numbers that depend on one line each: every line is multiplied with the vocabulary
 once, and the questions themselves, a relation's lines squared, only add and
-compare.  Blocks of lines meet blocks of words in a cogroup.  Depending on what is asked, the best words of each
+compare.  Two sums of maxima over a few words show whether a question needs to look at these words at all.
+Products are in single precision; what they cannot decide is computed exactly.  Blocks of lines meet blocks of words
+in a cogroup.  Depending on what is asked, the best words of each
 question leave the tasks, or only how many words come before the right answer.
 """
 
@@ -18,29 +20,39 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexiflow.operators.neighbors import ROUNDING, places, true_cells
+
 LINE_BLOCK = 512
-WORD_BLOCK = 8192
-LINES_PER_TASK = 8192
-WORDS_PER_MAXIMUM = 64
+WORD_BLOCK = 1 << 17
+LEAST_WORDS = 1 << 14  # that are worth a task of their own
+LINES_PER_TASK = 1 << 15
+WORDS_PER_MAXIMUM = 16
+LINES_AT_ONCE = 96  # lines x lines are the questions that a task works on at a time
+FIRST_WORDS, MOST_WORDS = 256, 1 << 14  # words looked at in a step: few until the questions have a bound, then more
+PAIRS_AT_ONCE, BOUNDS_AT_ONCE = 1 << 16, 1 << 18
 SAME = 1e-9  # cosines this close are equal; the smaller word_idx comes first then
 
 
 class Words:
-    """A block of the vocabulary: unit vectors in order of word_idx, without all-zero ones."""
+    """A block of the vocabulary in order of word_idx, without all-zero vectors."""
 
     def __init__(self, words: pd.DataFrame, width: int):
         words = words.sort_values("word_idx")
-        vectors = np.stack(words["vector"].to_numpy()).astype(np.float64) if len(words) else np.zeros((0, width))
-        length = np.linalg.norm(vectors, axis=1)
-        self.units = vectors[length > 0] / length[length > 0][:, None]
+        vectors = np.stack(words["vector"].to_numpy()) if len(words) else np.zeros((0, width))
+        length = np.concatenate([np.linalg.norm(vectors[i:i + PAIRS_AT_ONCE].astype(np.float64), axis=1)
+                                 for i in range(0, len(vectors), PAIRS_AT_ONCE)] or [np.zeros(0)])
+        self.vectors, self.length = vectors[length > 0], length[length > 0]
         self.ids, self.names = words["word_idx"].to_numpy()[length > 0], words["word"].to_numpy()[length > 0]
 
-    def columns(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``ids`` lie in this block, and at which column."""
-        column = np.searchsorted(self.ids, ids)
-        here = np.flatnonzero(column < len(self.ids))
-        here = here[self.ids[column[here]] == np.asarray(ids)[here]]
-        return here, column[here]
+    def units(self, columns: np.ndarray | slice) -> np.ndarray:
+        """Unit vectors in double precision."""
+        return self.vectors[columns].astype(np.float64) / self.length[columns][:, None]
+
+    def steps(self) -> Iterator[tuple[int, int]]:
+        start, size = 0, FIRST_WORDS
+        while start < len(self.ids):
+            yield start, min(start + size, len(self.ids))
+            start, size = start + size, min(4 * size, MOST_WORDS)
 
 
 def _vectors(column: pd.Series, width: int) -> np.ndarray:
@@ -48,82 +60,171 @@ def _vectors(column: pd.Series, width: int) -> np.ndarray:
     return np.stack([np.zeros(width) if v is None else v for v in column]).astype(np.float64)
 
 
-def _questions(lines: pd.DataFrame, words: Words, width: int) -> Iterator[tuple]:
-    """Per relation line as ``a : b``: the line, its partners ``c : d``, targets, and cosines of partners x words."""
+class Questions:
+    """Every line ``a : b`` of ``left`` with every partner ``c : d`` of ``right``; ``asked`` where that is a question."""
+
+    def __init__(self, left: pd.DataFrame, right: pd.DataFrame, width: int):
+        self.left, self.right = left, right
+        self.step, self.start = _vectors(left["t_vec"], width) - _vectors(left["s_vec"], width), _vectors(right["s_vec"], width)
+        self.length = np.stack([np.linalg.norm(step + self.start, axis=1) for step in self.step])
+        self.asked = (self.length > 0) & (left["pair_idx"].to_numpy()[:, None] != right["pair_idx"].to_numpy())
+        # How far a sum of two products in single precision can be off.
+        size = np.linalg.norm(self.step, axis=1)[:, None] + np.linalg.norm(self.start, axis=1)
+        self.slack = (width + 8) * ROUNDING * size + SAME * self.length
+
+    def products(self, words: Words, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of both parts of the targets with words, in groups (last axis) of WORDS_PER_MAXIMUM; minus infinity where a group has fewer."""
+        units = words.units(slice(start, end)).astype(np.float32)
+        groups = -(-len(units) // WORDS_PER_MAXIMUM)
+        found = []
+        for part in (self.step, self.start):
+            product = np.full((len(part), groups * WORDS_PER_MAXIMUM), -np.inf, np.float32)
+            product[:, :len(units)] = part.astype(np.float32) @ units.T
+            found.append(product.reshape(len(part), WORDS_PER_MAXIMUM, groups))
+        return found[0], found[1]
+
+    def exact(self, i: np.ndarray, j: np.ndarray, words: Words, column: np.ndarray) -> np.ndarray:
+        """Cosines of targets and words."""
+        return np.concatenate([((self.step[i[n]] + self.start[j[n]]) / self.length[i[n], j[n]][:, None] * words.units(column[n])).sum(axis=1)
+                               for n in (slice(m, m + PAIRS_AT_ONCE) for m in range(0, len(i), PAIRS_AT_ONCE))] or [np.zeros(0)])
+
+    def is_input(self, i: np.ndarray, j: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Whether a word is the question's a, b or c."""
+        return ((word == self.left["s_idx"].to_numpy()[i]) | (word == self.left["t_idx"].to_numpy()[i])
+                | (word == self.right["s_idx"].to_numpy()[j]))
+
+
+def _questions(lines: pd.DataFrame, width: int) -> Iterator[Questions]:
     for _, block in lines.groupby(["relation", "left_block", "right_block"]):
-        left, right = block[~block["is_right"]], block[block["is_right"]].reset_index(drop=True)
-        if len(left) == 0 or len(right) == 0:
-            continue
-        step, start = _vectors(left["t_vec"], width) - _vectors(left["s_vec"], width), _vectors(right["s_vec"], width)
-        step_products, start_products = step @ words.units.T, start @ words.units.T
-        for i, line in enumerate(left.itertuples()):
-            target = step[i] + start
-            length = np.linalg.norm(target, axis=1)
-            asked = np.flatnonzero((length > 0) & (right["pair_idx"].to_numpy() != line.pair_idx))
-            if len(asked):
-                target = target[asked] / length[asked][:, None]
-                yield line, right.iloc[asked], target, (step_products[i] + start_products[asked]) / length[asked][:, None]
-
-
-def _blank_inputs(values: np.ndarray, line, partners: pd.DataFrame, words: Words, blank) -> None:
-    """Take a, b and c out of the running."""
-    values[:, words.columns(np.array([line.s_idx, line.t_idx]))[1]] = blank
-    values[words.columns(partners["s_idx"].to_numpy())] = blank
+        left, right = block[~block["is_right"]], block[block["is_right"]]
+        for i in range(0, len(left), LINES_AT_ONCE):
+            for j in range(0, len(right), LINES_AT_ONCE):
+                yield Questions(left.iloc[i:i + LINES_AT_ONCE], right.iloc[j:j + LINES_AT_ONCE], width)
+
+
+def _reaching(one: np.ndarray, two: np.ndarray, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Questions (i, j), words and their products where these are at least ``least[i, j]``; infinite where nothing is asked."""
+    most_one, most_two, groups = one.max(axis=1), two.max(axis=1), one.shape[2]
+    asked = np.nonzero(least < np.inf)
+    for n in range(0, len(asked[0]), max(1, BOUNDS_AT_ONCE // groups)):
+        i, j = (side[n:n + max(1, BOUNDS_AT_ONCE // groups)] for side in asked)
+        bound = most_one[i]
+        bound += most_two[j]
+        question, group = true_cells(bound >= least[i, j][:, None])
+        for m in range(0, len(question), PAIRS_AT_ONCE):
+            q, g = question[m:m + PAIRS_AT_ONCE], group[m:m + PAIRS_AT_ONCE]
+            product = one[i[q], :, g] + two[j[q], :, g]
+            pair, place = np.nonzero((product >= least[i[q], j[q]][:, None]) & (product > -np.inf))
+            yield i[q[pair]], j[q[pair]], place * groups + g[pair], product[pair, place]
 
 
 def _best(k: int, exclude_inputs: bool):
     """The k words of a block that are most similar to each question's target."""
+    most = k + 3 * exclude_inputs  # a, b and c take places until they are dropped
+
     def best(key: tuple, lines: pd.DataFrame, words: Words, width: int) -> pd.DataFrame:
         found = []
-        for line, partners, target, cosine in _questions(lines, words, width):
+        for q in _questions(lines, width):
+            slack = (2 * q.slack).astype(np.float32)
+            least = np.where(q.asked, -np.inf, np.inf).astype(np.float32)
+            held = [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.float32)]
+            for start, end in words.steps():
+                one, two = q.products(words, start, end)
+                if start == 0 and end > most:
+                    for i in range(len(one)):
+                        product = (two + one[i]).reshape(len(two), -1)
+                        bound = np.partition(product, product.shape[1] - most, axis=1)[:, product.shape[1] - most]
+                        least[i] = np.maximum(least[i], bound - slack[i])
+                new = [(i, j, column + start, product) for i, j, column, product in _reaching(one, two, least)]
+                i, j, column, product = (np.concatenate(part) for part in zip(held, *new))
+                order = np.lexsort((-product, j, i))
+                i, j, column, product = i[order], j[order], column[order], product[order]
+                last = places(i * len(two) + j) == most - 1
+                least[i[last], j[last]] = np.maximum(least[i[last], j[last]], product[last] - slack[i[last], j[last]])
+                near = product >= least[i, j]
+                held = [i[near], j[near], column[near], product[near]]
+            i, j, column, _ = held
             if exclude_inputs:
-                _blank_inputs(cosine, line, partners, words, -np.inf)
-            # The k-th largest of the maxima of small groups of words is a bound that the k best words reach.
-            starts = np.arange(0, cosine.shape[1], WORDS_PER_MAXIMUM)
-            least = np.full(len(cosine), -2.0)
-            if len(starts) > k:
-                maxima = np.maximum.reduceat(cosine, starts, axis=1)
-                least = np.partition(maxima, len(starts) - k, axis=1)[:, len(starts) - k] - SAME
-            question, word = np.nonzero(cosine >= np.maximum(least, -2.0)[:, None])
+                other = ~q.is_input(i, j, words.ids[column])
+                i, j, column = i[other], j[other], column[other]
             # Rounded, so that equal directions tie exactly whatever their length.
-            similarity = np.round((target[question] * words.units[word]).sum(axis=1), 12)
-            order = np.lexsort((word, -similarity, question))
-            question, word, similarity = question[order], word[order], similarity[order]
-            place = np.arange(len(question)) - np.searchsorted(question, question)
-            top = place < k
+            similarity = np.round(q.exact(i, j, words, column), 12)
+            order = np.lexsort((column, -similarity, j, i))
+            order = order[places((i * len(q.right) + j)[order]) < k]
+            i, j, column = i[order], j[order], column[order]
             found.append(pd.DataFrame({
-                "relation": line.relation, "i": line.pair_idx, "j": partners["pair_idx"].to_numpy()[question[top]],
-                "word_idx": words.ids[word[top]], "word": words.names[word[top]], "similarity": similarity[top]}))
+                "relation": q.left["relation"].to_numpy()[i], "i": q.left["pair_idx"].to_numpy()[i], "j": q.right["pair_idx"].to_numpy()[j],
+                "word_idx": words.ids[column], "word": words.names[column], "similarity": similarity[order]}))
         return pd.concat(found) if found else pd.DataFrame(columns=["relation", "i", "j", "word_idx", "word", "similarity"])
     return best
 
 
-def _ahead(lines: pd.DataFrame, words: Words, width: int, exclude_inputs: bool) -> Iterator[tuple]:
-    """Per relation line: the line, its partners with a rankable answer, and how many words of the block come before it."""
-    for line, partners, target, cosine in _questions(lines, words, width):
-        answer = _vectors(partners["t_vec"], width)
-        length = np.linalg.norm(answer, axis=1)
-        ranked = length > 0
-        if exclude_inputs:  # an answer that repeats a question word is no candidate
-            ranked &= ~np.isin(partners["t_idx"], [line.s_idx, line.t_idx]) & (partners["t_idx"] != partners["s_idx"]).to_numpy()
-        partners, target, cosine = partners[ranked], target[ranked], cosine[ranked]
-        gap = cosine - (target * answer[ranked] / length[ranked][:, None]).sum(axis=1)[:, None]
-        ahead = (gap > SAME) | ((gap >= -SAME) & (words.ids < partners["t_idx"].to_numpy()[:, None]))
-        if exclude_inputs:
-            _blank_inputs(ahead, line, partners, words, False)
-        yield line, partners, ahead.sum(axis=1)
+def _answers(q: Questions, width: int, exclude_inputs: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Products of targets and unit vectors of the right answers, and where these have a place among the words."""
+    answer = _vectors(q.right["t_vec"], width)
+    length = np.linalg.norm(answer, axis=1)
+    ranked = q.asked & (length > 0)
+    if exclude_inputs:  # an answer that repeats a question word is no candidate
+        i, j = np.nonzero(ranked)
+        ranked[i, j] = ~q.is_input(i, j, q.right["t_idx"].to_numpy()[j])
+    answer = answer / np.where(length > 0, length, 1)[:, None]
+    return np.stack([((step + q.start) * answer).sum(axis=1) for step in q.step]), ranked
+
+
+def _before(q: Questions, i: np.ndarray, j: np.ndarray, words: Words, column: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether words come before the right answers."""
+    gap = q.exact(i, j, words, column) - wanted[i, j] / q.length[i, j]
+    return (gap > SAME) | ((gap >= -SAME) & (words.ids[column] < q.right["t_idx"].to_numpy()[j]))
 
 
 def _near_answers(most: int, exclude_inputs: bool):
+    """How many words of a block come before each right answer, while these are fewer than ``most``."""
+    inputs = 3 * exclude_inputs
+
     def near(key: tuple, lines: pd.DataFrame, words: Words, width: int) -> pd.DataFrame:
-        found = [pd.DataFrame({"relation": line.relation, "i": line.pair_idx, "j": partners["pair_idx"], "ahead": ahead})[ahead < most]
-                 for line, partners, ahead in _ahead(lines, words, width, exclude_inputs)]
+        found = []
+        for q in _questions(lines, width):
+            wanted, open_ = _answers(q, width, exclude_inputs)
+            above, below = (wanted + q.slack).astype(np.float32), (wanted - q.slack).astype(np.float32)
+            ahead = np.zeros(wanted.shape, np.int64)
+            for start, end in words.steps():
+                one, two = q.products(words, start, end)
+                if start == 0:  # most wrong answers are far behind, which a few words show
+                    for i in range(len(one)):
+                        surely = (two + one[i]).reshape(len(two), -1) > above[i][:, None]
+                        open_[i] &= surely.sum(axis=1) < most + inputs
+                for i, j, column, _ in _reaching(one, two, np.where(open_, below, np.float32(np.inf))):
+                    column = column + start
+                    counts = _before(q, i, j, words, column, wanted)
+                    if exclude_inputs:
+                        counts &= ~q.is_input(i, j, words.ids[column])
+                    np.add.at(ahead, (i[counts], j[counts]), 1)
+                open_ &= ahead < most
+                if not open_.any():
+                    break
+            i, j = np.nonzero(open_)
+            found.append(pd.DataFrame({"relation": q.left["relation"].to_numpy()[i], "i": q.left["pair_idx"].to_numpy()[i],
+                                       "j": q.right["pair_idx"].to_numpy()[j], "ahead": ahead[i, j]}))
         return pd.concat(found) if found else pd.DataFrame(columns=["relation", "i", "j", "ahead"])
     return near
 
 
 def _rank_sums(key: tuple, lines: pd.DataFrame, words: Words, width: int) -> pd.DataFrame:
-    rows = [(line.relation, len(partners), int(ahead.sum())) for line, partners, ahead in _ahead(lines, words, width, False)]
+    rows = []
+    for q in _questions(lines, width):
+        wanted, ranked = _answers(q, width, False)
+        above, below = (np.where(ranked, wanted + side * q.slack, np.inf).astype(np.float32) for side in (1, -1))
+        before = 0
+        for start, end in words.steps():
+            one, two = (part.reshape(len(part), -1) for part in q.products(words, start, end))
+            product = np.empty_like(two)
+            for i in range(len(one)):
+                np.add(two, one[i], out=product)
+                surely, perhaps = product > above[i][:, None], product >= below[i][:, None]
+                before += np.count_nonzero(surely)
+                j, column = true_cells(surely != perhaps)
+                before += np.count_nonzero(_before(q, np.full(len(j), i), j, words, column + start, wanted))
+        rows.append((q.left["relation"].iat[0], int(ranked.sum()), int(before)))
     sums = pd.DataFrame(rows, columns=["relation", "n_ranked", "n_before"]).groupby("relation", as_index=False).sum()
     # Every word block sees the same questions; the first one counts them.
     return sums if key[1] == 0 else sums.assign(n_ranked=0)
@@ -146,9 +247,9 @@ def _meet(lines: DataFrame, vocab: DataFrame, vocab_size: int, run: Callable, sc
              .unionByName(blocked.select(*columns, F.col("own").alias("right_block"), others.alias("left_block"),
                                          F.lit(True).alias("is_right"))))
     line_groups = max(1, math.ceil(sides.count() / LINES_PER_TASK))
-    # Small vocabularies are cut finer, so that all cores have work.
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-    word_groups = max(1, math.ceil(vocab_size / WORD_BLOCK), min(math.ceil(tasks / line_groups), math.ceil(vocab_size / 512)))
+    # Small vocabularies are cut finer, so that all cores have work, evenly.
+    tasks = 4 * lines.sparkSession.sparkContext.defaultParallelism
+    word_groups = max(1, math.ceil(vocab_size / WORD_BLOCK), min(math.ceil(tasks / line_groups), math.ceil(vocab_size / LEAST_WORDS)))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     sides = sides.withColumn("line_group", F.pmod(F.xxhash64("relation", "left_block", "right_block"), F.lit(line_groups)).cast("int"))
     words = vocab.select("word_idx", "word", "vector", F.pmod("word_idx", F.lit(word_groups)).cast("int").alias("word_group"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lexiflow.operators import analogy as A
@@ -104,3 +105,18 @@ def test_answers_to_own_questions(spark):
         best = np.argsort(-cosines)[:3]
         assert [g[:2] for g in got[question]] == [(k + 1, f"w{i}") for k, i in enumerate(best)]
         assert [g[2] for g in got[question]] == pytest.approx(cosines[best].tolist())
+
+
+def test_wrong_answers_cost_a_few_words_only(monkeypatch):
+    """Questions whose answer is far behind are settled without a look at the whole vocabulary."""
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(20_000, 8)).astype(np.float32)
+    words = analogy_search.Words(pd.DataFrame({"word_idx": range(20_000), "word": "w", "vector": list(vectors)}), 8)
+    lines = pd.DataFrame({"relation": "r", "pair_idx": range(4), "s_idx": range(4), "t_idx": range(4, 8), "left_block": 0, "right_block": 0,
+                          "s_vec": list(vectors[:4]), "t_vec": list(vectors[10:14])})
+    looked_at = []
+    products = analogy_search.Questions.products
+    monkeypatch.setattr(analogy_search.Questions, "products", lambda q, w, a, b: looked_at.append(b) or products(q, w, a, b))
+    both = pd.concat([lines.assign(is_right=False), lines.assign(is_right=True)])
+    analogy_search._near_answers(1, False)((0, 0), both, words, 8)
+    assert max(looked_at) < 20_000
