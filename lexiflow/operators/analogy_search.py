@@ -26,9 +26,11 @@ LINE_BLOCK = 512
 WORD_BLOCK = 1 << 17
 LEAST_WORDS = 1 << 14  # that are worth a task of their own
 LINES_PER_TASK = 1 << 15
-WORDS_PER_MAXIMUM = 16
+LEAST_LINES = 1 << 10
+WORDS_PER_MAXIMUM, MAXIMA_AT_ONCE = 8, 8  # maxima are grouped again, so that most are never looked at
 LINES_AT_ONCE = 96  # lines x lines are the questions that a task works on at a time
 FIRST_WORDS, MOST_WORDS = 256, 1 << 14  # words looked at in a step: few until the questions have a bound, then more
+LIKELY_WORDS = 64
 PAIRS_AT_ONCE, BOUNDS_AT_ONCE = 1 << 16, 1 << 18
 SAME = 1e-9  # cosines this close are equal; the smaller word_idx comes first then
 
@@ -43,13 +45,16 @@ class Words:
                                  for i in range(0, len(vectors), PAIRS_AT_ONCE)] or [np.zeros(0)])
         self.vectors, self.length = vectors[length > 0], length[length > 0]
         self.ids, self.names = words["word_idx"].to_numpy()[length > 0], words["word"].to_numpy()[length > 0]
+        self.screen = np.empty(self.vectors.shape, np.float32)  # unit vectors in single precision
+        for i in range(0, len(self.ids), PAIRS_AT_ONCE):
+            self.screen[i:i + PAIRS_AT_ONCE] = self.units(slice(i, i + PAIRS_AT_ONCE))
 
     def units(self, columns: np.ndarray | slice) -> np.ndarray:
         """Unit vectors in double precision."""
         return self.vectors[columns].astype(np.float64) / self.length[columns][:, None]
 
-    def steps(self) -> Iterator[tuple[int, int]]:
-        start, size = 0, FIRST_WORDS
+    def steps(self, size: int = FIRST_WORDS) -> Iterator[tuple[int, int]]:
+        start = 0
         while start < len(self.ids):
             yield start, min(start + size, len(self.ids))
             start, size = start + size, min(4 * size, MOST_WORDS)
@@ -74,12 +79,13 @@ class Questions:
 
     def products(self, words: Words, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Of both parts of the targets with words, in groups (last axis) of WORDS_PER_MAXIMUM; minus infinity where a group has fewer."""
-        units = words.units(slice(start, end)).astype(np.float32)
-        groups = -(-len(units) // WORDS_PER_MAXIMUM)
+        units = words.screen[start:end]
+        groups = MAXIMA_AT_ONCE * -(-len(units) // (WORDS_PER_MAXIMUM * MAXIMA_AT_ONCE))
         found = []
         for part in (self.step, self.start):
-            product = np.full((len(part), groups * WORDS_PER_MAXIMUM), -np.inf, np.float32)
-            product[:, :len(units)] = part.astype(np.float32) @ units.T
+            product = part.astype(np.float32) @ units.T
+            if len(units) < groups * WORDS_PER_MAXIMUM:
+                product = np.pad(product, ((0, 0), (0, groups * WORDS_PER_MAXIMUM - len(units))), constant_values=-np.inf)
             found.append(product.reshape(len(part), WORDS_PER_MAXIMUM, groups))
         return found[0], found[1]
 
@@ -104,20 +110,43 @@ def _questions(lines: pd.DataFrame, width: int) -> Iterator[Questions]:
 
 def _reaching(one: np.ndarray, two: np.ndarray, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Questions (i, j), words and their products where these are at least ``least[i, j]``; infinite where nothing is asked."""
-    most_one, most_two, groups = one.max(axis=1), two.max(axis=1), one.shape[2]
-    asked = np.nonzero(least < np.inf)
-    for n in range(0, len(asked[0]), max(1, BOUNDS_AT_ONCE // groups)):
-        i, j = (side[n:n + max(1, BOUNDS_AT_ONCE // groups)] for side in asked)
+    groups = one.shape[2]
+    fine_one, fine_two = (side.max(axis=1).reshape(len(side), -1, MAXIMA_AT_ONCE) for side in (one, two))
+    most_one, most_two = fine_one.max(axis=2), fine_two.max(axis=2)
+    asked = np.nonzero((least < np.inf) & (most_one.max(axis=1)[:, None] + most_two.max(axis=1) >= least))
+    at_once = max(1, BOUNDS_AT_ONCE // most_one.shape[1])
+    for n in range(0, len(asked[0]), at_once):
+        i, j = (side[n:n + at_once] for side in asked)
         bound = most_one[i]
         bound += most_two[j]
-        question, group = true_cells(bound >= least[i, j][:, None])
+        question, coarse = true_cells(bound >= least[i, j][:, None])
         for m in range(0, len(question), PAIRS_AT_ONCE):
-            q, g = question[m:m + PAIRS_AT_ONCE], group[m:m + PAIRS_AT_ONCE]
+            q, g = question[m:m + PAIRS_AT_ONCE], coarse[m:m + PAIRS_AT_ONCE]
+            bound = fine_one[i[q], g]
+            bound += fine_two[j[q], g]
+            pair, place = true_cells(bound >= least[i[q], j[q]][:, None])
+            q, g = q[pair], g[pair] * MAXIMA_AT_ONCE + place
             product = one[i[q], :, g] + two[j[q], :, g]
             pair, place = np.nonzero((product >= least[i[q], j[q]][:, None]) & (product > -np.inf))
             yield i[q[pair]], j[q[pair]], place * groups + g[pair], product[pair, place]
 
 
+def _reached(one: np.ndarray, two: np.ndarray, most: int) -> np.ndarray:
+    """A product that at least ``most`` words reach, for every question.
+
+    Words with the largest products with either part of the target are likely to be among the best.
+    """
+    one, two = one.reshape(len(one), -1), two.reshape(len(two), -1)
+    n = min(one.shape[1], max(LIKELY_WORDS, 2 * most))
+    top_one, top_two = (np.argpartition(side, side.shape[1] - n, axis=1)[:, -n:] for side in (one, two))
+    own = np.take_along_axis(two, top_two, axis=1)
+    reached = np.empty((len(one), len(two)), np.float32)
+    for i in range(len(one)):
+        by_one, by_two = two[:, top_one[i]] + one[i, top_one[i]], own + one[i][top_two]
+        reached[i] = np.maximum(*(np.partition(product, n - most, axis=1)[:, n - most] for product in (by_one, by_two)))
+    return reached
+
+
 def _best(k: int, exclude_inputs: bool):
     """The k words of a block that are most similar to each question's target."""
     most = k + 3 * exclude_inputs  # a, b and c take places until they are dropped
@@ -128,13 +157,10 @@ def _best(k: int, exclude_inputs: bool):
             slack = (2 * q.slack).astype(np.float32)
             least = np.where(q.asked, -np.inf, np.inf).astype(np.float32)
             held = [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.float32)]
-            for start, end in words.steps():
+            for start, end in words.steps(MOST_WORDS):
                 one, two = q.products(words, start, end)
                 if start == 0 and end > most:
-                    for i in range(len(one)):
-                        product = (two + one[i]).reshape(len(two), -1)
-                        bound = np.partition(product, product.shape[1] - most, axis=1)[:, product.shape[1] - most]
-                        least[i] = np.maximum(least[i], bound - slack[i])
+                    least = np.maximum(least, _reached(one, two, most) - slack)
                 new = [(i, j, column + start, product) for i, j, column, product in _reaching(one, two, least)]
                 i, j, column, product = (np.concatenate(part) for part in zip(held, *new))
                 order = np.lexsort((-product, j, i))
@@ -230,6 +256,17 @@ def _rank_sums(key: tuple, lines: pd.DataFrame, words: Words, width: int) -> pd.
     return sums if key[1] == 0 else sums.assign(n_ranked=0)
 
 
+def _groups(n_lines: int, n_words: int, tasks: int) -> tuple[int, int]:
+    """How many groups of lines and of words meet, at least ``tasks`` pairs of them where that is worthwhile.
+
+    Every group of words finds answers of its own to every question, so words are cut only as far as memory demands
+    and lines are cut first; a small input is cut on both sides, so that all cores have work.
+    """
+    words = max(1, math.ceil(n_words / WORD_BLOCK))
+    lines = max(1, math.ceil(n_lines / LINES_PER_TASK), min(math.ceil(tasks / words), n_lines // LEAST_LINES))
+    return lines, max(words, min(math.ceil(tasks / lines), math.ceil(n_words / LEAST_WORDS)))
+
+
 def _meet(lines: DataFrame, vocab: DataFrame, vocab_size: int, run: Callable, schema: str) -> tuple[DataFrame, int]:
     """Bring every two blocks of lines of a relation together with every block of words; also the number of word blocks.
 
@@ -246,10 +283,7 @@ def _meet(lines: DataFrame, vocab: DataFrame, vocab_size: int, run: Callable, sc
     sides = (blocked.where(asking).select(*columns, F.col("own").alias("left_block"), others.alias("right_block"), F.lit(False).alias("is_right"))
              .unionByName(blocked.select(*columns, F.col("own").alias("right_block"), others.alias("left_block"),
                                          F.lit(True).alias("is_right"))))
-    line_groups = max(1, math.ceil(sides.count() / LINES_PER_TASK))
-    # Small vocabularies are cut finer, so that all cores have work, evenly.
-    tasks = 4 * lines.sparkSession.sparkContext.defaultParallelism
-    word_groups = max(1, math.ceil(vocab_size / WORD_BLOCK), min(math.ceil(tasks / line_groups), math.ceil(vocab_size / LEAST_WORDS)))
+    line_groups, word_groups = _groups(sides.count(), vocab_size, 4 * lines.sparkSession.sparkContext.defaultParallelism)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     sides = sides.withColumn("line_group", F.pmod(F.xxhash64("relation", "left_block", "right_block"), F.lit(line_groups)).cast("int"))
     words = vocab.select("word_idx", "word", "vector", F.pmod("word_idx", F.lit(word_groups)).cast("int").alias("word_group"))
