@@ -133,8 +133,12 @@ def hits_at_k(ranks: DataFrame, ks: Sequence[int] = (1, 3, 5), group: Sequence[s
 def accuracy_at_k(lines: DataFrame, vocab: DataFrame, vocab_size: int, exclude_inputs: bool,
                   ks: Sequence[int] = (1, 3, 5)) -> DataFrame:
     """``k, correct, total, accuracy`` over the questions of ``lines`` (from ``line_vectors``); 0.0 when there is none."""
+    return accuracy_of_ranks(lines, analogy_search.answer_ranks(lines, vocab, vocab_size, max(ks), exclude_inputs), ks)
+
+
+def accuracy_of_ranks(lines: DataFrame, ranks: DataFrame, ks: Sequence[int] = (1, 3, 5)) -> DataFrame:
+    """``accuracy_at_k`` from the ranks of the right answers that are among the first ``max(ks)``."""
     total = question_totals(lines).agg(F.sum("total")).first()[0] or 0
-    ranks = analogy_search.answer_ranks(lines, vocab, vocab_size, max(ks), exclude_inputs)
     want = lines.sparkSession.createDataFrame([(k,) for k in ks], "k int")
     return (want.join(hits_at_k(ranks, ks), "k", "left")
             .select(F.col("k").cast("int"), F.coalesce("correct", F.lit(0)).cast("long").alias("correct"),

@@ -2,7 +2,7 @@
 
 A resample draws as many rows as there are, with replacement.  Instead of drawing, every row gets a
 Poisson-distributed number for each resample, computed from its key, so any task can do it alone.  Resamples whose
-total strays from the number of rows by over a tenth are left out.  The tasks add up arrays with one number per resample; only
+total strays from the number of rows by over a tenth are left out.  Rows that count alike are drawn together.  The tasks add up arrays with one number per resample; only
 those sums are shuffled.
 
 Values are ranked in BINS classes.  What that changes is measured on the rows themselves (resample 0
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 RESAMPLES = 2000
 BINS = 256
-ROWS_AT_ONCE = 1024
+ROWS_AT_ONCE = LINES_AT_ONCE = 1024
 # Chances of a Poisson number (mean 1) of at most 0, 1, 2, ...
 CHANCES = np.exp(-1) * np.cumsum(1 / np.cumprod([1.0, *range(1, 9)]))
 
@@ -41,6 +41,12 @@ def draws(keys: np.ndarray) -> np.ndarray:
     return taken
 
 
+def draws_once(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``draws`` of the distinct keys, and which of them each key is."""
+    distinct, which = np.unique(keys, return_inverse=True)
+    return draws(distinct), which
+
+
 def sum_up(rows: DataFrame, terms: Callable[[pa.RecordBatch], Sums]) -> dict[str, np.ndarray]:
     """Add up, by name, the arrays (a number for each resample) that ``terms`` makes of every batch of rows."""
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,14 +98,22 @@ def auc_range(scored: DataFrame, key: str, score: str, positive: str, value: flo
     rows = scored.select(F.xxhash64(key).alias("key"), F.col(score).alias("x"), F.col(positive).alias("positive"))
     edges = bins(rows, "x")
 
-    def terms(batch: pa.RecordBatch) -> Sums:
-        taken, x = draws(batch.column("key").to_numpy()), np.searchsorted(edges, batch.column("x").to_numpy(), side="right")
-        positive = batch.column("positive").to_numpy(zero_copy_only=False).astype(bool)
-        for name, side in (("positive", positive), ("negative", ~positive)):
-            yield from by_class(name, x[side], taken[side])
-
-    sums = sum_up(rows, terms)
-    above, below = _table(sums, "positive", edges), _table(sums, "negative", edges)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, seed = np.zeros(2 * (len(edges) + 1), np.int64), np.int64(0)
+        for batch in batches:
+            positive = batch.column("positive").to_numpy(zero_copy_only=False).astype(bool)
+            held += np.bincount(2 * np.searchsorted(edges, batch.column("x").to_numpy(), side="right") + positive, minlength=len(held))
+            seed ^= np.bitwise_xor.reduce(batch.column("key").to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(held))), pa.array(held), pa.array(np.full(len(held), seed))],
+                                         ["cell", "n", "seed"])
+
+    cells = rows.mapInArrow(count, "cell long, n long, seed long").groupBy("cell").agg(
+        F.sum("n").alias("n"), F.bit_xor("seed").alias("seed")).orderBy("cell").collect()
+    held = np.array([c["n"] for c in cells] or [0, 0], np.int64)
+    # Rows of a class and side are alike here, and their Poisson numbers add up to one with their number as its mean.
+    taken = np.random.default_rng(cells[0]["seed"] % 2**63 if cells else 0).poisson(held[:, None], (len(held), RESAMPLES)).astype(np.float64)
+    taken[:, 0] = held
+    below, above = taken[::2], taken[1::2]
     with np.errstate(invalid="ignore", divide="ignore"):
         area = (above * (np.cumsum(below, axis=0) - below / 2)).sum(axis=0) / (above.sum(axis=0) * below.sum(axis=0))
     return spread(value, area, above.sum(axis=0) + below.sum(axis=0))
@@ -157,15 +171,20 @@ def accuracy_ranges(lines: DataFrame, ranks: DataFrame, values: dict[int, float]
             yield f"self {name}", (taken[own & full] ** 2).sum(axis=0)
 
     def hits(batch: pa.RecordBatch) -> Sums:
-        taken, rank = draws(batch.column("one").to_numpy()) * draws(batch.column("two").to_numpy()), batch.column("rank").to_numpy()
+        (one, i), (two, j) = (draws_once(batch.column(c).to_numpy()) for c in ("one", "two"))
+        rank = batch.column("rank").to_numpy()
         for k in values:
-            yield str(k), taken[rank <= k].sum(axis=0)
+            right = np.zeros((len(one), len(two)))
+            np.add.at(right, (i[rank <= k], j[rank <= k]), 1)
+            yield str(k), (one * (right @ two)).sum(axis=0)
 
     sums = sum_up(drawn, per_relation)
     names = [n.split(" ", 1)[1] for n in sums if n.startswith("full ")]
     # A line asks about every other known one, so it is taken off once for each time it is drawn with itself.
     asked = sum((sums[f"full {n}"] * sums[f"source {n}"] - sums[f"self {n}"] for n in names), np.zeros(RESAMPLES))
-    right = sum_up(ranks.select(F.xxhash64("relation", "i").alias("one"), F.xxhash64("relation", "j").alias("two"), F.col("rank")), hits)
+    # Questions of a line stand together, so that each batch has few lines to draw.
+    sorted_ranks = ranks.repartition("relation", F.floor(F.col("i") / LINES_AT_ONCE)).sortWithinPartitions("relation", "i", "j")
+    right = sum_up(sorted_ranks.select(F.xxhash64("relation", "i").alias("one"), F.xxhash64("relation", "j").alias("two"), F.col("rank")), hits)
     with np.errstate(invalid="ignore", divide="ignore"):
         return {k: spread(v, right.get(str(k), np.zeros(RESAMPLES)) / np.where(asked > 0, asked, np.nan),
                           sums.get("lines", np.zeros(RESAMPLES))) for k, v in values.items()}

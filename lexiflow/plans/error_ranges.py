@@ -27,7 +27,8 @@ def metric_error_ranges(spark: SparkSession, data_dir: str, ks: tuple[int, ...]
 
     vocab, n = embedding_eval.vocabulary_table(spark, data_dir)
     lines = analogy.line_vectors(embedding_eval.relations_read(spark, data_dir), vocab, n).persist(StorageLevel.MEMORY_AND_DISK)
-    accuracy = {r["k"]: r["accuracy"] for r in analogy.accuracy_at_k(lines, vocab, n, False, ks).collect()}
-    ranges = error_ranges.accuracy_ranges(lines, answer_ranks(lines, vocab, n, max(ks), False), accuracy)
+    ranks = answer_ranks(lines, vocab, n, max(ks), False).persist(StorageLevel.MEMORY_AND_DISK)
+    accuracy = {r["k"]: r["accuracy"] for r in analogy.accuracy_of_ranks(lines, ranks, ks).collect()}
+    ranges = error_ranges.accuracy_ranges(lines, ranks, accuracy)
     rows += [(f"top{k}_accuracy", accuracy[k], *ranges[k]) for k in ks]
     return spark.createDataFrame(rows, "metric string, value double, low double, high double")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from lexiflow.operators import analogy, error_ranges
+from lexiflow.operators import analogy, analogy_search, error_ranges
 from lexiflow.operators.analogy_search import answer_ranks
+from lexiflow.plans import error_ranges as plans
 from lexiflow.plans.error_ranges import metric_error_ranges
 
 
@@ -59,6 +60,26 @@ def test_range_of_analogy_accuracy(spark):
     _close(error_ranges.accuracy_ranges(lines, ranks, {1: value})[1], resampled)
 
 
+def test_lines_of_many_questions_are_drawn_once():
+    keys = np.repeat(np.arange(3, dtype=np.int64), 40)
+    taken, which = error_ranges.draws_once(keys)
+    assert len(taken) == 3 and (taken[which] == error_ranges.draws(keys)).all()
+
+
+def test_analogies_are_searched_once(spark, sf0001, monkeypatch):
+    searches = []
+    search = analogy_search.answer_ranks
+
+    def counted(*args):
+        searches.append(args)
+        return search(*args)
+
+    monkeypatch.setattr(analogy_search, "answer_ranks", counted)
+    monkeypatch.setattr(plans, "answer_ranks", counted)
+    metric_error_ranges(spark, sf0001)
+    assert len(searches) == 1
+
+
 def test_headline_metrics(spark, sf0001):
     rows = {r["metric"]: r for r in metric_error_ranges(spark, sf0001).collect()}
     assert set(rows) == {"spearman", "roc_auc", "top1_accuracy", "top3_accuracy", "top5_accuracy"}
