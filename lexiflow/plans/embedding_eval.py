@@ -233,11 +233,22 @@ def _finished_chunks(spark: SparkSession, state: str) -> set[int]:
         return set()
 
 
+def _chunked(lines: DataFrame, n_chunks: int, chunk_questions: int) -> DataFrame:
+    """Lines with ``known`` (lines of the relation with a known source) and ``chunk``.
+
+    A relation stays in one chunk unless it has more than ``chunk_questions`` questions, because a chunk searches with
+    all lines of its relations.
+    """
+    section = F.floor(F.col("pair_idx") * F.col("known") / chunk_questions)
+    return lines.withColumn("known", F.count("s_idx").over(Window.partitionBy("relation"))).withColumn(
+        "chunk", F.pmod(F.xxhash64("relation", section), F.lit(n_chunks)))
+
+
 def analogy_evaluation_resumable(spark: SparkSession, data_dir: str, chunk_questions: int = 50_000,
                                  state_dir: str | None = None, max_chunks: int | None = None) -> DataFrame:
     """Accuracy at 1, 3, 5 (inputs kept), computed in chunks that a restarted run does not repeat.
 
-    Relation lines are split by a hash into chunks whose questions number about ``chunk_questions``.  Each
+    Relations, or sections of large ones, are spread over chunks whose questions number about ``chunk_questions``.  Each
     finished chunk is a partition of the table in ``state_dir``, with its hits; a chunk
     appears there as a whole or not at all.  ``max_chunks`` stops after that many new chunks
     (a deliberate stop).  The final result fails unless every chunk is
@@ -247,12 +258,12 @@ def analogy_evaluation_resumable(spark: SparkSession, data_dir: str, chunk_quest
     expected = A.question_totals(lines).agg(F.sum("total")).first()[0] or 0
     n_chunks = max(1, -(-expected // chunk_questions))
     key = f"{_input_fingerprint(spark, data_dir)}-{n_chunks}"
-    state = state_dir or stable_run_dir(spark, "analogy_evaluation", key)
-    source = F.count("s_idx").over(Window.partitionBy("relation"))
-    chunked = lines.withColumn("known", source).withColumn("chunk", F.pmod(F.xxhash64("relation", "pair_idx"), F.lit(n_chunks)))
+    state = state_dir or stable_run_dir(spark, "analogy_relations", key)
+    chunked = _chunked(lines, n_chunks, chunk_questions)
     done = _finished_chunks(spark, state)
     for c in [c for c in range(n_chunks) if c not in done][:max_chunks]:
-        part = chunked.withColumn("asks", F.col("chunk") == c)
+        asking = F.max("asks").over(Window.partitionBy("relation"))
+        part = chunked.withColumn("asks", F.col("chunk") == c).withColumn("asking", asking).where("asking")
         total = part.where("asks and s_idx is not null and t_idx is not null").agg(
             F.coalesce(F.sum(F.col("known") - 1), F.lit(0)).alias("total"))
         hits = A.hits_at_k(answer_ranks(part, vocab, n, 5, exclude_inputs=False))

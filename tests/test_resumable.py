@@ -27,6 +27,15 @@ def test_resumable_evaluation_stops_resumes_and_matches(spark, sf001, scratch):
     assert got == want
 
 
+def test_relations_stay_together(spark):
+    """A chunk searches with all lines of its relations, so only a large relation is worth several chunks."""
+    lines = spark.createDataFrame([(f"small {r}", i, i) for r in range(20) for i in range(5)] + [("large", i, i) for i in range(60)],
+                                  "relation string, pair_idx long, s_idx long")
+    chunks = {r["relation"]: r["n"] for r in embedding_eval._chunked(lines, 40, 100).groupBy("relation").agg(
+        F.countDistinct("chunk").alias("n")).collect()}
+    assert chunks.pop("large") > 10 and set(chunks.values()) == {1}
+
+
 def test_changed_vectors_start_afresh(spark, sf0001, scratch):
     """Progress belongs to its inputs: other vectors under the same words do not resume it."""
     before = embedding_eval._input_fingerprint(spark, sf0001)
