@@ -45,3 +45,23 @@ def test_same_model_with_shuffled_lookups(spark, sf0001, request):
     request.getfixturevalue("no_broadcast")
     shuffled, same = results()
     assert shuffled == pytest.approx(model, abs=1e-12) and same == predictions and len(model) > 1000
+
+
+def test_rare_terms_alone_are_shuffled(spark, no_broadcast):
+    """Of a vocabulary too large to send around, the most frequent terms are sent; the others' rows meet them by a shuffle."""
+    counts = spark.range(60_000).select("id", F.when(F.col("id") % 3 > 0, F.concat(F.lit("w"), F.col("id") % 900)).otherwise(
+        F.concat(F.lit("rare"), F.col("id"))).alias("term"), F.lit(1).alias("count")).repartition(8, "id")
+    terms = counts.groupBy("term").agg(F.count("*").alias("df")).where("term != 'w1'").withColumn("n", F.length("term")).persist()
+    got, want = features.lookup_terms(counts, terms), counts.join(terms.drop("df"), "term")
+    assert got.columns == want.columns and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2
+    terms.unpersist()
+
+
+def test_sums_of_a_model_are_those_of_its_weights(spark, no_broadcast):
+    texts = [(i, i % 2, f"aa bb{i % 5} cc{i % 7} dd{i} aa", "train" if i % 4 else "test") for i in range(60)]
+    fitted = TC.fit_text_classifier(spark.createDataFrame(texts, "id long, label int, text string, split string"), "id", "label", "text")
+    want = {(r["label"], r["term"]): r["s"] for r in fitted.weights.groupBy("label", "term").agg(F.sum("weight").alias("s")).collect()}
+    got = {(r["label"], r["term"]): r["feature_sum"] for r in fitted.model.long_table().collect() if r["feature_sum"]}
+    assert got == pytest.approx(want, abs=1e-12)
