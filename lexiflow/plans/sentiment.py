@@ -576,19 +576,24 @@ def model_aging_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaned_tweets(spark, data_dir).where(F.col(LABEL).isNotNull()).select(ID, LABEL, "clean_text")
     rows = materialize(cleaned.join(posted, ID), "weekly-posts")
     sizes = sorted((r["week"], r["count"]) for r in rows.groupBy("week").count().collect())
-    weeks, results = rows.select(ID, "week"), []
+    rows = rows.repartition(ID).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = features.term_counts(rows, ID, "clean_text", keep=(LABEL, "week")).persist(StorageLevel.MEMORY_AND_DISK)
+    results = []
     for i, (week, _) in enumerate(sizes[1:], 1):
         side = F.when(F.col("week") < F.lit(week), "train").otherwise("test")
-        fitted = TC.fit_text_classifier(rows.withColumn("split", side), ID, LABEL, "clean_text", allow_no_terms=True)
+        fitted = TC.fit_term_counts(rows.select(ID, LABEL, "week", side.alias("split")), counts.withColumn("split", side),
+                                    ID, LABEL, allow_no_terms=True)
         # Scores this close differ by rounding only; the smallest label wins such a tie.
         best = F.transform("scores", lambda s: s >= F.array_max("scores") - 1e-9)
         labels = F.array(*[F.lit(c) for c in fitted.model.classes])
         prediction = F.element_at(labels, F.array_position(best, True).cast("int"))
-        hits = fitted.predict().where(prediction == F.col(LABEL)).join(weeks, ID).groupBy("week").count()
+        hits = fitted.predict().where(prediction == F.col(LABEL)).groupBy("week").count()
         right = {r["week"]: r["count"] for r in hits.collect()}
         fitted.release()
         before = sum(n for _, n in sizes[:i])
         results += [(week, w, before, n, right.get(w, 0), right.get(w, 0) / n) for w, n in sizes[i:]]
+    counts.unpersist()
+    rows.unpersist()
     return spark.createDataFrame(results, "model_week date, test_week date, n_train long, n_test long, correct long, accuracy double")
 
 
@@ -633,7 +638,7 @@ def load_model(spark: SparkSession, model_dir: str):
     priors = sorted((r["label"], r["log_prior"]) for r in spark.read.parquet(f"{model_dir}/priors").collect())
     classes = [c for c, _ in priors]
     terms = spark.read.parquet(f"{model_dir}/terms")
-    weights = [c for c in terms.columns if c == "idf"]  # a word-count model has none
+    weights = [c for c in terms.columns if c in ("df", "idf")]  # a word-count model has none
     table = terms.select("term", *weights, F.array(*[F.col(f"log_likelihood_{c}") for c in classes]).alias("log_likelihoods"))
     return classes, [p for _, p in priors], table, terms.count()
 
