@@ -4,7 +4,8 @@ A question's target is ``(b - a) + c``, the first part from one relation line an
 the second from another.  Its product with a word is therefore the sum of two
 numbers that depend on one line each: every line is multiplied with the vocabulary
 once, and the questions themselves, a relation's lines squared, only add and
-compare.  Two sums of maxima over a few words show whether a question needs to look at these words at all.
+compare.  A word can only be close to a target if its product with one of the two lines is large, so a question
+looks at few words.
 Products are in single precision; what they cannot decide is computed exactly.  Blocks of lines meet blocks of words
 in a cogroup.  Depending on what is asked, the best words of each
 question leave the tasks, or only how many words come before the right answer.
@@ -27,11 +28,10 @@ WORD_BLOCK = 1 << 17
 LEAST_WORDS = 1 << 14  # that are worth a task of their own
 LINES_PER_TASK = 1 << 15
 LEAST_LINES = 1 << 10
-WORDS_PER_MAXIMUM, MAXIMA_AT_ONCE = 8, 8  # maxima are grouped again, so that most are never looked at
+WORDS_PER_MAXIMUM = 8  # of the first words, whose maxima give the questions a bound
 LINES_AT_ONCE = 96  # lines x lines are the questions that a task works on at a time
-FIRST_WORDS, MOST_WORDS = 256, 1 << 14  # words looked at in a step: few until the questions have a bound, then more
-LIKELY_WORDS = 64
-PAIRS_AT_ONCE, BOUNDS_AT_ONCE = 1 << 16, 1 << 18
+FIRST_WORDS, MOST_WORDS = 256, 1 << 12  # words looked at in a step: few until the questions have a bound, then more
+PAIRS_AT_ONCE, CELLS_AT_ONCE = 1 << 16, 1 << 16
 SAME = 1e-9  # cosines this close are equal; the smaller word_idx comes first then
 
 
@@ -74,20 +74,16 @@ class Questions:
         self.length = np.stack([np.linalg.norm(step + self.start, axis=1) for step in self.step])
         self.asked = (self.length > 0) & (left["pair_idx"].to_numpy()[:, None] != right["pair_idx"].to_numpy())
         # How far a sum of two products in single precision can be off.
-        size = np.linalg.norm(self.step, axis=1)[:, None] + np.linalg.norm(self.start, axis=1)
-        self.slack = (width + 8) * ROUNDING * size + SAME * self.length
+        step, start = np.linalg.norm(self.step, axis=1)[:, None], np.linalg.norm(self.start, axis=1)
+        self.size = step + start
+        self.slack = (width + 12) * ROUNDING * self.size + SAME * self.length
+        self.share = (start / np.where(self.size > 0, self.size, 1)).astype(np.float32)  # of a product that c is likely to bring
+        self.screen = np.concatenate([self.step, self.start]).astype(np.float32)
 
     def products(self, words: Words, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Of both parts of the targets with words, in groups (last axis) of WORDS_PER_MAXIMUM; minus infinity where a group has fewer."""
-        units = words.screen[start:end]
-        groups = MAXIMA_AT_ONCE * -(-len(units) // (WORDS_PER_MAXIMUM * MAXIMA_AT_ONCE))
-        found = []
-        for part in (self.step, self.start):
-            product = part.astype(np.float32) @ units.T
-            if len(units) < groups * WORDS_PER_MAXIMUM:
-                product = np.pad(product, ((0, 0), (0, groups * WORDS_PER_MAXIMUM - len(units))), constant_values=-np.inf)
-            found.append(product.reshape(len(part), WORDS_PER_MAXIMUM, groups))
-        return found[0], found[1]
+        """Of both parts of the targets with words (columns)."""
+        product = self.screen @ words.screen[start:end].T
+        return product[:len(self.step)], product[len(self.step):]
 
     def exact(self, i: np.ndarray, j: np.ndarray, words: Words, column: np.ndarray) -> np.ndarray:
         """Cosines of targets and words."""
@@ -108,71 +104,76 @@ def _questions(lines: pd.DataFrame, width: int) -> Iterator[Questions]:
                 yield Questions(left.iloc[i:i + LINES_AT_ONCE], right.iloc[j:j + LINES_AT_ONCE], width)
 
 
-def _reaching(one: np.ndarray, two: np.ndarray, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Questions (i, j), words and their products where these are at least ``least[i, j]``; infinite where nothing is asked."""
-    groups = one.shape[2]
-    fine_one, fine_two = (side.max(axis=1).reshape(len(side), -1, MAXIMA_AT_ONCE) for side in (one, two))
-    most_one, most_two = fine_one.max(axis=2), fine_two.max(axis=2)
-    asked = np.nonzero((least < np.inf) & (most_one.max(axis=1)[:, None] + most_two.max(axis=1) >= least))
-    at_once = max(1, BOUNDS_AT_ONCE // most_one.shape[1])
-    for n in range(0, len(asked[0]), at_once):
-        i, j = (side[n:n + at_once] for side in asked)
-        bound = most_one[i]
-        bound += most_two[j]
-        question, coarse = true_cells(bound >= least[i, j][:, None])
-        for m in range(0, len(question), PAIRS_AT_ONCE):
-            q, g = question[m:m + PAIRS_AT_ONCE], coarse[m:m + PAIRS_AT_ONCE]
-            bound = fine_one[i[q], g]
-            bound += fine_two[j[q], g]
-            pair, place = true_cells(bound >= least[i[q], j[q]][:, None])
-            q, g = q[pair], g[pair] * MAXIMA_AT_ONCE + place
-            product = one[i[q], :, g] + two[j[q], :, g]
-            pair, place = np.nonzero((product >= least[i[q], j[q]][:, None]) & (product > -np.inf))
-            yield i[q[pair]], j[q[pair]], place * groups + g[pair], product[pair, place]
+def _reaching(one: np.ndarray, two: np.ndarray, least: np.ndarray, share: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Questions (i, j), words and their products where these are at least ``least[i, j]``; infinite where nothing is asked.
 
+    Such a word brings more than a partner's ``share`` or at least what is left to the line.  Few words do either, and
+    only these meet the questions of that partner or line.
+    """
+    asked = least < np.inf
+    much = np.where(asked, least * share, np.inf).min(axis=0)
+    left = np.where(asked, least - np.where(much < np.inf, much, 0), np.inf).min(axis=1)
+    at_once = max(1, CELLS_AT_ONCE // max(least.shape))
+    j, word = true_cells(two > much[:, None])
+    for n in range(0, len(word), at_once):
+        w, of = word[n:n + at_once], j[n:n + at_once]
+        product = one[:, w]
+        product += two[of, w]
+        i, cell = np.nonzero(product >= least[:, of])
+        yield i, of[cell], w[cell], product[i, cell]
+    i, word = true_cells(one >= left[:, None])
+    for n in range(0, len(word), at_once):
+        w, of = word[n:n + at_once], i[n:n + at_once]
+        brought = two[:, w]
+        product = brought + one[of, w]
+        j, cell = np.nonzero((product >= least.T[:, of]) & (brought <= much[:, None]))
+        yield of[cell], j, w[cell], product[j, cell]
 
-def _reached(one: np.ndarray, two: np.ndarray, most: int) -> np.ndarray:
-    """A product that at least ``most`` words reach, for every question.
 
-    Words with the largest products with either part of the target are likely to be among the best.
-    """
+def _reached(one: np.ndarray, two: np.ndarray, most: int) -> np.ndarray:
+    """A product that at least ``most`` words reach, for every question: as many as groups of words whose maximum does."""
     one, two = one.reshape(len(one), -1), two.reshape(len(two), -1)
-    n = min(one.shape[1], max(LIKELY_WORDS, 2 * most))
-    top_one, top_two = (np.argpartition(side, side.shape[1] - n, axis=1)[:, -n:] for side in (one, two))
-    own = np.take_along_axis(two, top_two, axis=1)
-    reached = np.empty((len(one), len(two)), np.float32)
-    for i in range(len(one)):
-        by_one, by_two = two[:, top_one[i]] + one[i, top_one[i]], own + one[i][top_two]
-        reached[i] = np.maximum(*(np.partition(product, n - most, axis=1)[:, n - most] for product in (by_one, by_two)))
+    groups = one.shape[1] // WORDS_PER_MAXIMUM
+    reached = np.full((len(one), len(two)), -np.inf, np.float32)
+    for i in range(len(one) if groups >= most else 0):
+        product = (two + one[i])[:, :groups * WORDS_PER_MAXIMUM]
+        maxima = product.reshape(len(two), WORDS_PER_MAXIMUM, groups).max(axis=1)
+        reached[i] = np.partition(maxima, groups - most, axis=1)[:, groups - most]
     return reached
 
 
 def _best(k: int, exclude_inputs: bool):
     """The k words of a block that are most similar to each question's target."""
-    most = k + 3 * exclude_inputs  # a, b and c take places until they are dropped
+    most = k + 3 * exclude_inputs
 
     def best(key: tuple, lines: pd.DataFrame, words: Words, width: int) -> pd.DataFrame:
         found = []
         for q in _questions(lines, width):
             slack = (2 * q.slack).astype(np.float32)
-            least = np.where(q.asked, -np.inf, np.inf).astype(np.float32)
+            least = np.where(q.asked, -2 * q.size - 1, np.inf).astype(np.float32)  # no product is smaller
             held = [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.float32)]
-            for start, end in words.steps(MOST_WORDS):
+            for start, end in words.steps():
                 one, two = q.products(words, start, end)
-                if start == 0 and end > most:
+                if start == 0:
                     least = np.maximum(least, _reached(one, two, most) - slack)
-                new = [(i, j, column + start, product) for i, j, column, product in _reaching(one, two, least)]
+                new = []
+                for i, j, column, product in _reaching(one, two, least, q.share):
+                    column = column + start
+                    if exclude_inputs:
+                        other = ~q.is_input(i, j, words.ids[column])
+                        i, j, column, product = i[other], j[other], column[other], product[other]
+                    new.append((i, j, column, product))
+                if not any(len(part[0]) for part in new):
+                    continue
                 i, j, column, product = (np.concatenate(part) for part in zip(held, *new))
-                order = np.lexsort((-product, j, i))
+                question = i * len(q.right) + j
+                order = np.lexsort((-product, question))
                 i, j, column, product = i[order], j[order], column[order], product[order]
-                last = places(i * len(two) + j) == most - 1
+                last = places(question[order]) == k - 1
                 least[i[last], j[last]] = np.maximum(least[i[last], j[last]], product[last] - slack[i[last], j[last]])
                 near = product >= least[i, j]
                 held = [i[near], j[near], column[near], product[near]]
             i, j, column, _ = held
-            if exclude_inputs:
-                other = ~q.is_input(i, j, words.ids[column])
-                i, j, column = i[other], j[other], column[other]
             # Rounded, so that equal directions tie exactly whatever their length.
             similarity = np.round(q.exact(i, j, words, column), 12)
             order = np.lexsort((column, -similarity, j, i))
@@ -216,15 +217,16 @@ def _near_answers(most: int, exclude_inputs: bool):
             for start, end in words.steps():
                 one, two = q.products(words, start, end)
                 if start == 0:  # most wrong answers are far behind, which a few words show
-                    for i in range(len(one)):
-                        surely = (two + one[i]).reshape(len(two), -1) > above[i][:, None]
-                        open_[i] &= surely.sum(axis=1) < most + inputs
-                for i, j, column, _ in _reaching(one, two, np.where(open_, below, np.float32(np.inf))):
+                    for i in range(len(open_)):
+                        open_[i] &= np.count_nonzero(two + one[i] > above[i][:, None], axis=1) < most + inputs
+                for i, j, column, product in _reaching(one, two, np.where(open_, below, np.float32(np.inf)), q.share):
                     column = column + start
-                    counts = _before(q, i, j, words, column, wanted)
+                    counts = product > above[i, j]
+                    close = np.flatnonzero(~counts)
+                    counts[close] = _before(q, i[close], j[close], words, column[close], wanted)
                     if exclude_inputs:
                         counts &= ~q.is_input(i, j, words.ids[column])
-                    np.add.at(ahead, (i[counts], j[counts]), 1)
+                    ahead += np.bincount((i * len(q.right) + j)[counts], minlength=ahead.size).reshape(ahead.shape)
                 open_ &= ahead < most
                 if not open_.any():
                     break

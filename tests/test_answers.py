@@ -120,3 +120,27 @@ def test_wrong_answers_cost_a_few_words_only(monkeypatch):
     both = pd.concat([lines.assign(is_right=False), lines.assign(is_right=True)])
     analogy_search._near_answers(1, False)((0, 0), both, words, 8)
     assert max(looked_at) < 20_000
+
+
+@pytest.mark.parametrize("search", [analogy_search._near_answers(2_000, False)])
+def test_words_far_ahead_need_no_exact_cosine(monkeypatch, search):
+    """Words that clearly come before the right answer are counted by their products in single precision."""
+    rng = np.random.default_rng(10)
+    vectors = rng.normal(size=(10_000, 8)).astype(np.float32)
+    words = analogy_search.Words(pd.DataFrame({"word_idx": range(10_000), "word": "w", "vector": list(vectors)}), 8)
+    # The answer to the question of line 0 about line 1 is near its target, but not next to it.
+    near = vectors[4] - vectors[0] + vectors[1] + rng.normal(size=8).astype(np.float32)
+    answers = np.stack([vectors[4], near])
+    lines = pd.DataFrame({"relation": "r", "pair_idx": range(2), "s_idx": range(2), "t_idx": [4, 20_000], "left_block": 0, "right_block": 0,
+                          "s_vec": list(vectors[:2]), "t_vec": list(answers)})
+    computed = []
+    exact = analogy_search.Questions.exact
+    monkeypatch.setattr(analogy_search.Questions, "exact", lambda q, i, *rest: computed.append(len(i)) or exact(q, i, *rest))
+    both = pd.concat([lines.assign(is_right=False), lines.assign(is_right=True)])
+    found = search((0, 0), both, words, 8)
+    target = vectors[4] - vectors[0] + vectors[1]
+    ahead = (_cosines(vectors, target) > near @ target / np.linalg.norm(near) / np.linalg.norm(target)).sum()
+    assert ahead > 10
+    if "ahead" in found:
+        assert found[(found["i"] == 0) & (found["j"] == 1)]["ahead"].tolist() == [ahead]
+    assert sum(computed) < 5
