@@ -32,6 +32,7 @@ WORDS_PER_MAXIMUM = 8  # of the first words, whose maxima give the questions a b
 LINES_AT_ONCE = 96  # lines x lines are the questions that a task works on at a time
 FIRST_WORDS, MOST_WORDS = 256, 1 << 12  # words looked at in a step: few until the questions have a bound, then more
 PAIRS_AT_ONCE, CELLS_AT_ONCE = 1 << 16, 1 << 16
+WHOLE = 32_000  # products as whole numbers of two bytes
 SAME = 1e-9  # cosines this close are equal; the smaller word_idx comes first then
 
 
@@ -237,21 +238,57 @@ def _near_answers(most: int, exclude_inputs: bool):
     return near
 
 
+def _whole(products: np.ndarray, scale: float) -> np.ndarray:
+    """Products as whole numbers; words are filled up to a multiple of eight with such that come last."""
+    whole = np.full((len(products), -(-products.shape[1] // 8) * 8), -(1 << 14), np.int16)
+    whole[:, :products.shape[1]] = np.rint(products * np.float32(scale))
+    return whole
+
+
+def _words_before(q: Questions, ranked: np.ndarray, wanted: np.ndarray, words: Words) -> int:
+    """How many words come before the right answers that are ``ranked``: every word is held against each of these.
+
+    Whole numbers of two bytes decide nearly all of these comparisons, single precision most of the others.
+    """
+    above, below = (wanted + side * q.slack for side in (1, -1))
+    scale = WHOLE / q.size.max()
+    # Both parts are rounded, so a sum is off by one at most.
+    surely_at, perhaps_at = (np.floor(bound * scale + side).clip(-WHOLE - 2, WHOLE + 2).astype(np.int16)[:, :, None]
+                             for bound, side in ((above, 2.1), (below, -1.1)))
+    partners = [(i, np.flatnonzero(ranked[i])) for i in np.flatnonzero(ranked.any(axis=1))]
+    before = 0
+    for start, end in words.steps(MOST_WORDS):
+        one, two = q.products(words, start, end)
+        whole_one, whole_two = _whole(one, scale), _whole(two, scale)
+        close = []
+        for i, of in partners:
+            total = whole_two.take(of, axis=0)
+            total += whole_one[i]
+            surely = total >= surely_at[i, of]
+            before += np.count_nonzero(surely)
+            eights = (surely != (total >= perhaps_at[i, of])).view(np.uint64)
+            some = np.flatnonzero(np.bitwise_or.reduce(eights, axis=0))
+            j, place = np.nonzero(eights.take(some, axis=1).view(bool))
+            close.append((np.full(len(j), i), of[j], some[place // 8] * 8 + place % 8))
+        i, j, column = (np.concatenate(part) for part in zip(*close))
+        before += _count_before(q, i, j, words, column + start, one[i, column] + two[j, column], wanted)
+    return before
+
+
+def _count_before(q: Questions, i: np.ndarray, j: np.ndarray, words: Words, column: np.ndarray, product: np.ndarray,
+                  wanted: np.ndarray) -> int:
+    """How many of the words come before the right answers, given products in single precision."""
+    gap = product - wanted[i, j]
+    close = np.flatnonzero(np.abs(gap) <= 2 * q.slack[i, j])
+    surely = np.count_nonzero(gap > 2 * q.slack[i, j])
+    return surely + np.count_nonzero(_before(q, i[close], j[close], words, column[close], wanted))
+
+
 def _rank_sums(key: tuple, lines: pd.DataFrame, words: Words, width: int) -> pd.DataFrame:
     rows = []
     for q in _questions(lines, width):
         wanted, ranked = _answers(q, width, False)
-        above, below = (np.where(ranked, wanted + side * q.slack, np.inf).astype(np.float32) for side in (1, -1))
-        before = 0
-        for start, end in words.steps():
-            one, two = (part.reshape(len(part), -1) for part in q.products(words, start, end))
-            product = np.empty_like(two)
-            for i in range(len(one)):
-                np.add(two, one[i], out=product)
-                surely, perhaps = product > above[i][:, None], product >= below[i][:, None]
-                before += np.count_nonzero(surely)
-                j, column = true_cells(surely != perhaps)
-                before += np.count_nonzero(_before(q, np.full(len(j), i), j, words, column + start, wanted))
+        before = _words_before(q, ranked, wanted, words) if ranked.any() else 0
         rows.append((q.left["relation"].iat[0], int(ranked.sum()), int(before)))
     sums = pd.DataFrame(rows, columns=["relation", "n_ranked", "n_before"]).groupby("relation", as_index=False).sum()
     # Every word block sees the same questions; the first one counts them.

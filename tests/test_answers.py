@@ -122,7 +122,7 @@ def test_wrong_answers_cost_a_few_words_only(monkeypatch):
     assert max(looked_at) < 20_000
 
 
-@pytest.mark.parametrize("search", [analogy_search._near_answers(2_000, False)])
+@pytest.mark.parametrize("search", [analogy_search._near_answers(2_000, False), analogy_search._rank_sums])
 def test_words_far_ahead_need_no_exact_cosine(monkeypatch, search):
     """Words that clearly come before the right answer are counted by their products in single precision."""
     rng = np.random.default_rng(10)
